@@ -13,7 +13,9 @@ from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
 from motorlens.plans import demand as dm
 from motorlens.plans import funnel as fn
+from motorlens.plans import identity
 from motorlens.plans import inventory as inv
+from motorlens.session import ensure_checkpoint_dir
 from motorlens.sources.tables import Tables
 
 
@@ -153,3 +155,9 @@ def dealer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct viewers per listing and month."""
     return dm.approx_unique_viewers(Tables(spark, data_dir).page_views)
+
+
+def visitor_identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor ids grouped into persons through shared devices and user ids."""
+    ensure_checkpoint_dir(spark)
+    return identity.visitor_identity_graph(Tables(spark, data_dir).page_views)

@@ -38,3 +38,13 @@ def workspace(spark: SparkSession, name: str) -> str:
 def fresh_workspace(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/motorlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
+    root = checkpoint_root(spark)
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        current = spark.sparkContext.getCheckpointDir()
+    return current
