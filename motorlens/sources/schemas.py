@@ -6,6 +6,9 @@ loudly at the boundary instead of silently changing a type downstream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(20,2)"
@@ -13,11 +16,32 @@ KM = "decimal(18,2)"
 TS = "timestamp_ntz"
 
 
-def _schema(ddl: str) -> StructType:
+@lru_cache(maxsize=None)
+def _parse(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-SCHEMAS: dict[str, StructType] = {
+def _schema(ddl: str) -> str:
+    return ddl
+
+
+class _Schemas(Mapping):
+    """Table name to ``StructType``; DDL is parsed on first use, once a session exists."""
+
+    def __init__(self, ddl: dict[str, str]):
+        self._ddl = ddl
+
+    def __getitem__(self, name: str) -> StructType:
+        return _parse(self._ddl[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._ddl)
+
+    def __len__(self) -> int:
+        return len(self._ddl)
+
+
+SCHEMAS: Mapping[str, StructType] = _Schemas({
     "listings": _schema(
         f"listing_id bigint, stock_id bigint, sku string, zone_id bigint, company_id bigint, "
         f"company_name string, dealer_id bigint, dealer_name string, business_module string, "
@@ -76,7 +100,11 @@ SCHEMAS: dict[str, StructType] = {
         f"contract_signed_last_at {TS}, three_lights_at {TS}, second_key_at {TS}, "
         f"gps_validated_at {TS}, signoff_at {TS}, disbursed_first_at {TS}, disbursed_last_at {TS}"
     ),
-}
+})
 
 # Manual return corrections kept as a CSV file: ids stay text, the date is typed.
-RETURN_OVERRIDES = _schema("stock_id string, email string, returned_on date, dealer string")
+RETURN_OVERRIDES_DDL = "stock_id string, email string, returned_on date, dealer string"
+
+
+def return_overrides() -> StructType:
+    return _parse(RETURN_OVERRIDES_DDL)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.sources.schemas import RETURN_OVERRIDES, SCHEMAS
+from motorlens.sources.schemas import SCHEMAS, return_overrides
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,9 +20,9 @@ def read_overrides(spark: SparkSession, path: str | None) -> DataFrame:
     ``None`` gives an empty table with the same schema, so callers need no special case.
     """
     if path is None:
-        return spark.createDataFrame([], RETURN_OVERRIDES)
+        return spark.createDataFrame([], return_overrides())
     return (
-        spark.read.schema(RETURN_OVERRIDES)
+        spark.read.schema(return_overrides())
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "PERMISSIVE")
