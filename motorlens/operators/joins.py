@@ -31,9 +31,7 @@ def membership_flag(
         df[left] == right[f"_k_{flag}_{i}"] for i, left in enumerate(mapping.keys())
     ]
     out = df.join(right, cond, "left")
-    return out.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(
-        marker, *[f"_k_{flag}_{i}" for i in range(len(mapping))]
-    )
+    return out.select(*[df[c] for c in df.columns], F.coalesce(F.col(marker), F.lit(False)).alias(flag))
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

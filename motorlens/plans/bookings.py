@@ -172,10 +172,8 @@ def mark_unique(deduped: DataFrame) -> DataFrame:
     pair's ``first_booked_on``; both NULL when email or vin is NULL."""
     ext = group_extremes(deduped, ["email", "vin"], "booked_on", "first_booked_on", "_last_on")
     known = F.col("email").isNotNull() & F.col("vin").isNotNull()
-    return ext.withColumn(
-        "is_unique",
-        F.when(known, F.when(F.col("booked_on") == F.col("_last_on"), 1).otherwise(0)),
-    ).drop("_last_on")
+    is_unique = F.when(known, F.when(F.col("booked_on") == F.col("_last_on"), 1).otherwise(0))
+    return ext.select(*[c for c in ext.columns if c != "_last_on"], is_unique.alias("is_unique"))
 
 
 def _flag(c: Column) -> Column:
@@ -203,23 +201,20 @@ def booking_outcomes(unique: DataFrame, overrides: DataFrame) -> DataFrame:
         (unique["stock_id"] == ov["_ov_stock"]) & (unique["email"] == ov["_ov_email"]),
         "left",
     )
-    j = j.withColumn("returned_on", F.coalesce("_ov_returned_on", "returned_on")).drop(
-        "_ov_stock", "_ov_email", "_ov_returned_on"
-    )
-    return (
-        j.withColumn("any_cancel_on", F.coalesce("cancelled_on", "returned_on"))
-        .withColumn("delivered", _flag(F.col("delivered_final").isNotNull()))
-        .withColumn("cancelled", _flag(F.col("cancelled_on").isNotNull()))
-        .withColumn("returned", _flag(F.col("returned_on").isNotNull()))
-        .withColumn("any_cancel", _flag(F.col("any_cancel_on").isNotNull()))
-        .withColumn(
-            "active",
-            _flag(
-                F.col("delivered_final").isNull()
-                & F.col("cancelled_on").isNull()
-                & F.col("returned_on").isNull()
-            ),
-        )
+    returned_on = F.coalesce("_ov_returned_on", "returned_on")
+    any_cancel_on = F.coalesce(F.col("cancelled_on"), returned_on)
+    keep = [c for c in unique.columns if c != "returned_on"]
+    return j.select(
+        *keep,
+        returned_on.alias("returned_on"),
+        any_cancel_on.alias("any_cancel_on"),
+        _flag(F.col("delivered_final").isNotNull()).alias("delivered"),
+        _flag(F.col("cancelled_on").isNotNull()).alias("cancelled"),
+        _flag(returned_on.isNotNull()).alias("returned"),
+        _flag(any_cancel_on.isNotNull()).alias("any_cancel"),
+        _flag(
+            F.col("delivered_final").isNull() & F.col("cancelled_on").isNull() & returned_on.isNull()
+        ).alias("active"),
     )
 
 
@@ -330,11 +325,9 @@ def classify_bookings(
     df = membership_flag(df, history.select("vin", "email"), ["vin", "email"], "same_customer")
     df = membership_flag(df, consigned_listing_stocks(listings), ["stock_id"], "_listed_stock")
     df = membership_flag(df, listing_vins(listings), ["vin"], "_listed_vin")
-    df = df.withColumn("listed", F.col("_listed_stock") | F.col("_listed_vin")).drop(
-        "_listed_stock", "_listed_vin"
-    )
     b2b = F.coalesce(F.col("b2b") == 1, F.lit(False))
-    bought, same, listed = F.col("bought"), F.col("same_customer"), F.col("listed")
+    bought, same = F.col("bought"), F.col("same_customer")
+    listed = F.col("_listed_stock") | F.col("_listed_vin")
     category = (
         F.when(bought & same & ~b2b, "converted_retail")
         .when(bought & same, "converted_b2b")
@@ -345,7 +338,8 @@ def classify_bookings(
         .otherwise("unclassified")
     )
     bucket = F.create_map(*[F.lit(x) for kv in CATEGORY_BUCKETS.items() for x in kv])
-    return df.withColumn("category", category).withColumn("bucket", bucket[F.col("category")])
+    keep = [c for c in df.columns if c not in ("_listed_stock", "_listed_vin")]
+    return df.select(*keep, listed.alias("listed"), category.alias("category"), bucket[category].alias("bucket"))
 
 
 def _latest_dealer_by(listings: DataFrame, key_col: Column, key_name: str) -> DataFrame:
