@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlens.operators.ranking import top_by_struct
+
 
 def membership_flag(
     df: DataFrame,
@@ -102,3 +104,74 @@ def as_of_value(
         *[F.col(f"_event.{c}").alias(c) for c in ev_cols],
         *[F.col(f"_last.{v}").alias(v) for v in values],
     )
+
+
+def cascade_lookup(
+    df: DataFrame,
+    lookups: Sequence[tuple[DataFrame, str, str]],
+    out: str,
+    source_col: str | None = None,
+) -> DataFrame:
+    """First hit from an ordered list of lookups on different keys.
+
+    Each lookup is ``(table, left_key, value_col)`` where the table has ``left_key`` and
+    ``value_col`` and at most one row per key (it is reduced to the smallest value per
+    key otherwise). ``source_col`` names which lookup hit (its position, 1-based).
+    """
+    cur = df
+    hits = []
+    for i, (table, key, value) in enumerate(lookups):
+        name = f"_cl{i}"
+        t = table.groupBy(key).agg(F.min(value).alias(name))
+        cur = cur.join(t, key, "left")
+        hits.append(F.col(name))
+    result = cur.withColumn(out, F.coalesce(*hits))
+    if source_col:
+        src = F.lit(None).cast("int")
+        for i in reversed(range(len(hits))):
+            src = F.when(hits[i].isNotNull(), F.lit(i + 1)).otherwise(src)
+        result = result.withColumn(source_col, src)
+    return result.drop(*[f"_cl{i}" for i in range(len(hits))])
+
+
+def join_latest(
+    df: DataFrame, log: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Attach the newest log row per key (largest ``order`` tuple); unmatched rows stay."""
+    latest = top_by_struct(log, [key], list(order), list(values))
+    return df.join(latest, key, "left")
+
+
+def join_periods(
+    df: DataFrame, periods: DataFrame, date_col: str, start: str = "start", end: str = "end"
+) -> DataFrame:
+    """Range join of each row to the period whose inclusive [start, end] holds its date.
+
+    ``periods`` is a small parameter table (a handful of reporting windows); it is
+    broadcast only after its row count is checked against ``MAX_BROADCAST_PERIODS``.
+    """
+    n = periods.count()
+    if n > MAX_BROADCAST_PERIODS:
+        raise ValueError(f"{n} periods is too many for a broadcast range join")
+    p = F.broadcast(periods)
+    return df.join(p, (df[date_col] >= p[start]) & (df[date_col] <= p[end]), "inner")
+
+
+MAX_BROADCAST_PERIODS = 10_000
+
+
+def snapshot_on_date(
+    df: DataFrame, snapshots: DataFrame, key: str, date_col: str, snap_date: str = "day"
+) -> DataFrame:
+    """Attach the snapshot row of exactly the same key and day (no carry-forward).
+
+    The snapshot is first reduced to one row per (key, day) by the caller's columns.
+    """
+    s = snapshots.withColumnRenamed(snap_date, "_snap_day")
+    j = df.join(s, (df[key] == s[key]) & (df[date_col] == s["_snap_day"]), "left")
+    return j.drop(s[key]).drop("_snap_day")
+
+
+def federated_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join of tables read from two different sources (any two Spark readers)."""
+    return left.join(right, list(on), "left")

@@ -424,3 +424,36 @@ def resolve_region(
         .otherwise("none")
     )
     return df.withColumn("region", region).withColumn("region_source", source).drop("_stock_region")
+
+
+def channel_universe(
+    bookings: DataFrame,
+    variant: str,
+    listings: DataFrame,
+    purchased: DataFrame,
+    fleet_stocks: DataFrame | None = None,
+    id_prefix: str | None = None,
+) -> DataFrame:
+    """Channel bookings under one of three historical definitions.
+
+    ``current``: booking id with the channel prefix, or consigned stock, or a VIN ever
+    listed. ``ledger``: consigned or fleet-bought, B2B only if its VIN was listed.
+    ``legacy``: not B2B, and consigned or fleet-bought. ``fleet_stocks`` defaults to the
+    bought stocks.
+    """
+    fleet = purchased if fleet_stocks is None else fleet_stocks
+    df = membership_flag(bookings, consigned_listing_stocks(listings), ["stock_id"], "_consigned")
+    df = membership_flag(df, listing_vins(listings), ["vin"], "_vin_listed")
+    df = membership_flag(df, fleet.select("stock_id"), ["stock_id"], "_fleet")
+    b2b = F.coalesce(F.col("b2b") == 1, F.lit(False))
+    if variant == "current":
+        cond = F.col("_consigned") | F.col("_vin_listed")
+        if id_prefix:
+            cond = cond | F.coalesce(F.col("booking_id").startswith(id_prefix), F.lit(False))
+    elif variant == "ledger":
+        cond = (F.col("_consigned") | F.col("_fleet")) & (~b2b | F.col("_vin_listed"))
+    elif variant == "legacy":
+        cond = ~b2b & (F.col("_consigned") | F.col("_fleet"))
+    else:
+        raise ValueError(f"unknown channel variant {variant!r}")
+    return df.where(cond).drop("_consigned", "_vin_listed", "_fleet")
