@@ -201,3 +201,113 @@ SELECT CAST(date_trunc('month', booked_on) AS DATE) AS month, count(*) AS bookin
   round(100.0 * sum(returned) / count(*), 1) AS return_rate
 FROM outcomes WHERE booked_on IS NOT NULL GROUP BY 1
 """
+
+AS_OF = "(SELECT CAST(max(day) + INTERVAL 1 DAY AS DATE) FROM inventory_history)"
+
+_DEALER = r""",
+lv AS (
+  SELECT nullif(upper(trim(json_extract_string(details, '$.vin'))), '') AS vin, dealer_id, updated_at, listing_id
+  FROM listings WHERE dealer_id IS NOT NULL AND json_valid(details)
+),
+by_vin AS (SELECT vin, dealer_id FROM lv WHERE vin IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY vin ORDER BY updated_at DESC, listing_id DESC) = 1),
+by_stock AS (SELECT CAST(stock_id AS VARCHAR) AS stock_id, dealer_id FROM listings WHERE dealer_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY stock_id ORDER BY updated_at DESC, listing_id DESC) = 1),
+dealt AS (
+  SELECT b.*, coalesce(v.dealer_id, s.dealer_id, CASE WHEN b.stock_id IN (SELECT stock_id FROM purchased) THEN 5001 END) AS dealer_id,
+    CASE WHEN v.dealer_id IS NOT NULL THEN 'vin' WHEN s.dealer_id IS NOT NULL THEN 'stock'
+         WHEN b.stock_id IN (SELECT stock_id FROM purchased) THEN 'fleet' ELSE 'none' END AS dealer_source
+  FROM bucketed b LEFT JOIN by_vin v ON v.vin = b.vin LEFT JOIN by_stock s ON s.stock_id = b.stock_id
+)
+"""
+
+RESOLVE_DEALER_SQL = BOOKING_CHAIN + _DEALER + "SELECT booking_id, CAST(dealer_id AS BIGINT) AS dealer_id, dealer_source FROM dealt"
+
+DELIVERIES_BY_MONTH_SQL = BOOKING_CHAIN + r""",
+ev AS (
+  SELECT CAST(date_trunc('month', delivered_final) AS DATE) AS month, count(*) AS gross, 0 AS returns FROM outcomes WHERE delivered_final IS NOT NULL GROUP BY 1
+  UNION ALL SELECT CAST(date_trunc('month', returned_on) AS DATE), 0, count(*) FROM outcomes WHERE returned_on IS NOT NULL GROUP BY 1
+),
+e AS (SELECT 'event' AS view, month, sum(gross) AS gross, sum(returns) AS returns FROM ev GROUP BY 2),
+c AS (SELECT 'cohort' AS view, CAST(date_trunc('month', booked_on) AS DATE) AS month, sum(delivered) AS gross, sum(returned) AS returns
+      FROM outcomes WHERE booked_on IS NOT NULL GROUP BY 2)
+SELECT view, month, gross, returns, gross - returns AS net FROM (SELECT * FROM e UNION ALL SELECT * FROM c)
+WHERE gross > 0 OR returns > 0
+"""
+
+SELL_THROUGH_COHORT_SQL = BOOKING_CHAIN + r""",
+g AS (
+  SELECT bucket, CAST(date_trunc('month', booked_on) AS DATE) AS month, count(*) AS bookings, sum(delivered) AS deliveries,
+    sum(returned) AS returns, count(*) FILTER (WHERE is_unique = 1 AND cancelled = 1) AS booking_cancels
+  FROM bucketed WHERE booked_on IS NOT NULL GROUP BY 1, 2
+)
+SELECT bucket, month, bookings, deliveries, returns, booking_cancels,
+  round(100.0 * deliveries / nullif(deliveries + booking_cancels, 0), 1) AS str_gross,
+  round(100.0 * (deliveries - returns) / nullif(deliveries + booking_cancels, 0), 1) AS str_net,
+  """ + AS_OF + r""" >= last_day(month) + INTERVAL 60 DAY AS mature
+FROM g
+"""
+
+BOOKING_SLA_SQL = BOOKING_CHAIN + _DEALER + r""",
+v AS (
+  SELECT 'to_delivery' AS measure, dealer_id, datediff('day', booked_on, delivered_final) AS d FROM dealt
+  UNION ALL SELECT 'to_any_cancel', dealer_id, datediff('day', booked_on, any_cancel_on) FROM dealt
+  UNION ALL SELECT 'to_booking_cancel', dealer_id, datediff('day', booked_on, cancelled_on) FROM dealt
+),
+ok AS (SELECT * FROM v WHERE d IS NOT NULL AND d >= 0)
+SELECT measure, 'all' AS scope, CAST(NULL AS BIGINT) AS dealer_id, count(*) AS n, avg(d) AS mean,
+  quantile_cont(d, 0.25) AS p25, quantile_cont(d, 0.5) AS median, quantile_cont(d, 0.75) AS p75, CAST(max(d) AS INTEGER) AS max
+FROM ok GROUP BY measure
+UNION ALL
+SELECT measure, 'dealer', CAST(dealer_id AS BIGINT), count(*), avg(d), quantile_cont(d, 0.25), quantile_cont(d, 0.5),
+  quantile_cont(d, 0.75), CAST(max(d) AS INTEGER)
+FROM ok WHERE dealer_id IS NOT NULL GROUP BY measure, dealer_id
+"""
+
+CATEGORY_REPORT_SQL = BOOKING_CHAIN + _DEALER + r""",
+r AS (
+  SELECT bucket, category, CASE WHEN dealer_id = 5001 THEN 'fleet' ELSE 'agencies' END AS source_group, returned
+  FROM dealt WHERE delivered_final IS NOT NULL
+)
+SELECT 'detail' AS level, bucket, category, source_group, count(*) AS deliveries, count(*) FILTER (WHERE returned <> 1) AS net_deliveries FROM r GROUP BY 2, 3, 4
+UNION ALL SELECT 'category', bucket, category, NULL, count(*), count(*) FILTER (WHERE returned <> 1) FROM r GROUP BY 2, 3
+UNION ALL SELECT 'bucket', bucket, NULL, NULL, count(*), count(*) FILTER (WHERE returned <> 1) FROM r GROUP BY 2
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), count(*) FILTER (WHERE returned <> 1) FROM r
+"""
+
+PRICE_AT_BOOKING_SQL = BOOKING_CHAIN + r""",
+off AS (SELECT DISTINCT listing_id, details, created_at, updated_at FROM offers),
+priced AS (
+  SELECT CAST(l.stock_id AS VARCHAR) AS stock_id, o.created_at, o.updated_at,
+    TRY_CAST(json_extract_string(o.details, '$.amount') AS DECIMAL(20,2)) AS amount
+  FROM off o JOIN listings l USING (listing_id) WHERE json_valid(o.details)
+),
+m AS (
+  SELECT f.booking_id, p.amount, p.created_at AS priced_at FROM facts f JOIN priced p
+    ON p.stock_id = f.stock_id AND p.created_at <= f.created_at AND p.amount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY f.booking_id ORDER BY p.created_at DESC, p.updated_at DESC, p.amount DESC) = 1
+)
+SELECT f.booking_id, f.stock_id, m.amount AS price, m.priced_at FROM facts f LEFT JOIN m USING (booking_id)
+"""
+
+REKEYED_DELIVERIES_SQL = BOOKING_CHAIN + r""",
+old AS (
+  SELECT DISTINCT nullif(upper(trim(json_extract_string(details, '$.vin'))), '') AS vin, CAST(stock_id AS VARCHAR) AS old_stock
+  FROM listings WHERE lower(trim(business_module)) = 'third_party' AND json_valid(details)
+),
+new AS (SELECT DISTINCT nullif(upper(trim(vin)), '') AS vin, skey AS new_stock FROM ledger_keyed WHERE transaction_type = 'ItemRcpt' AND skey IS NOT NULL),
+pairs AS (SELECT DISTINCT o.vin, o.old_stock, n.new_stock FROM old o JOIN new n ON n.vin = o.vin WHERE o.old_stock <> n.new_stock AND o.vin IS NOT NULL),
+dl AS (SELECT stock_id, min(delivered_final) AS d FROM facts GROUP BY 1),
+won AS (SELECT f.stock_id, min(o.closed_on) AS w FROM facts f JOIN opp o USING (opportunity_id) WHERE o.won GROUP BY 1)
+SELECT p.vin, p.old_stock, p.new_stock, coalesce(dl.d, won.w) AS delivered_on,
+  CASE WHEN dl.d IS NOT NULL THEN 'delivery' WHEN won.w IS NOT NULL THEN 'won' ELSE 'none' END AS source
+FROM pairs p LEFT JOIN dl ON dl.stock_id = p.new_stock LEFT JOIN won ON won.stock_id = p.new_stock
+"""
+
+PURCHASE_VOLUME_SQL = BOOKING_CHAIN + r"""
+SELECT CAST(date_trunc('month', received_on) AS DATE) AS month, supply_type, count(DISTINCT skey) AS purchases
+FROM ledger_keyed
+WHERE transaction_type = 'ItemRcpt' AND subsidiary = 'Rodar Mexico Operaciones' AND account = '1150 Inventario Vehiculos'
+  AND received_on IS NOT NULL AND skey IS NOT NULL
+GROUP BY 1, 2
+"""

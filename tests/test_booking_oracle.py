@@ -17,6 +17,17 @@ CASES = [
     ("sell_through_event", q.SELL_THROUGH_EVENT_SQL),
     ("booking_volume", q.BOOKING_VOLUME_SQL),
     ("cancellation_rates", q.CANCELLATION_RATES_SQL),
+    ("resolve_dealer", q.RESOLVE_DEALER_SQL),
+    ("deliveries_by_month", q.DELIVERIES_BY_MONTH_SQL),
+    ("sell_through_cohort", q.SELL_THROUGH_COHORT_SQL),
+    ("booking_sla", q.BOOKING_SLA_SQL),
+    ("category_report", q.CATEGORY_REPORT_SQL),
+]
+
+OTHER = [
+    ("price_at_booking", "inventory", q.PRICE_AT_BOOKING_SQL),
+    ("rekeyed_deliveries", "inventory", q.REKEYED_DELIVERIES_SQL),
+    ("purchase_volume", "sales", q.PURCHASE_VOLUME_SQL),
 ]
 
 
@@ -24,3 +35,11 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, duck_sf001, name, sql):
     df = getattr(jb, name)(spark, sf001)
     assert_same(df, duck_sf001, sql)
+
+
+@pytest.mark.parametrize("name,module,sql", OTHER, ids=[c[0] for c in OTHER])
+def test_other_booking_jobs(spark, sf001, duck_sf001, name, module, sql):
+    import importlib
+
+    mod = importlib.import_module(f"motorlens.jobs.{module}")
+    assert_same(getattr(mod, name)(spark, sf001), duck_sf001, sql)
