@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.plans import bookings as bk
+from motorlens.sources import sinks
 from motorlens.sources.tables import Tables, read_overrides
 
 
@@ -72,6 +73,14 @@ class Bookings:
         """Classified outcomes with the resolved dealer."""
         return bk.resolve_dealer(self.classified, self.t.listings, self.purchased, self.cfg)
 
+    def materialized(self) -> DataFrame:
+        """Classified outcomes with the dealer, written once to the shared folder.
+
+        Reports that aggregate the bookings many ways read this copy instead of
+        re-planning the whole chain in every branch.
+        """
+        return sinks.materialize(self.spark, self.with_dealer, "bookings")
+
     def dealer_only(self) -> DataFrame:
         """Outcomes with the dealer but without classification."""
         return bk.resolve_dealer(self.outcomes, self.t.listings, self.purchased, self.cfg)

@@ -16,6 +16,7 @@ from motorlens.plans import funnel as fn
 from motorlens.plans import identity
 from motorlens.plans import inventory as inv
 from motorlens.session import ensure_checkpoint_dir
+from motorlens.sources import sinks
 from motorlens.sources.tables import Tables
 
 
@@ -119,36 +120,41 @@ def appointment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dm.appointment_kpis(_appointments(t, MARKETPLACE), _avg_inventory(t))
 
 
+def report_inputs(b: Bookings):
+    """Shared facts of the monthly reports, each computed once and written to the shared
+    folder, so the many aggregates of a report read them instead of re-planning them."""
+    t, s = b.t, b.spark
+    daily_inv = sinks.materialize(s, inv.daily_inventory(t.inventory_history, t.listings), "daily_inventory")
+    daily = sinks.materialize(s, _all_daily_views(t), "daily_views")
+    interests = sinks.materialize(s, _interests(t, b.cfg), "opportunity_interests")
+    appts = sinks.materialize(s, _appointments(t, b.cfg), "hub_appointments")
+    return daily_inv, daily, interests, appts
+
+
 def marketplace_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per month from inventory to net deliveries with step conversions."""
     b = Bookings(spark, data_dir)
     t = b.t
-    avg = _avg_inventory(t)
+    daily_inv, daily, interests, appts = report_inputs(b)
+    bookings = b.materialized()
+    avg = inv.average_inventory(daily_inv)
     return fn.marketplace_funnel(
         avg,
-        dm.traffic_kpis(_all_daily_views(t), t.page_views, avg),
-        dm.opportunity_kpis(_interests(t, b.cfg)),
-        dm.appointment_kpis(_appointments(t, b.cfg), avg),
-        bm.booking_volume(b.outcomes, b.cfg.financed_labels),
-        bm.sell_through_event(b.classified),
+        dm.traffic_kpis(daily, t.page_views, avg),
+        dm.opportunity_kpis(interests),
+        dm.appointment_kpis(appts, avg),
+        bm.booking_volume(bookings, b.cfg.financed_labels),
+        bm.sell_through_event(bookings),
     )
 
 
 def dealer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scorecard per dealer."""
     b = Bookings(spark, data_dir)
-    t = b.t
-    dealers = dm.listing_dealers(t.listings)
-    deduped = bk.resolve_dealer(b.deduped, t.listings, b.purchased, b.cfg)
-    outcomes = b.dealer_only()
+    daily_inv, daily, interests, appts = report_inputs(b)
+    bookings = b.materialized()
     return fn.dealer_scorecard(
-        inv.daily_inventory(t.inventory_history, t.listings),
-        _all_daily_views(t),
-        _interests(t, b.cfg),
-        _appointments(t, b.cfg),
-        deduped,
-        outcomes,
-        dealers,
+        daily_inv, daily, interests, appts, bookings, bookings, dm.listing_dealers(b.t.listings)
     )
 
 

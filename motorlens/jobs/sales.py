@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.jobs.context import Bookings, data_end
-from motorlens.jobs.demand import marketplace_funnel
+from motorlens.jobs.demand import report_inputs
+from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
 from motorlens.plans import demand as dm
 from motorlens.plans import funnel as fn
@@ -51,26 +52,28 @@ def cancellation_fee_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and weekly scorecards, pricing snapshot and partner summary, long form."""
+    """Monthly and weekly scorecards, pricing snapshot and partner summary, long form.
+
+    The booking chain and the daily facts are built once and checkpointed; every section
+    then aggregates those copies.
+    """
     b = Bookings(spark, data_dir)
     t = b.t
     as_of = data_end(t)
-    funnel = marketplace_funnel(spark, data_dir)
+    daily_inv, daily, interests, appts = report_inputs(b)
+    bookings = b.materialized()
+    avg = inv.average_inventory(daily_inv)
+    funnel = fn.marketplace_funnel(
+        avg,
+        dm.traffic_kpis(daily, t.page_views, avg),
+        dm.opportunity_kpis(interests),
+        dm.appointment_kpis(appts, avg),
+        bm.booking_volume(bookings, b.cfg.financed_labels),
+        bm.sell_through_event(bookings),
+    )
     cur = inv.current_inventory(t.listings, t.offers, t.guide_prices, t.inventory_history, b.cfg)
     pricing = reports.pricing_snapshot(inv.price_index(cur, as_of.year), as_of)
-    dealers = dm.listing_dealers(t.listings)
-    purchased = b.purchased
-    interests = dm.opportunity_interests(
-        t.opportunities, t.interests, t.listings, t.inventory_history, purchased, cfg=b.cfg
-    )
-    appts = dm.hub_appointments(t.appointments, t.opportunities, t.listings, t.inventory_history, purchased, cfg=b.cfg)
     partners = fn.dealer_scorecard(
-        inv.daily_inventory(t.inventory_history, t.listings),
-        dm.daily_views(t.page_views, t.inventory_history),
-        interests,
-        appts,
-        bk.resolve_dealer(b.deduped, t.listings, purchased, b.cfg),
-        b.dealer_only(),
-        dealers,
+        daily_inv, daily, interests, appts, bookings, bookings, dm.listing_dealers(t.listings)
     )
-    return reports.kpi_report(funnel, reports.weekly_bookings(b.outcomes), pricing, partners)
+    return reports.kpi_report(funnel, reports.weekly_bookings(bookings), pricing, partners)

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.session import workspace
+from motorlens.session import fresh_workspace, workspace
 
 
 def job_table(spark: SparkSession, name: str) -> str:
@@ -120,3 +120,15 @@ def read_export(spark: SparkSession, root: str, name: str, schema, fmt: str) ->
         for k, v in TEXT_OPTIONS.items():
             r = r.option(k, v)
     return r.load(f"{root}/{fmt}/{name}")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing the
+    plan) and lets several aggregates share one computation even where their pruned
+    plans would differ. Costs one pass, unlike ``checkpoint()`` on an uncached frame.
+    """
+    path = fresh_workspace(spark, f"materialized/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

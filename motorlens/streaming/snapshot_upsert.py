@@ -32,14 +32,14 @@ def _shape(load: DataFrame) -> DataFrame:
 
 
 def _merge(rows: DataFrame) -> DataFrame:
+    """Merge rows of one stock-day; status, hub and region are taken together from one
+    row (the smallest), so they never mix two different rows."""
     return rows.groupBy("stock_id", "day").agg(
         F.max("published").alias("published"),
         F.max("is_booked").alias("is_booked"),
         F.max("list_price").alias("list_price"),
-        F.min("status").alias("status"),
-        F.min("hub").alias("hub"),
-        F.min("region").alias("region"),
-    )
+        F.min(F.struct("status", "hub", "region")).alias("_row"),
+    ).select("stock_id", "day", "published", "is_booked", "list_price", "_row.status", "_row.hub", "_row.region")
 
 
 def merge_load(spark: SparkSession, load: DataFrame, table: str) -> None:
