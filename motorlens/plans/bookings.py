@@ -49,30 +49,38 @@ def live_rows(df: DataFrame, country: str) -> DataFrame:
     )
 
 
-def normalized_bookings(booking_history: DataFrame) -> DataFrame:
-    """Typed, key-normalized booking rows, one per booking id (copies collapse)."""
+def normalized_bookings(booking_history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed, key-normalized booking rows, one per booking id (copies collapse).
+
+    Rows sharing a booking id are copies, so the projection runs before the
+    deduplication and only the needed columns are read; ``columns`` narrows it further.
+    """
     bh = booking_history
-    return bh.dropDuplicates(["booking_id"]).select(
-        "booking_id",
-        "opportunity_id",
-        stock_key(F.col("stock_id"), bh.schema["stock_id"].dataType).alias("stock_id"),
-        vin_key(F.col("vin")).alias("vin"),
-        email_key(F.col("email")).alias("email"),
-        "customer_name",
-        "b2b",
-        "car_type",
-        "payment_method",
-        "hub",
-        "created_at",
-        "cancelled_on",
-        "declared_sale_on",
-        "delivered_on",
-        "completed_on",
-        "sale_cancelled_on",
-        "returned_on",
-        parse_flag(F.col("is_deleted")).alias("is_deleted"),
-        F.upper(F.trim(F.col("country"))).alias("country"),
-    )
+    exprs = {
+        "booking_id": F.col("booking_id"),
+        "opportunity_id": F.col("opportunity_id"),
+        "stock_id": stock_key(F.col("stock_id"), bh.schema["stock_id"].dataType),
+        "vin": vin_key(F.col("vin")),
+        "email": email_key(F.col("email")),
+        "customer_name": F.col("customer_name"),
+        "b2b": F.col("b2b"),
+        "car_type": F.col("car_type"),
+        "payment_method": F.col("payment_method"),
+        "hub": F.col("hub"),
+        "created_at": F.col("created_at"),
+        "cancelled_on": F.col("cancelled_on"),
+        "declared_sale_on": F.col("declared_sale_on"),
+        "delivered_on": F.col("delivered_on"),
+        "completed_on": F.col("completed_on"),
+        "sale_cancelled_on": F.col("sale_cancelled_on"),
+        "returned_on": F.col("returned_on"),
+        "is_deleted": parse_flag(F.col("is_deleted")),
+        "country": F.upper(F.trim(F.col("country"))),
+    }
+    names = list(columns) if columns is not None else list(exprs)
+    if "booking_id" not in names:
+        names = ["booking_id", *names]
+    return bh.select(*[exprs[n].alias(n) for n in names]).dropDuplicates(["booking_id"])
 
 
 def ledger_stock_id(ledger_lines: DataFrame) -> Column:
@@ -107,7 +115,14 @@ def booking_facts(
     purchased_on: first item receipt of the stock in the ledger.
     """
     live = live_rows(booking_history, cfg.country)
-    b = normalized_bookings(live).drop("is_deleted", "country")
+    b = normalized_bookings(
+        live,
+        [
+            "opportunity_id", "stock_id", "vin", "email", "b2b", "car_type", "payment_method", "hub",
+            "created_at", "cancelled_on", "declared_sale_on", "delivered_on", "completed_on",
+            "sale_cancelled_on", "returned_on",
+        ],
+    )
     opp = opportunities.select(
         F.col("opportunity_id"),
         stage_is(F.col("stage"), F.col("status"), WON_PREFIXES).alias("_won"),
