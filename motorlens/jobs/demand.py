@@ -167,3 +167,11 @@ def visitor_identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids grouped into persons through shared devices and user ids."""
     ensure_checkpoint_dir(spark)
     return identity.visitor_identity_graph(Tables(spark, data_dir).page_views)
+
+
+def person_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct persons and visitors per listing and month."""
+    ensure_checkpoint_dir(spark)
+    pv = Tables(spark, data_dir).page_views
+    persons = sinks.materialize(spark, identity.visitor_identity_graph(pv), "persons")
+    return identity.person_unique_viewers(pv, persons)

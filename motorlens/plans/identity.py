@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlens.functions.keys import stock_key
+from motorlens.functions.time import month_start
 from motorlens.operators.graph import connected_components
 
 
@@ -35,3 +37,22 @@ def visitor_identity_graph(page_views: DataFrame) -> DataFrame:
     return comp.join(size, "person_id").join(users, "person_id", "left").select(
         "visitor_id", "person_id", "size", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
     )
+
+
+def person_unique_viewers(page_views: DataFrame, persons: DataFrame) -> DataFrame:
+    """Distinct persons (not visitor ids) per listing and month, next to distinct visitors.
+
+    ``persons`` maps visitor_id to person_id (from ``visitor_identity_graph``). The map
+    has one row per visitor, so the join keeps one row per page view; the distinct counts
+    are planned as (group, value) aggregates, which spread a hot listing by value.
+    """
+    pv = page_views.select(
+        stock_key(F.col("stock_id"), page_views.schema["stock_id"].dataType).alias("stock_id"),
+        month_start(F.to_date("viewed_at")).alias("month"),
+        "visitor_id",
+    ).where(F.col("stock_id").isNotNull())
+    j = pv.join(persons.select("visitor_id", "person_id"), "visitor_id", "left")
+    return j.groupBy("stock_id", "month").agg(
+        F.count_distinct("visitor_id").alias("visitors"),
+        F.count_distinct(F.coalesce("person_id", "visitor_id")).alias("persons"),
+    )

@@ -85,3 +85,10 @@ def test_approx_quantiles_rank_error(spark, sf001):
         if r["dealer_id"] is not None:
             assert r["n"] == exact_n[r["dealer_id"]]
         assert r["p25"] <= r["median"] <= r["p75"]
+
+
+def test_person_viewers_never_exceed_visitors(spark, sf0001):
+    df = jd.person_unique_viewers(spark, sf0001)
+    assert df.where(F.col("persons") > F.col("visitors")).count() == 0
+    pv = spark.read.parquet(os.path.join(sf0001, "page_views.parquet")).where(F.col("stock_id").isNotNull())
+    assert df.count() == pv.select("stock_id", F.trunc(F.to_date("viewed_at"), "month")).distinct().count()
