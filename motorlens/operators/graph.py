@@ -3,8 +3,9 @@
 Nodes (for example visitor ids) are linked when they share a key (a device, a user id).
 Each round every key takes the smallest label among its nodes, every node the smallest
 label among its keys, and labels then jump to their own label's label (pointer jumping),
-which halves long chains each round. The loop stops when no label changes. Lineage is
-cut with ``checkpoint()`` every round so the plan stays small on long runs.
+which halves long chains each round. The loop stops when no label changes. Every round's
+labels are written once to the shared checkpoint folder and read back, which cuts the
+lineage (the plan stays small, a lost executor re-reads files) at the cost of one pass.
 
 Hot keys (a device shared by very many nodes) are plain aggregates with map-side
 combine; nothing collects a component into one task.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlens.sources.sinks import materialize
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Label each node of ``edges(node, key)`` with the smallest node of its component.
@@ -22,8 +25,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     Returns ``(node, label)`` for every distinct node. Raises if the labels have not
     settled after ``max_rounds`` rounds.
     """
-    e = edges.select("node", "key").dropna().distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    spark = edges.sparkSession
+    e = materialize(spark, edges.select("node", "key").dropna().distinct(), "graph_edges")
+    labels = materialize(spark, e.select("node").distinct().withColumn("label", F.col("node")), "graph_labels")
     for _ in range(max_rounds):
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = e.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
@@ -35,7 +39,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.col("a.label") == F.col("_n"),
             "left",
         ).select("node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(spark, jumped, "graph_labels")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -48,3 +48,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
         current = spark.sparkContext.getCheckpointDir()
     return current
+
+
+def recommended_conf(total_cores: int, shuffle_bytes_per_partition: str = "256m") -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting only what turns out
+    small), splits skewed shuffle partitions and merges tiny ones; the initial partition
+    count is a few per core so coalescing has room to work.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes_per_partition,
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 3)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
