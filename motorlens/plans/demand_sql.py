@@ -128,3 +128,42 @@ SELECT CAST(date_trunc('month', opportunity_created_at) AS DATE) AS month, count
   count(DISTINCT opportunity_id) / day(last_day(CAST(date_trunc('month', opportunity_created_at) AS DATE))) AS per_day
 FROM oi GROUP BY 1
 """
+
+_AVG = r""",
+daily_inv AS (
+  SELECT day, sid FROM snap WHERE published = 1 AND upper(status) IN ('AVAILABLE', 'BOOKED') AND sid IS NOT NULL GROUP BY day, sid
+),
+avg_inv AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) / count(DISTINCT day) AS avg_stock FROM daily_inv GROUP BY 1
+)
+"""
+
+TRAFFIC_KPIS_SQL = "WITH " + _KEYS + _AVG + r""",
+m AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month,
+    count(DISTINCT sid) FILTER (WHERE views > 0) AS cars_with_views, sum(views) AS total_views,
+    sum(views) FILTER (WHERE published = 1) / nullif(count(*) FILTER (WHERE published = 1), 0) AS views_per_published_day
+  FROM daily_all GROUP BY 1
+),
+u AS (
+  SELECT CAST(date_trunc('month', viewed_at) AS DATE) AS month, count(DISTINCT coalesce(CAST(user_id AS VARCHAR), device_id)) AS unique_users
+  FROM pv WHERE sid IS NOT NULL GROUP BY 1
+)
+SELECT m.month, m.cars_with_views, CAST(m.total_views AS BIGINT) AS total_views, m.views_per_published_day,
+  100.0 * m.cars_with_views / a.avg_stock AS pct_cars_viewed, coalesce(u.unique_users, 0) AS unique_users
+FROM m LEFT JOIN u USING (month) LEFT JOIN avg_inv a USING (month) WHERE m.total_views > 0
+"""
+
+APPOINTMENT_KPIS_SQL = "WITH " + _KEYS + _AVG + r""",
+ha AS (SELECT * FROM (""" + HUB_APPOINTMENTS_SQL + r""")),
+c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS created, count(DISTINCT stock_id) AS cars FROM ha GROUP BY 1),
+mo AS (SELECT month, count(*) FILTER (WHERE n > 1) AS multi_opportunities FROM (
+        SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, opportunity_id, count(*) AS n FROM ha GROUP BY 1, 2) GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', activity_at) AS DATE) AS month, count(*) AS scheduled FROM ha WHERE activity_at IS NOT NULL GROUP BY 1),
+months AS (SELECT month FROM c UNION SELECT month FROM s)
+SELECT months.month, coalesce(c.created, 0) AS created, coalesce(s.scheduled, 0) AS scheduled, coalesce(c.cars, 0) AS cars,
+  100.0 * coalesce(c.cars, 0) / a.avg_stock AS pct_cars,
+  coalesce(s.scheduled, 0) / a.avg_stock / day(last_day(months.month)) AS per_car_day,
+  coalesce(mo.multi_opportunities, 0) AS multi_opportunities
+FROM months LEFT JOIN c USING (month) LEFT JOIN s USING (month) LEFT JOIN mo USING (month) LEFT JOIN avg_inv a ON a.month = months.month
+"""

@@ -175,3 +175,55 @@ SELECT coalesce(l.sid, r.sid) AS stock_id,
   CASE WHEN l.sid IS NOT NULL AND r.sid IS NOT NULL THEN l.sku_listing IS NOT DISTINCT FROM r.sku_snapshot END AS sku_match
 FROM l FULL OUTER JOIN r ON l.sid = r.sid
 """
+
+PRICE_INDEX_SQL = r"""
+WITH ci AS (""" + CURRENT_INVENTORY_SQL + r""")
+SELECT listing_id, list_price, CAST(NULL AS DOUBLE) AS km_factor,
+  100.0 * list_price / nullif(market_price, 0) AS to_market,
+  100.0 * list_price / nullif(guide_sale, 0) AS to_guide_sale,
+  100.0 * list_price / nullif(guide_buy, 0) AS to_guide_buy,
+  CAST(NULL AS DOUBLE) AS to_adjusted
+FROM ci
+"""
+
+PRICE_BANDS_SQL = r"""
+WITH pi AS (""" + PRICE_INDEX_SQL + r"""),
+b AS (
+  SELECT 'price' AS dimension, CASE WHEN list_price < 200000 THEN '<200k' WHEN list_price < 350000 THEN '200k-350k'
+    WHEN list_price < 500000 THEN '350k-500k' WHEN list_price < 700000 THEN '500k-700k'
+    WHEN list_price < 1000000 THEN '700k-1M' ELSE '>=1M' END AS band FROM pi WHERE list_price IS NOT NULL
+  UNION ALL
+  SELECT 'index', CASE WHEN to_market < 90 THEN '<90' WHEN to_market < 95 THEN '90-95' WHEN to_market < 100 THEN '95-100'
+    WHEN to_market < 105 THEN '100-105' WHEN to_market < 110 THEN '105-110' ELSE '>=110' END FROM pi WHERE to_market IS NOT NULL
+  UNION ALL
+  SELECT 'light', CASE WHEN to_market <= 103 THEN 'green' WHEN to_market <= 108 THEN 'yellow' ELSE 'red' END FROM pi WHERE to_market IS NOT NULL
+),
+c AS (SELECT dimension, band, count(*) AS cars FROM b GROUP BY 1, 2)
+SELECT dimension, band, cars, round(100.0 * cars / sum(cars) OVER (PARTITION BY dimension), 1) AS share FROM c
+"""
+
+PRICE_HISTORY_SQL = r"""
+WITH off AS (SELECT DISTINCT listing_id, details, created_at, updated_at FROM offers),
+p AS (
+  SELECT o.listing_id, l.stock_id, o.created_at, o.updated_at, o.details,
+    TRY_CAST(json_extract_string(o.details, '$.amount') AS DECIMAL(20,2)) AS amount,
+    TRY_CAST(json_extract_string(o.details, '$.suggestedPrice') AS DECIMAL(20,2)) AS suggested_price
+  FROM off o JOIN listings l USING (listing_id) WHERE json_valid(o.details)
+)
+SELECT stock_id, listing_id,
+  CAST(row_number() OVER (PARTITION BY stock_id ORDER BY created_at, updated_at, amount, suggested_price NULLS FIRST, listing_id, details) AS INTEGER) AS seq,
+  created_at, updated_at, amount, suggested_price
+FROM p WHERE amount IS NOT NULL
+"""
+
+INVENTORY_BY_HUB_TYPE_SQL = "WITH " + _SNAP + r""",
+consigned AS (SELECT DISTINCT CAST(stock_id AS VARCHAR) AS sid FROM listings WHERE lower(trim(business_module)) = 'third_party'),
+q AS (
+  SELECT day, sid FROM snap WHERE published = 1 AND upper(status) IN ('AVAILABLE', 'BOOKED') AND sid IS NOT NULL GROUP BY day, sid
+),
+h AS (SELECT sid, day, min(hub) AS hub FROM snap GROUP BY sid, day)
+SELECT CAST(date_trunc('month', q.day) AS DATE) AS month,
+  CASE WHEN lower(h.hub) LIKE '%rodar%' OR lower(h.hub) LIKE 'hq%' THEN 'own' ELSE 'partner' END AS hub_type,
+  count(*) AS stock_days, count(DISTINCT q.sid) AS cars
+FROM q LEFT JOIN h ON h.sid = q.sid AND h.day = q.day GROUP BY 1, 2
+"""

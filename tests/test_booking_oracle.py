@@ -1,5 +1,7 @@
 """The booking chain against independently written DuckDB SQL on the sf0.01 tables."""
 
+import importlib
+
 import pytest
 from oracle import assert_same
 
@@ -39,7 +41,5 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name, sql):
 
 @pytest.mark.parametrize("name,module,sql", OTHER, ids=[c[0] for c in OTHER])
 def test_other_booking_jobs(spark, sf001, duck_sf001, name, module, sql):
-    import importlib
-
     mod = importlib.import_module(f"motorlens.jobs.{module}")
     assert_same(getattr(mod, name)(spark, sf001), duck_sf001, sql)

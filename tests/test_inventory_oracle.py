@@ -15,6 +15,10 @@ CASES = [
     ("historical_car_meta", q.HISTORICAL_CAR_META_SQL),
     ("first_last_price", q.FIRST_LAST_PRICE_SQL),
     ("reconcile_inventory", q.RECONCILE_INVENTORY_SQL),
+    ("price_index", q.PRICE_INDEX_SQL),
+    ("price_bands", q.PRICE_BANDS_SQL),
+    ("price_history", q.PRICE_HISTORY_SQL),
+    ("inventory_by_hub_type", q.INVENTORY_BY_HUB_TYPE_SQL),
 ]
 
 
