@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motorlens.config import FINANCED_LABELS, MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end

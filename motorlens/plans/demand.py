@@ -7,8 +7,6 @@ counts are planned by Spark as a two-step aggregate keyed by (group, value).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

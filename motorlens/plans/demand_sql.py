@@ -43,6 +43,10 @@ daily_all AS (
 )
 """
 
+DAILY_VIEWS_ALL_SQL = "WITH " + _KEYS + r"""
+SELECT sid AS stock_id, day, views, CAST(published AS INTEGER) AS published FROM daily_all
+"""
+
 DAILY_VIEWS_SQL = "WITH " + _KEYS + r"""
 SELECT sid AS stock_id, day, views, CAST(published AS INTEGER) AS published FROM daily_all
 WHERE day >= """ + AS_OF + """ - INTERVAL 6 MONTH AND day < """ + AS_OF + """
@@ -57,7 +61,11 @@ SELECT g.sid AS stock_id, g.region, g.hub, g.published_days, coalesce(u.n, 0) AS
 FROM g LEFT JOIN u USING (sid)
 """
 
-DEALER_DAILY_VIEWS_SQL = "WITH " + _KEYS + r""",
+DEALER_DAILY_VIEWS_ALL_SQL = "WITH " + _KEYS + r"""
+SELECT sid AS stock_id, day, views, CAST(published AS INTEGER) AS published FROM daily_all
+"""
+
+DAILY_VIEWS_SQL = "WITH " + _KEYS + r""",
 dealer AS (
   SELECT CAST(stock_id AS VARCHAR) AS sid, dealer_id FROM listings WHERE dealer_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY stock_id ORDER BY updated_at DESC, listing_id DESC) = 1

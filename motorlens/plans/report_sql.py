@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs composed from other jobs: month-on-month
-sell-through, the marketplace funnel and booking regions, nesting the other statements."""
+sell-through, the marketplace funnel, booking regions and the dealer scorecard, nesting the
+other statements."""
 
 from motorlens.plans import booking_sql, demand_sql, inventory_sql
 
@@ -46,3 +47,46 @@ SELECT d.booking_id, d.dealer_id,
   CASE WHEN d.dealer_id IS NOT NULL AND d.dealer_id <> 5001 THEN 'none' WHEN sr.region IS NOT NULL THEN 'stock' ELSE 'none' END AS region_source
 FROM d LEFT JOIN (SELECT DISTINCT booking_id, sid FROM bk) b USING (booking_id) LEFT JOIN sr ON sr.sid = b.sid
 """
+
+DEALER_SCORECARD_SQL = r"""
+WITH di AS (""" + inventory_sql.DAILY_INVENTORY_SQL + r"""),
+dealer AS (
+  SELECT CAST(stock_id AS VARCHAR) AS stock_id, dealer_id FROM listings WHERE dealer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stock_id ORDER BY updated_at DESC, listing_id DESC) = 1
+),
+md AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT day) AS days FROM di GROUP BY 1),
+inv AS (SELECT CAST(date_trunc('month', di.day) AS DATE) AS month, d.dealer_id, count(*) AS sd FROM di JOIN dealer d USING (stock_id) GROUP BY 1, 2),
+dv AS (""" + demand_sql.DAILY_VIEWS_ALL_SQL + r"""),
+vw AS (SELECT CAST(date_trunc('month', dv.day) AS DATE) AS month, d.dealer_id, sum(dv.views) AS views FROM dv JOIN dealer d USING (stock_id) GROUP BY 1, 2),
+oi AS (""" + demand_sql.OPPORTUNITY_INTERESTS_SQL + r"""),
+op AS (SELECT CAST(date_trunc('month', oi.opportunity_created_at) AS DATE) AS month, d.dealer_id, count(DISTINCT oi.opportunity_id) AS opportunities
+       FROM oi JOIN dealer d USING (stock_id) GROUP BY 1, 2),
+ha AS (""" + demand_sql.HUB_APPOINTMENTS_SQL + r"""),
+ap AS (SELECT CAST(date_trunc('month', ha.created_at) AS DATE) AS month, d.dealer_id, count(*) AS appointments FROM ha JOIN dealer d USING (stock_id) GROUP BY 1, 2),
+bd AS (""" + booking_sql.BOOKING_CHAIN + booking_sql._DEALER + r""" SELECT * FROM dealt),
+bk AS (SELECT CAST(date_trunc('month', booked_on) AS DATE) AS month, dealer_id, count(*) AS bookings FROM bd
+       WHERE dealer_id IS NOT NULL AND booked_on IS NOT NULL GROUP BY 1, 2),
+ev AS (
+  SELECT dealer_id, CAST(date_trunc('month', delivered_final) AS DATE) AS month, 'd' AS e FROM bd WHERE delivered_final IS NOT NULL AND dealer_id IS NOT NULL
+  UNION ALL SELECT dealer_id, CAST(date_trunc('month', returned_on) AS DATE), 'r' FROM bd WHERE returned_on IS NOT NULL AND dealer_id IS NOT NULL
+  UNION ALL SELECT dealer_id, CAST(date_trunc('month', cancelled_on) AS DATE), 'c' FROM bd WHERE cancelled_on IS NOT NULL AND is_unique = 1 AND dealer_id IS NOT NULL
+),
+st AS (SELECT month, dealer_id, count(*) FILTER (WHERE e = 'd') AS deliveries, count(*) FILTER (WHERE e = 'r') AS returns,
+       count(*) FILTER (WHERE e = 'c') AS booking_cancels FROM ev GROUP BY 1, 2),
+keys AS (
+  SELECT month, dealer_id FROM inv UNION SELECT month, dealer_id FROM vw UNION SELECT month, dealer_id FROM op
+  UNION SELECT month, dealer_id FROM ap UNION SELECT month, dealer_id FROM bk UNION SELECT month, dealer_id FROM st
+),
+j AS (
+  SELECT k.month, k.dealer_id, coalesce(inv.sd / md.days, 0.0) AS avg_cars, coalesce(vw.views, 0) AS views,
+    coalesce(op.opportunities, 0) AS opportunities, coalesce(ap.appointments, 0) AS appointments,
+    coalesce(bk.bookings, 0) AS bookings, coalesce(st.deliveries, 0) AS deliveries, coalesce(st.returns, 0) AS returns,
+    coalesce(st.booking_cancels, 0) AS booking_cancels
+  FROM keys k LEFT JOIN inv USING (month, dealer_id) LEFT JOIN md USING (month) LEFT JOIN vw USING (month, dealer_id)
+  LEFT JOIN op USING (month, dealer_id) LEFT JOIN ap USING (month, dealer_id) LEFT JOIN bk USING (month, dealer_id)
+  LEFT JOIN st USING (month, dealer_id)
+)
+SELECT *, round(100.0 * (deliveries - returns) / nullif(deliveries + booking_cancels, 0), 1) AS str_net FROM j
+WHERE avg_cars <> 0 OR views <> 0 OR opportunities <> 0 OR appointments <> 0 OR bookings <> 0 OR deliveries <> 0
+  OR returns <> 0 OR booking_cancels <> 0
+"""

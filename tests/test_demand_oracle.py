@@ -31,6 +31,7 @@ REPORTS = [
     ("bookings", "sell_through_mom", "SELL_THROUGH_MOM_SQL"),
     ("demand", "marketplace_funnel", "MARKETPLACE_FUNNEL_SQL"),
     ("bookings", "resolve_region", "RESOLVE_REGION_SQL"),
+    ("demand", "dealer_scorecard", "DEALER_SCORECARD_SQL"),
 ]
 
 

@@ -29,3 +29,21 @@ def test_period_filters_reach_the_page_view_scan(spark, sf0001):
     df = demand.daily_views(spark, sf0001, as_of=dt.date(2026, 7, 1))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(viewed_at" in text and "LessThan(viewed_at" in text
+
+
+def test_top_per_key_combines_before_the_shuffle(spark):
+    from motorlens.operators.ranking import top_by_struct
+
+    # Made-up rows where one key holds a third of everything.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, f"id{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int, id string")
+    plan = top_by_struct(df, ["k"], ["v", "id"], ["v", "id"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    assert "Window" not in plan
+
+
+def test_booking_dedup_has_no_window_over_customers(spark, sf0001):
+    from motorlens.jobs import bookings
+
+    plan = bookings.dedup_bookings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
