@@ -42,15 +42,16 @@ def visitor_identity_graph(page_views: DataFrame) -> DataFrame:
 def person_unique_viewers(page_views: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct persons (not visitor ids) per listing and month, next to distinct visitors.
 
-    ``persons`` maps visitor_id to person_id (from ``visitor_identity_graph``). The map
-    has one row per visitor, so the join keeps one row per page view; the distinct counts
-    are planned as (group, value) aggregates, which spread a hot listing by value.
+    ``persons`` maps visitor_id to person_id (from ``visitor_identity_graph``). Page views
+    are first reduced to distinct (listing, month, visitor) triples (a map-side combined
+    aggregate), so the join with the one-row-per-visitor map sees no repeated views of a
+    heavy visitor, and the final distinct counts spread a hot listing by value.
     """
     pv = page_views.select(
         stock_key(F.col("stock_id"), page_views.schema["stock_id"].dataType).alias("stock_id"),
         month_start(F.to_date("viewed_at")).alias("month"),
         "visitor_id",
-    ).where(F.col("stock_id").isNotNull())
+    ).where(F.col("stock_id").isNotNull()).distinct()
     j = pv.join(persons.select("visitor_id", "person_id"), "visitor_id", "left")
     return j.groupBy("stock_id", "month").agg(
         F.count_distinct("visitor_id").alias("visitors"),
