@@ -29,11 +29,13 @@ def event_counts(
         ok = date.isNotNull() if cond is None else (date.isNotNull() & F.coalesce(cond, F.lit(False)))
         items.append(F.when(ok, F.struct(F.lit(name).alias("e"), date.alias("d"))))
     exploded = df.select(*by, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_ev"))
-    out = exploded.groupBy(
-        *by, F.trunc(F.col("_ev.d"), period).alias(period_col) if period in ("month", "year")
-        else F.date_trunc(period, F.col("_ev.d")).cast("date").alias(period_col)
-    ).agg(*[F.count_if(F.col("_ev.e") == F.lit(n)).alias(n) for n in events])
-    return out
+    day = F.col("_ev.d")
+    if period in ("month", "year"):
+        bucket = F.trunc(day, period)
+    else:
+        bucket = F.date_trunc(period, day).cast("date")
+    counts = [F.count_if(F.col("_ev.e") == F.lit(n)).alias(n) for n in events]
+    return exploded.groupBy(*by, bucket.alias(period_col)).agg(*counts)
 
 
 def duration_stats(
