@@ -20,10 +20,13 @@ from motorlens.operators.ranking import (
     latest_per_key,
     top_by_struct,
 )
+from motorlens.operators.sequences import adjacent_changes, bucketed_as_of, running_count, sequence_number
 from motorlens.operators.sets import union_keys, union_preferring
 
 __all__ = [
+    "adjacent_changes",
     "as_of_value",
+    "bucketed_as_of",
     "bucket_shares",
     "correct_ids",
     "daily_average",
@@ -35,6 +38,8 @@ __all__ = [
     "membership_flag",
     "missing_from",
     "restrict_to",
+    "running_count",
+    "sequence_number",
     "subtotals",
     "top_by_struct",
     "union_keys",

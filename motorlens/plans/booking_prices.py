@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from motorlens.config import FINANCED_LABELS, MARKETPLACE, MarketplaceConfig
 from motorlens.functions.attributes import listing_details
 from motorlens.functions.keys import vin_key
-from motorlens.operators.joins import as_of_value, membership_flag
+from motorlens.operators.joins import membership_flag
 from motorlens.operators.ranking import top_by_struct
+from motorlens.operators.sequences import bucketed_as_of
 from motorlens.plans.booking_metrics import is_financed
 from motorlens.plans.bookings import WON_PREFIXES, ledger_stock_id, stage_is
 from motorlens.plans.inventory import listing_offers
 
 
 def price_at_booking(facts: DataFrame, listings: DataFrame, offers: DataFrame) -> DataFrame:
-    """Listing price in force when each booking was made (as-of join by stock).
+    """Listing price in force when each booking was made (as-of join by stock, split by
+    day so a heavily booked stock is not one task).
 
     The offer in force is the latest one created at or before the booking, by created
     then updated time, then the larger amount.
@@ -28,7 +30,7 @@ def price_at_booking(facts: DataFrame, listings: DataFrame, offers: DataFrame) -
         "stock_id", "created_at", "updated_at", "amount", F.col("created_at").alias("priced_at")
     )
     events = facts.select("booking_id", "stock_id", "created_at")
-    return as_of_value(
+    return bucketed_as_of(
         events, priced, "stock_id", "created_at", "created_at", ["updated_at", "amount"],
         ["amount", "priced_at"],
     ).select("booking_id", "stock_id", F.col("amount").alias("price"), "priced_at")

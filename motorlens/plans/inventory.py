@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
@@ -18,6 +18,7 @@ from motorlens.functions.numeric import ratio
 from motorlens.functions.time import month_start
 from motorlens.operators.aggregates import banded_shares, bucket_shares
 from motorlens.operators.ranking import top_by_struct
+from motorlens.operators.sequences import adjacent_changes, sequence_number
 from motorlens.plans.bookings import consigned_listing_stocks
 
 LIVE_STATUSES = ("AVAILABLE", "BOOKED")
@@ -348,40 +349,35 @@ def inventory_by_hub_type(
 
 
 def price_history(offers: DataFrame, listings: DataFrame, stock_ids: DataFrame | None = None) -> DataFrame:
-    """Every priced offer per stock in time order; repeated prices stay."""
+    """Every priced offer per stock in time order; repeated prices stay.
+
+    ``seq`` is numbered per stock by day buckets, so a stock with a huge offer log is
+    still numbered in parallel.
+    """
     l = listings.select("listing_id", "stock_id")
     if stock_ids is not None:
         l = l.join(stock_ids.select("stock_id").distinct(), "stock_id", "left_semi")
     o = listing_offers(offers).join(l, "listing_id")
-    w = Window.partitionBy("stock_id").orderBy(
-        "created_at", "updated_at", "amount", F.col("suggested_price").asc_nulls_first(),
-        "listing_id", "details",
+    numbered = sequence_number(
+        o, "stock_id", "created_at", ["updated_at", "amount", "suggested_price", "listing_id", "details"], "seq"
     )
-    return o.select(
-        "stock_id",
-        "listing_id",
-        F.row_number().over(w).alias("seq"),
-        "created_at",
-        "updated_at",
-        "amount",
-        "suggested_price",
+    return numbered.select(
+        "stock_id", "listing_id", "seq", "created_at", "updated_at", "amount", "suggested_price"
     )
 
 
 def first_last_price(offers: DataFrame) -> DataFrame:
     """First and latest priced offer per listing, with offer and price-change counts."""
     o = listing_offers(offers)
-    w = Window.partitionBy("listing_id").orderBy(
-        "created_at", "updated_at", "amount", F.col("suggested_price").asc_nulls_first(), "details"
-    )
-    o = o.withColumn("_prev", F.lag("amount").over(w))
-    changed = F.col("_prev").isNotNull() & (F.col("_prev") != F.col("amount"))
-    first = F.min(F.struct("created_at", "updated_at", "amount", F.col("suggested_price"), "details"))
-    last = F.max(F.struct("created_at", "updated_at", "amount", F.col("suggested_price"), "details"))
+    order = ["updated_at", "amount", "suggested_price", "details"]
+    position = F.struct("created_at", *order)
     agg = o.groupBy("listing_id").agg(
-        first.alias("_f"), last.alias("_l"), F.count(F.lit(1)).alias("offers"), F.count_if(changed).alias("changes")
+        F.min_by(F.struct("amount", "created_at"), position).alias("_f"),
+        F.max_by(F.struct("amount", "created_at"), position).alias("_l"),
+        F.count(F.lit(1)).alias("offers"),
     )
-    return agg.select(
+    changes = adjacent_changes(o, "listing_id", "created_at", order, "amount")
+    return agg.join(changes, "listing_id").select(
         "listing_id",
         F.col("_f.amount").alias("first_amount"),
         F.col("_f.created_at").alias("first_at"),

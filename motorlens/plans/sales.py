@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.functions.time import month_start
+from motorlens.operators.sequences import running_count
 from motorlens.plans.bookings import ledger_stock_id
 
 
@@ -129,20 +130,18 @@ def cancellation_fee_chains(facts: DataFrame, channel_car_types: Sequence[str] =
     A customer's bookings in time order form chains; a delivery closes a chain and the
     next booking opens a new one. A chain's fee counts as channel income when the chain
     ends in a channel delivery, or ends in a cancellation with no replacement booking.
-    Bookings without an email are chains of their own (no window over unknown
-    customers).
+    Bookings without an email are chains of their own. The chain number is a running
+    count of earlier deliveries, computed per customer and day so one customer with a
+    huge history is still spread over many tasks.
     """
     f = facts.select(
         "booking_id", "email", "created_at", "delivered_final", "cancelled_final",
         F.coalesce(F.lower(F.trim(F.col("car_type"))).isin([c.lower() for c in channel_car_types]), F.lit(False)).alias("_channel"),
     )
     known = f.where(F.col("email").isNotNull())
-    w = Window.partitionBy("email").orderBy("created_at", "booking_id")
-    closed_before = F.coalesce(
-        F.sum(F.when(F.col("delivered_final").isNotNull(), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    keyed = known.withColumn("chain_no", closed_before).select("*", F.col("email").alias("customer"))
+    keyed = running_count(
+        known, "email", "created_at", ["booking_id"], F.col("delivered_final").isNotNull(), "chain_no"
+    ).select("*", F.col("email").alias("customer"))
     solo = f.where(F.col("email").isNull()).select("*", F.lit(0).cast("bigint").alias("chain_no"), F.col("booking_id").alias("customer"))
     rows = keyed.unionByName(solo)
     last = F.max(F.struct("created_at", "booking_id", "delivered_final", "cancelled_final", "_channel"))
