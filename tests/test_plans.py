@@ -47,3 +47,15 @@ def test_booking_dedup_has_no_window_over_customers(spark, sf0001):
 
     plan = bookings.dedup_bookings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_window_top_one_is_limited_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from motorlens.operators.ranking import latest_per_key
+
+    # Made-up rows where one key holds a third of everything.
+    df = spark.createDataFrame([("hot" if i % 3 == 0 else f"k{i}", i) for i in range(300)], "k string, v int")
+    plan = latest_per_key(df, ["k"], [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
+    head, _, below = plan.partition("Exchange")
+    assert "WindowGroupLimit" in below and "Partial" in below
