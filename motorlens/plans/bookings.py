@@ -472,3 +472,30 @@ def channel_universe(
     else:
         raise ValueError(f"unknown channel variant {variant!r}")
     return df.where(cond).drop("_consigned", "_vin_listed", "_fleet")
+
+
+def dealer_map(
+    stocks: DataFrame,
+    listings: DataFrame,
+    zones: DataFrame,
+    companies: DataFrame,
+    dealers: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """Distinct (vin, stock_id, dealer_id, zone_id) through stock -> listing -> zone ->
+    company -> dealer, for sources that keep the chain normalized.
+
+    ``stocks`` (stock_id, listing_id), ``listings`` (listing_id, zone_id, details),
+    ``zones`` (zone_id, company_id), ``companies`` (company_id, dealer_id), ``dealers``
+    (dealer_id, ...). The dimension tables are one row per key, so no step multiplies
+    rows; ``how`` is 'inner' or 'left'.
+    """
+    l = listings.select("listing_id", "zone_id", vin_key(listing_details(F.col("details"))["vin"]).alias("vin"))
+    j = (
+        stocks.select(F.col("stock_id").cast("string").alias("stock_id"), "listing_id")
+        .join(l, "listing_id", how)
+        .join(zones.select("zone_id", "company_id").dropDuplicates(["zone_id"]), "zone_id", how)
+        .join(companies.select("company_id", "dealer_id").dropDuplicates(["company_id"]), "company_id", how)
+        .join(dealers.select("dealer_id").distinct(), "dealer_id", how)
+    )
+    return j.select("vin", "stock_id", "dealer_id", "zone_id").distinct()
