@@ -16,6 +16,7 @@ from motorlens.session import workspace
 from motorlens.sources import sinks, snapshots
 from motorlens.sources.tables import Tables
 from motorlens.streaming import booking_upsert, snapshot_upsert
+from motorlens.streaming.common import STATE_VERSION
 from motorlens.streaming import daily_views as stream_views
 
 
@@ -87,7 +88,8 @@ def inventory_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | N
     as a re-run, which must replace and not duplicate.
     """
     t = Tables(spark, data_dir)
-    path = table or sinks.job_table(spark, f"inventory_snapshot/{snapshots.parameter_key({'d': data_dir})}")
+    key = snapshots.parameter_key({"d": data_dir})
+    path = table or sinks.job_table(spark, f"inventory_snapshot/{STATE_VERSION}/{key}")
     ih = t.inventory_history
     snapshot_upsert.merge_load(spark, ih, path)
     last = ih.agg(F.max("day")).first()[0]
