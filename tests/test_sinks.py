@@ -79,3 +79,17 @@ def test_clean_bookings_splits_every_row_once(spark, sf0001):
     assert accepted.count() + quarantine.count() == raw
     assert accepted.where(F.col("stock_id").isNull()).count() == 0
     assert quarantine.where(F.col("reason") != "missing_stock_id").count() == 0
+
+
+def test_incomplete_version_is_never_current(spark):
+    import os
+
+    path = tempfile.mkdtemp(prefix="tbl-") + "/t"
+    sinks.replace_table(spark, _frame(spark), path)
+    # A writer that died half-way: a newer version folder without its success marker.
+    broken = os.path.join(path, "_v=99991231T000000000000-dead")
+    os.makedirs(broken)
+    open(os.path.join(broken, "part-0.parquet"), "w").close()
+    current = sinks.current_version(spark, path)
+    assert current is not None and "dead" not in current
+    assert sinks.read_table_version(spark, path).count() == 3
