@@ -245,11 +245,16 @@ def purchased_stocks(
     cfg: MarketplaceConfig = MARKETPLACE,
     received_from=None,
     received_to=None,
+    listings: DataFrame | None = None,
+    masked_vendor: str = "*****",
+    dealer_prefix: str | None = None,
 ) -> DataFrame:
     """Stocks the platform bought: item receipts of one subsidiary and inventory account.
 
     One row per stock id with the first receipt date, whether any line's vendor looks like
-    a consignment buyback, and the number of distinct ledger lines.
+    a consignment buyback, and the number of distinct ledger lines. When ``dealer_prefix``
+    and ``listings`` are given, a line whose vendor is masked counts as a buyback if the
+    stock's listing dealer name starts with that prefix (case and blanks ignored).
     """
     l = ledger_lines.where(
         (F.col("transaction_type") == "ItemRcpt")
@@ -261,14 +266,29 @@ def purchased_stocks(
     if received_to is not None:
         l = l.where(F.col("received_on") <= F.lit(received_to))
     pattern = cfg.buyback_vendor_pattern.lower()
-    return (
-        l.select(
-            ledger_stock_id(ledger_lines).alias("stock_id"),
-            "received_on",
-            "line_id",
-            F.coalesce(F.lower(F.col("vendor")).contains(pattern), F.lit(False)).alias("_buyback"),
+    lines = l.select(
+        ledger_stock_id(ledger_lines).alias("stock_id"),
+        "received_on",
+        "line_id",
+        F.coalesce(F.lower(F.col("vendor")).contains(pattern), F.lit(False)).alias("_buyback"),
+        (F.col("vendor") == F.lit(masked_vendor)).alias("_masked"),
+    ).where(F.col("stock_id").isNotNull())
+    if dealer_prefix is not None and listings is not None:
+        names = top_by_struct(
+            listings.select(
+                F.col("stock_id").cast("string").alias("stock_id"), "updated_at", "listing_id",
+                F.lower(F.trim(F.col("dealer_name"))).alias("_dealer"),
+            ),
+            ["stock_id"], ["updated_at", "listing_id"], ["_dealer"],
         )
-        .where(F.col("stock_id").isNotNull())
+        lines = lines.join(names, "stock_id", "left").withColumn(
+            "_buyback",
+            F.col("_buyback")
+            | (F.coalesce(F.col("_masked"), F.lit(False))
+               & F.coalesce(F.col("_dealer").startswith(dealer_prefix.strip().lower()), F.lit(False))),
+        )
+    return (
+        lines
         .groupBy("stock_id")
         .agg(
             F.min("received_on").alias("first_received_on"),

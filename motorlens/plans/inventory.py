@@ -446,3 +446,30 @@ def reconcile_inventory(listings: DataFrame, inventory_history: DataFrame) -> Da
         F.when(both, F.col("published_listing").eqNullSafe(F.col("published_snapshot"))).alias("published_match"),
         F.when(both, F.col("sku_listing").eqNullSafe(F.col("sku_snapshot"))).alias("sku_match"),
     )
+
+
+def status_mix(listings: DataFrame) -> DataFrame:
+    """Listings per upper-cased status with their share of all listings."""
+    return banded_shares(listings.select(F.upper(F.trim(F.col("status"))).alias("band")), "status")
+
+
+def aging_summary(aging: DataFrame, alert_days: int = 120) -> DataFrame:
+    """Mean age of live and of finished listings, and how many live cars are past the alert."""
+    return aging.groupBy("is_live").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg(F.col("age_days").cast("double")).alias("mean_age_days"),
+        F.count_if(F.col("alert")).alias("alerts"),
+    )
+
+
+def price_index_monthly(indexed: DataFrame, published_on: DataFrame) -> DataFrame:
+    """Monthly means of list price and of each price index, by publication month.
+
+    ``published_on`` maps listing_id to its publication date (from ``current_inventory``).
+    """
+    j = indexed.join(published_on.select("listing_id", "published_on"), "listing_id", "left")
+    return j.groupBy(month_start(F.col("published_on")).alias("month")).agg(
+        F.count(F.lit(1)).alias("cars"),
+        F.avg(F.col("list_price").cast("double")).alias("mean_list_price"),
+        *[F.avg(c).alias(f"mean_{c}") for c in ("to_market", "to_guide_sale", "to_guide_buy", "to_adjusted")],
+    )

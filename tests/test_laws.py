@@ -70,3 +70,19 @@ def test_every_lead_stage_is_a_known_label(spark, sf001):
     labels = {r[0] for r in jl.lead_stage(spark, sf001).select("stage").distinct().collect()}
     assert labels <= {"cancelled", "disbursed", "signed", "down_payment_validated", "approved", "rejected",
                       "pre_approved", "not_scored", "failed_scoring", None}
+
+
+def test_inventory_summaries_add_up(spark, sf001):
+    from motorlens.jobs import inventory as ji
+    from motorlens.plans import inventory as inv
+    from motorlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    mix = inv.status_mix(t.listings).collect()
+    assert sum(r["cars"] for r in mix) == t.listings.count()
+    assert abs(sum(r["share"] for r in mix) - 100.0) < 0.6
+    aging = ji.inventory_aging(spark, sf001)
+    assert sum(r["listings"] for r in inv.aging_summary(aging).collect()) == aging.count()
+    cur = ji.current_inventory(spark, sf001)
+    monthly = inv.price_index_monthly(ji.price_index(spark, sf001), cur)
+    assert sum(r["cars"] for r in monthly.collect()) == cur.count()

@@ -80,3 +80,23 @@ def test_dealer_map_walks_the_chain(spark):
     assert inner == sorted([("V1", "1", 5001, 100), (None, "2", 5002, 200)], key=repr)
     left = dealer_map(stocks, listings, zones, companies, dealers, how="left")
     assert left.count() == 3
+
+
+def test_masked_vendor_falls_back_to_dealer_prefix(spark):
+    from motorlens.plans.bookings import purchased_stocks
+
+    # Made-up ledger lines: a named buyback vendor, a masked vendor and a plain one.
+    ledger = spark.createDataFrame(
+        [(1, "Vehiculo 11 A", None, "Rodar Mexico Operaciones", "1150 Inventario Vehiculos", "ItemRcpt", "Cliente Consignacion", d(2025, 1, 1)),
+         (2, "Vehiculo 12 B", 12.0, "Rodar Mexico Operaciones", "1150 Inventario Vehiculos", "ItemRcpt", "*****", d(2025, 1, 2)),
+         (3, "Vehiculo 13 C", 13.0, "Rodar Mexico Operaciones", "1150 Inventario Vehiculos", "ItemRcpt", "*****", d(2025, 1, 3))],
+        "line_id bigint, item_name string, stock_id double, subsidiary string, account string, transaction_type string, vendor string, received_on date",
+    )
+    listings = spark.createDataFrame(
+        [(12, dt.datetime(2025, 1, 1), 1, " Arrendadora Norte "), (13, dt.datetime(2025, 1, 1), 2, "Otro")],
+        "stock_id bigint, updated_at timestamp_ntz, listing_id bigint, dealer_name string",
+    )
+    plain = {r["stock_id"]: r["from_consignment"] for r in purchased_stocks(ledger).collect()}
+    assert plain == {"11": True, "12": False, "13": False}
+    fallback = {r["stock_id"]: r["from_consignment"] for r in purchased_stocks(ledger, listings=listings, dealer_prefix="arrendadora").collect()}
+    assert fallback == {"11": True, "12": True, "13": False}
