@@ -23,13 +23,18 @@ def _unique() -> Column:
 
 
 def sell_through_event(
-    outcomes: DataFrame, buckets: Sequence[str] | None = None, as_of=None
+    outcomes: DataFrame,
+    buckets: Sequence[str] | None = None,
+    as_of=None,
+    grain: str = "month",
+    by: Sequence[str] = ("bucket",),
 ) -> DataFrame:
-    """Monthly event-view sell-through per bucket.
+    """Event-view sell-through per bucket and month (or ``grain`` 'day'/'week'/'year').
 
-    deliveries and returns count in their own month; booking and total cancellations count
-    unique bookings only. ``den`` = deliveries + booking cancels. With ``as_of``, only
-    outcomes dated before it count.
+    deliveries and returns count in their own period; booking and total cancellations
+    count unique bookings only. ``den`` = deliveries + booking cancels. With ``as_of``,
+    only outcomes dated before it count. ``by`` may add dimensions present on the rows
+    (dealer_id, category, region, ...); the period column is named after the grain.
     """
     df = outcomes
     if buckets is not None:
@@ -40,19 +45,21 @@ def sell_through_event(
 
     counts = event_counts(
         df,
-        ["bucket"],
+        list(by),
         {
             "deliveries": (dated("delivered_final"), None),
             "returns": (dated("returned_on"), None),
             "booking_cancels": (dated("cancelled_on"), _unique()),
             "total_cancels": (dated("any_cancel_on"), _unique()),
         },
+        period=grain,
+        period_col=grain,
     )
     den = F.col("deliveries") + F.col("booking_cancels")
     net = F.col("deliveries") - F.col("returns")
     return counts.select(
-        "bucket",
-        "month",
+        *by,
+        grain,
         "deliveries",
         "returns",
         net.alias("net_deliveries"),

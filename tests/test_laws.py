@@ -5,11 +5,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from motorlens.jobs import bookings as jb
+from motorlens.jobs import inventory as ji
 from motorlens.jobs import lending as jl
 from motorlens.jobs.context import Bookings
 from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
+from motorlens.plans import inventory as inv
 from motorlens.plans import lending as ld
+from motorlens.sources.tables import Tables
 
 
 def test_dedup_is_idempotent(spark, sf001):
@@ -73,10 +76,6 @@ def test_every_lead_stage_is_a_known_label(spark, sf001):
 
 
 def test_inventory_summaries_add_up(spark, sf001):
-    from motorlens.jobs import inventory as ji
-    from motorlens.plans import inventory as inv
-    from motorlens.sources.tables import Tables
-
     t = Tables(spark, sf001)
     mix = inv.status_mix(t.listings).collect()
     assert sum(r["cars"] for r in mix) == t.listings.count()
@@ -86,3 +85,13 @@ def test_inventory_summaries_add_up(spark, sf001):
     cur = ji.current_inventory(spark, sf001)
     monthly = inv.price_index_monthly(ji.price_index(spark, sf001), cur)
     assert sum(r["cars"] for r in monthly.collect()) == cur.count()
+
+
+def test_event_view_grains_agree(spark, sf001):
+    b = Bookings(spark, sf001)
+    monthly = bm.sell_through_event(b.with_dealer)
+    weekly = bm.sell_through_event(b.with_dealer, grain="week", by=("bucket", "dealer_id"))
+    m = monthly.agg(F.sum("deliveries"), F.sum("returns"), F.sum("booking_cancels")).first()
+    w = weekly.agg(F.sum("deliveries"), F.sum("returns"), F.sum("booking_cancels")).first()
+    assert tuple(m) == tuple(w)
+    assert {f.name for f in weekly.schema} >= {"bucket", "dealer_id", "week"}
