@@ -154,3 +154,15 @@ def check_against_expected(
 ) -> DataFrame:
     """Compare event-view sell-through with stored validated values."""
     return bm.check_against_expected(sell_through_event(spark, data_dir), expected, tolerance)
+
+
+def sell_through_by_region(
+    spark: SparkSession,
+    data_dir: str,
+    dealer_regions: dict[int, str] | None = None,
+    hub_patterns: Sequence[tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Monthly event-view sell-through per bucket and booking region (NULL: unknown)."""
+    b = Bookings(spark, data_dir)
+    regions = bk.resolve_region(b.with_dealer, b.t.inventory_history, dealer_regions, hub_patterns, b.cfg)
+    return bm.sell_through_event(regions, by=("bucket", "region"))

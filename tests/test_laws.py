@@ -95,3 +95,11 @@ def test_event_view_grains_agree(spark, sf001):
     w = weekly.agg(F.sum("deliveries"), F.sum("returns"), F.sum("booking_cancels")).first()
     assert tuple(m) == tuple(w)
     assert {f.name for f in weekly.schema} >= {"bucket", "dealer_id", "week"}
+
+
+def test_regional_breakdown_sums_to_buckets(spark, sf001):
+    by_region = jb.sell_through_by_region(spark, sf001)
+    total = jb.sell_through_event(spark, sf001)
+    a = {(r["bucket"], r["month"]): r["d"] for r in by_region.groupBy("bucket", "month").agg(F.sum("deliveries").alias("d")).collect()}
+    b = {(r["bucket"], r["month"]): r["deliveries"] for r in total.collect()}
+    assert a == b
