@@ -119,15 +119,21 @@ def appointment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dm.appointment_kpis(_appointments(t, MARKETPLACE), _avg_inventory(t))
 
 
-def report_inputs(b: Bookings):
-    """Shared facts of the monthly reports, each computed once and written to the shared
-    folder, so the many aggregates of a report read them instead of re-planning them."""
+def report_inputs(b: Bookings, write: bool = False):
+    """Daily facts of the monthly reports.
+
+    With ``write`` each is computed once and written to the shared folder, for reports
+    whose several sections read the same facts; a single report leaves them lazy, since a
+    fact read by one branch gains nothing from a copy.
+    """
     t, s = b.t, b.spark
-    daily_inv = sinks.materialize(s, inv.daily_inventory(t.inventory_history, t.listings), "daily_inventory")
-    daily = sinks.materialize(s, _all_daily_views(t), "daily_views")
-    interests = sinks.materialize(s, _interests(t, b.cfg), "opportunity_interests")
-    appts = sinks.materialize(s, _appointments(t, b.cfg), "hub_appointments")
-    return daily_inv, daily, interests, appts
+    facts = (
+        ("daily_inventory", inv.daily_inventory(t.inventory_history, t.listings)),
+        ("daily_views", _all_daily_views(t)),
+        ("opportunity_interests", _interests(t, b.cfg)),
+        ("hub_appointments", _appointments(t, b.cfg)),
+    )
+    return tuple(sinks.materialize(s, df, name) if write else df for name, df in facts)
 
 
 def marketplace_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

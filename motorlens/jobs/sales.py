@@ -60,7 +60,7 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bookings(spark, data_dir)
     t = b.t
     as_of = data_end(t)
-    daily_inv, daily, interests, appts = report_inputs(b)
+    daily_inv, daily, interests, appts = report_inputs(b, write=True)
     bookings = b.materialized()
     avg = inv.average_inventory(daily_inv)
     funnel = fn.marketplace_funnel(
