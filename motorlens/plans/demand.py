@@ -338,7 +338,8 @@ def approx_unique_viewers(page_views: DataFrame, rsd: float = 0.01, exact_below:
     HyperLogLog++ keeps a fixed-size sketch per group, so the hot listing costs no more
     memory than any other. Small groups are where the sketch's register collisions cost a
     whole viewer (one in twenty is already 5%), so groups whose estimate is below
-    ``exact_below`` are recounted exactly; that pass only shuffles the small groups' rows.
+    ``exact_below`` are recounted exactly from distinct (listing, month, visitor) triples,
+    which are combined map-side before they are shuffled.
     """
     pv = _keyed(page_views).where(F.col("stock_id").isNotNull()).withColumn(
         "month", month_start(F.to_date("viewed_at"))
@@ -348,10 +349,11 @@ def approx_unique_viewers(page_views: DataFrame, rsd: float = 0.01, exact_below:
         F.approx_count_distinct("visitor_id", rsd).cast("double").alias("_est"),
     )
     small = est.where(F.col("_est") < exact_below).select("stock_id", "month")
+    triples = pv.select("stock_id", "month", "visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
     exact = (
-        pv.join(small, ["stock_id", "month"], "left_semi")
+        triples.join(small, ["stock_id", "month"], "left_semi")
         .groupBy("stock_id", "month")
-        .agg(F.count_distinct("visitor_id").cast("double").alias("_exact"))
+        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
     )
     return est.join(exact, ["stock_id", "month"], "left").select(
         "stock_id", "month", "views", F.coalesce("_exact", "_est").alias("viewers")
