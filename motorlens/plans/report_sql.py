@@ -90,3 +90,32 @@ SELECT *, round(100.0 * (deliveries - returns) / nullif(deliveries + booking_can
 WHERE avg_cars <> 0 OR views <> 0 OR opportunities <> 0 OR appointments <> 0 OR bookings <> 0 OR deliveries <> 0
   OR returns <> 0 OR booking_cancels <> 0
 """
+
+SELL_THROUGH_BY_REGION_SQL = booking_sql.BOOKING_CHAIN + booking_sql._DEALER + r""",
+snap AS (
+  SELECT CASE WHEN regexp_full_match(trim(stock_id), '[0-9]+(\.0*)?') THEN regexp_extract(trim(stock_id), '^([0-9]+)', 1) END AS sid, day, region
+  FROM inventory_history WHERE region IS NOT NULL
+),
+sr AS (SELECT sid, region FROM (SELECT sid, day, min(region) AS region FROM snap GROUP BY 1, 2)
+       QUALIFY row_number() OVER (PARTITION BY sid ORDER BY day DESC) = 1),
+rg AS (
+  SELECT d.*, CASE WHEN d.dealer_id IS NOT NULL AND d.dealer_id <> 5001 THEN NULL ELSE sr.region END AS region
+  FROM dealt d LEFT JOIN sr ON sr.sid = d.stock_id
+),
+ev AS (
+  SELECT bucket, region, date_trunc('month', delivered_final) AS month, 'd' AS e FROM rg WHERE delivered_final IS NOT NULL
+  UNION ALL SELECT bucket, region, date_trunc('month', returned_on), 'r' FROM rg WHERE returned_on IS NOT NULL
+  UNION ALL SELECT bucket, region, date_trunc('month', cancelled_on), 'c' FROM rg WHERE is_unique = 1 AND cancelled_on IS NOT NULL
+  UNION ALL SELECT bucket, region, date_trunc('month', any_cancel_on), 't' FROM rg WHERE is_unique = 1 AND any_cancel_on IS NOT NULL
+),
+agg AS (
+  SELECT bucket, region, CAST(month AS DATE) AS month,
+    count(*) FILTER (WHERE e = 'd') AS deliveries, count(*) FILTER (WHERE e = 'r') AS returns,
+    count(*) FILTER (WHERE e = 'c') AS booking_cancels, count(*) FILTER (WHERE e = 't') AS total_cancels
+  FROM ev GROUP BY ALL
+)
+SELECT bucket, region, month, deliveries, returns, deliveries - returns AS net_deliveries, booking_cancels, total_cancels,
+  round(100.0 * deliveries / nullif(deliveries + booking_cancels, 0), 1) AS str_gross,
+  round(100.0 * (deliveries - returns) / nullif(deliveries + booking_cancels, 0), 1) AS str_net
+FROM agg
+"""

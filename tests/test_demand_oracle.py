@@ -32,6 +32,7 @@ REPORTS = [
     ("demand", "marketplace_funnel", "MARKETPLACE_FUNNEL_SQL"),
     ("bookings", "resolve_region", "RESOLVE_REGION_SQL"),
     ("demand", "dealer_scorecard", "DEALER_SCORECARD_SQL"),
+    ("bookings", "sell_through_by_region", "SELL_THROUGH_BY_REGION_SQL"),
 ]
 
 
