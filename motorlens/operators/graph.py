@@ -1,14 +1,14 @@
-"""Connected components of a bipartite node–key graph, as iterated DataFrame joins.
+"""Connected components as iterated DataFrame joins.
 
-Nodes (for example visitor ids) are linked when they share a key (a device, a user id).
-Each round every key takes the smallest label among its nodes, every node the smallest
-label among its keys, and labels then jump to their own label's label (pointer jumping),
-which halves long chains each round. The loop stops when no label changes. Every round's
-labels are written once to the shared checkpoint folder and read back, which cuts the
-lineage (the plan stays small, a lost executor re-reads files) at the cost of one pass.
+Large-star and small-star steps alternate. In a large-star step every node hands its smallest
+neighbour to its larger neighbours, in a small-star step to its smaller ones; each keeps the
+components as they are and shortens the ways inside them, so that after a few rounds (about the
+logarithm of the longest way) every node hangs directly from the smallest node of its
+component. The loop ends when a round changes nothing, however many rounds that takes.
 
-Hot keys (a device shared by very many nodes) are plain aggregates with map-side
-combine; nothing collects a component into one task.
+Each round is written once to the shared checkpoint folder and read back, which keeps the plan
+short and lets a lost executor read files instead of computing again. A node with very many
+neighbours is only ever aggregated and joined, never gathered in one task.
 """
 
 from __future__ import annotations
@@ -19,31 +19,44 @@ from pyspark.sql import functions as F
 from motorlens.sources.sinks import materialize
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Label each node of ``edges(node, key)`` with the smallest node of its component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-    Returns ``(node, label)`` for every distinct node. Raises if the labels have not
-    settled after ``max_rounds`` rounds.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "v")).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Label the nodes of undirected ``links(a, b)`` with the smallest node of their component.
+
+    Returns ``(node, label)`` for every node that has a link to another node; links with a null
+    end count for nothing.
+    """
+    spark = links.sparkSession
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges, seen = materialize(spark, edges, "graph_edges"), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == seen:
+            break
+        edges, seen = materialize(spark, _small_star(_large_star(edges)), "graph_edges"), state
+    roots = edges.select(F.col("v").alias("node")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(roots.withColumn("label", F.col("node")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each node of ``edges(node, key)`` with the smallest node of its component, where
+    nodes are linked by sharing a key. Returns ``(node, label)`` for every distinct node.
+
+    Every node is linked to the smallest node of each of its keys, so a key shared by very many
+    nodes adds one link for each of them.
     """
-    spark = edges.sparkSession
-    e = materialize(spark, edges.select("node", "key").dropna().distinct(), "graph_edges")
-    labels = materialize(spark, e.select("node").distinct().withColumn("label", F.col("node")), "graph_labels")
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = e.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
-        step = labels.join(via_keys, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = step.alias("a").join(
-            step.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
-            F.col("a.label") == F.col("_n"),
-            "left",
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"))
-        jumped = materialize(spark, jumped, "graph_labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    known = edges.select("node", "key").dropna().distinct()
+    first = known.groupBy("key").agg(F.min("node").alias("b"))
+    found = linked_components(known.join(first, "key").select(F.col("node").alias("a"), "b"))
+    return known.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
