@@ -57,11 +57,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of every run of ``words`` words, in lower-case ASCII letters.
     Fewer words count as one run."""
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    split = pc.ascii_split_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     flat, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
     coded = flat.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    distinct = pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.empty(0, np.uint64)
     real = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0
     codes = coded.indices.to_numpy()
