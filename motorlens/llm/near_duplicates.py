@@ -17,8 +17,9 @@ No group of copies is ever expanded into all its pairs:
 3. In each group that shares a key, every class is compared with one pivot, a different one for
    each chunk. That joins nearly everything which belongs together.
 4. What remains are classes that share a key but lie in different components. Within each key,
-   those outside the largest component are compared with all classes of other components, if
-   their signatures allow a link at all.
+   those outside the largest component are compared with all classes of other components. A
+   longer sketch of one-bit minima tells first whether a pair can have a link, and a pair that
+   shares several keys is looked at under the first of them only.
 
 Rows: a text without words has an empty set and links with nothing. Repeated rows and repeated
 ids are documents of their own; component ids are the smallest ids, nulls aside.
@@ -42,10 +43,13 @@ from motorlens.sources.sinks import materialize
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 GUARANTEED = 2 * CHUNKS - 1
-# Of 40 symbols, a pair with a similarity of 0.8 differs in more than 22 once in 500,000 times.
-MOST_DIFFERENT = 22
+# Of 512 one-bit minima, a pair with a similarity of 0.8 differs in 51 on average, and in more
+# than 78 about once in 10,000 times.
+SKETCH_BITS, MOST_DIFFERENT = 512, 78
 FACTORS = np.random.default_rng(40).integers(0, 1 << 63, (3, SYMBOLS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+SKETCH_FACTORS = np.random.default_rng(512).integers(0, 1 << 63, (2, SKETCH_BITS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that all bits depend on all others."""
@@ -90,6 +94,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (lowest * FACTORS[2]) >> np.uint64(48)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of 512 minima, packed into 8 integers."""
+    lowest = [
+        ((shingles ^ SKETCH_FACTORS[0][i : i + 32, None]) * SKETCH_FACTORS[1][i : i + 32, None]).min(axis=1) for i in range(0, SKETCH_BITS, 32)
+    ]
+    return np.packbits(mixed(np.concatenate(lowest)) & np.uint64(1)).view(np.int64)
+
+
 def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     """For each chunk and each symbol left out, the other four packed into 64 bits."""
     chunks = symbols.reshape(CHUNKS, CHUNK_SYMBOLS)
@@ -141,14 +153,22 @@ def class_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(gather, "class binary, shingles array<long>")
 
 
-def keys_of(classes: DataFrame) -> DataFrame:
-    """``slot``, ``key`` and ``class``, 40 rows for each class."""
+def keys_in(symbols: str) -> Column:
+    """The 40 keys of a signature."""
+
+    @F.pandas_udf("array<long>")
+    def keys(each: pd.Series) -> pd.Series:
+        return each.map(lambda s: chunk_keys(np.asarray(s, np.uint64)).view(np.int64))
+
+    return keys(symbols)
+
 
+def sketches(sets: DataFrame) -> DataFrame:
     @F.pandas_udf("array<long>")
-    def keys(symbols: pd.Series) -> pd.Series:
-        return symbols.map(lambda s: chunk_keys(np.asarray(s, np.uint64)).view(np.int64))
+    def of(each: pd.Series) -> pd.Series:
+        return each.map(lambda s: sketch(np.asarray(s, np.int64).view(np.uint64)))
 
-    return classes.select("class", F.posexplode(keys("symbols")).alias("slot", "key"))
+    return sets.select("class", of("shingles").alias("sketch"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,8 +180,25 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def different_symbols(a: Column, b: Column) -> Column:
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda differs: differs))
+def across_components(keys: DataFrame, classes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that share a key, lie in different components and may be linked."""
+    placed = keys.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
+    parts = placed.groupBy("slot", "key", "label").agg(F.count("*").alias("n")).groupBy("slot", "key").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("components")
+    )
+    split = placed.join(parts.where("components > 1"), ["slot", "key"])
+    open_ = split.select("class").distinct()
+    known = sketches(sets.join(open_, "class", "left_semi")).join(classes.select("class", keys_in("symbols").alias("keys")), "class")
+    split = materialize(keys.sparkSession, split.join(known, "class"), "split_keys")
+    o, s = split.where("label != largest").alias("o"), split.alias("s")
+    differing = sum(F.bit_count(F.col("o.sketch")[i].bitwiseXOR(F.col("s.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    first_shared = F.array_position(F.zip_with("o.keys", "s.keys", lambda x, y: x == y), True) == F.col("o.slot") + 1
+    pairs = o.join(
+        s,
+        (F.col("o.slot") == F.col("s.slot")) & (F.col("o.key") == F.col("s.key")) & (F.col("o.label") != F.col("s.label"))
+        & (differing <= MOST_DIFFERENT) & first_shared,
+    )
+    return pairs.select(F.least("o.class", "s.class").alias("a"), F.greatest("o.class", "s.class").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     classes = materialize(spark, classes, "signature_classes")
 
-    keys = keys_of(classes)
+    keys = classes.select("class", F.posexplode(keys_in("symbols")).alias("slot", "key"))
     shared = keys.groupBy("slot", "key").agg(F.count("*").alias("n")).where("n > 1").select("slot", "key")
     keys = materialize(spark, keys.join(shared, ["slot", "key"]), "shared_keys")
 
@@ -199,18 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = keys.join(pivots, ["slot", "key"]).where("class != pivot").select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
     links = materialize(spark, confirmed(pairs, sets, percent), "pivot_links")
 
-    found = linked_components(links)
-    placed = keys.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
-    placed = placed.join(classes.select("class", "symbols"), "class")
-    parts = placed.groupBy("slot", "key", "label").agg(F.count("*").alias("n")).groupBy("slot", "key").agg(
-        F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("components")
-    )
-    split = placed.join(parts.where("components > 1"), ["slot", "key"])
-    outside = split.where("label != largest")
-    across = outside.alias("o").join(split.alias("s"), [F.col("o.slot") == F.col("s.slot"), F.col("o.key") == F.col("s.key")]).where(
-        (F.col("o.label") != F.col("s.label")) & (different_symbols(F.col("o.symbols"), F.col("s.symbols")) <= MOST_DIFFERENT)
-    )
-    pairs = across.select(F.least("o.class", "s.class").alias("a"), F.greatest("o.class", "s.class").alias("b")).distinct()
+    pairs = across_components(keys, classes, sets, linked_components(links))
     links = materialize(spark, links.unionByName(confirmed(pairs, sets, percent)), "links")
 
     components = linked_components(links).withColumnRenamed("node", "class")
