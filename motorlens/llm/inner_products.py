@@ -98,7 +98,8 @@ def top_inner_products(
     longest = vectors.orderBy(F.desc("length"), "id").limit(2 * STEP).toPandas()
     if longest.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    basis = np.linalg.svd(bounded_sample(vectors, 10_000), full_matrices=True)[2].T if len(longest) else np.empty((0, 0))
+    sample = bounded_sample(vectors, 10_000)
+    basis = np.linalg.svd(sample.T @ sample)[0]  # the right singular vectors of the sample
     leaders = spark.sparkContext.broadcast((longest["id"].to_numpy(), matrix(longest["vector"])))
 
     def first_thresholds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

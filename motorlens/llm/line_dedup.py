@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from motorlens.sources.sinks import materialize
+
 RARE_WORDS = 8
 
 
@@ -84,8 +86,9 @@ def line_hashes(text: Column) -> Column:
     """A hash for each line without blanks at its ends; odd for rare lines, even for others."""
 
     def of(line: Column) -> Column:
-        words = F.size(F.split(F.trim(line), r"\s+"))
-        even = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.trim(line)), 1), 1)
+        line = F.trim(line)
+        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+        even = F.shiftleft(F.shiftrightunsigned(F.xxhash64(line), 1), 1)
         return even + F.when(words >= RARE_WORDS, 1).otherwise(0)
 
     return F.transform(F.split(text, "\n", -1), of)
@@ -102,6 +105,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = [c for c in docs.columns if c.lower() != "removed_lines"]
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     hashed = docs.where(F.col(text_col).isNotNull()).select(key.alias("doc"), line_hashes(F.col(text_col)).alias("lines"))
+    hashed = materialize(docs.sparkSession, hashed, "line_hashes")
     rare = hashed.select("doc", F.explode(F.array_distinct(F.filter("lines", lambda h: h % 2 != 0))).alias("line"))
     holders = rare.groupBy("line").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest != latest")
     pairs = rare.join(holders.select("line", "earliest"), "line").where("doc != earliest").select("doc", "earliest").distinct()

@@ -18,7 +18,8 @@ No group of copies is ever expanded into all its pairs:
    each chunk. That joins nearly everything which belongs together.
 4. What remains are classes that share a key but lie in different components. Within each key,
    those outside the largest component are compared with all classes of other components. A
-   longer sketch of one-bit minima tells first whether a pair can have a link, and a pair that
+   longer sketch of one-bit minima and the number of shingles that each shares with any other
+   class tell first whether a pair can have a link, and a pair that
    shares several keys is looked at under the first of them only.
 
 Rows: a text without words has an empty set and links with nothing. Repeated rows and repeated
@@ -43,12 +44,12 @@ from motorlens.sources.sinks import materialize
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 GUARANTEED = 2 * CHUNKS - 1
-# Of 512 one-bit minima, a pair with a similarity of 0.8 differs in 51 on average, and in more
-# than 78 about once in 10,000 times.
-SKETCH_BITS, MOST_DIFFERENT = 512, 78
+# Of 2,048 one-bit minima, a pair with a similarity of 0.8 differs in 205 on average, and in more
+# than 255 about once in 5,000 times.
+SKETCH_BITS, MOST_DIFFERENT = 2048, 255
 FACTORS = np.random.default_rng(40).integers(0, 1 << 63, (3, SYMBOLS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SKETCH_FACTORS = np.random.default_rng(512).integers(0, 1 << 63, (2, SKETCH_BITS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SKETCH_FACTORS = np.random.default_rng(2048).integers(0, 1 << 63, (2, SKETCH_BITS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -95,7 +96,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit of each of 512 minima, packed into 8 integers."""
+    """One bit of each of 2,048 minima, packed into 32 integers."""
     lowest = [
         ((shingles ^ SKETCH_FACTORS[0][i : i + 32, None]) * SKETCH_FACTORS[1][i : i + 32, None]).min(axis=1) for i in range(0, SKETCH_BITS, 32)
     ]
@@ -168,7 +169,7 @@ def sketches(sets: DataFrame) -> DataFrame:
     def of(each: pd.Series) -> pd.Series:
         return each.map(lambda s: sketch(np.asarray(s, np.int64).view(np.uint64)))
 
-    return sets.select("class", of("shingles").alias("sketch"))
+    return sets.select("class", of("shingles").alias("sketch"), F.size("shingles").alias("size"), "shared")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -180,7 +181,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def across_components(keys: DataFrame, classes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def across_components(keys: DataFrame, classes: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of classes that share a key, lie in different components and may be linked."""
     placed = keys.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
     parts = placed.groupBy("slot", "key", "label").agg(F.count("*").alias("n")).groupBy("slot", "key").agg(
@@ -193,9 +194,12 @@ def across_components(keys: DataFrame, classes: DataFrame, sets: DataFrame, foun
     o, s = split.where("label != largest").alias("o"), split.alias("s")
     differing = sum(F.bit_count(F.col("o.sketch")[i].bitwiseXOR(F.col("s.sketch")[i])) for i in range(SKETCH_BITS // 64))
     first_shared = F.array_position(F.zip_with("o.keys", "s.keys", lambda x, y: x == y), True) == F.col("o.slot") + 1
+    most_common = F.least("o.shared", "s.shared")
     pairs = o.join(
         s,
         (F.col("o.slot") == F.col("s.slot")) & (F.col("o.key") == F.col("s.key")) & (F.col("o.label") != F.col("s.label"))
+        & ((F.col("s.label") == F.col("s.largest")) | (F.col("o.class") < F.col("s.class")))
+        & (100 * most_common >= percent * (F.col("o.size") + F.col("s.size") - most_common))
         & (differing <= MOST_DIFFERENT) & first_shared,
     )
     return pairs.select(F.least("o.class", "s.class").alias("a"), F.greatest("o.class", "s.class").alias("b")).distinct()
@@ -227,8 +231,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sets.select("class", F.explode("shingles").alias("shingle")).groupBy("shingle")
         .agg(F.count("*").alias("n"), F.min("class").alias("class")).where("n = 1").groupBy("class").agg(F.count("*").alias("alone"))
     )
-    linkable = sets.join(alone, "class", "left").where(100 * (F.size("shingles") - F.coalesce("alone", F.lit(0))) >= percent * F.size("shingles"))
-    sets = materialize(spark, linkable.select("class", "shingles"), "linkable_sets")
+    counted = sets.join(alone, "class", "left").select("class", "shingles", (F.size("shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    sets = materialize(spark, counted.where(100 * F.col("shared") >= percent * F.size("shingles")), "linkable_sets")
     keys = materialize(spark, keys.join(sets.select("class"), "class", "left_semi"), "linkable_keys")
 
     chunk = (F.col("slot") / CHUNK_SYMBOLS).cast("int")
@@ -236,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = keys.join(pivots, ["slot", "key"]).where("class != pivot").select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
     links = materialize(spark, confirmed(pairs, sets, percent), "pivot_links")
 
-    pairs = across_components(keys, classes, sets, linked_components(links))
+    pairs = across_components(keys, classes, sets, linked_components(links), percent)
     links = materialize(spark, links.unionByName(confirmed(pairs, sets, percent)), "links")
 
     components = linked_components(links).withColumnRenamed("node", "class")
