@@ -104,6 +104,14 @@ def sell_through_event(
     return bm.sell_through_event(b.classified, buckets=buckets, as_of=as_of)
 
 
+def sell_through_weekly(
+    spark: SparkSession, data_dir: str, as_of=None, buckets: Sequence[str] | None = None
+) -> DataFrame:
+    """Event-view sell-through per business bucket and ISO week, which starts on its Monday."""
+    b = Bookings(spark, data_dir)
+    return bm.sell_through_event(b.classified, buckets=buckets, as_of=as_of, grain="week")
+
+
 def sell_through_cohort(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Cohort-view sell-through per bucket and booking month, with maturity."""
     b = Bookings(spark, data_dir)

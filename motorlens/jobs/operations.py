@@ -38,16 +38,17 @@ def daily_snapshot(
     buckets: Sequence[str] | None = None,
     path: str | None = None,
 ) -> DataFrame:
-    """Event-view sell-through stored per day and parameter set, reused while fresh."""
-    b = Bookings(spark, data_dir)
+    """Event-view sell-through stored per day and parameter set, reused while fresh. A given
+    ``as_of`` also limits the outcomes that count to the days before it."""
+    b, limit = Bookings(spark, data_dir), as_of
     as_of = as_of or data_end(b.t)
-    params = {"data_dir": data_dir, "buckets": tuple(buckets) if buckets else None}
+    params = {"data_dir": data_dir, "buckets": tuple(buckets) if buckets else None, "limit": limit}
     return snapshots.snapshot(
         spark,
         path or workspace(spark, "snapshots/sell_through_event"),
         as_of,
         params,
-        lambda: bm.sell_through_event(b.classified, buckets=buckets),
+        lambda: bm.sell_through_event(b.classified, buckets=buckets, as_of=limit),
         force=force,
     )
 

@@ -27,7 +27,7 @@ def sales_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale type of each delivered booking."""
     b = Bookings(spark, data_dir)
     delivered = b.deduped.where(F.col("delivered_final").isNotNull()).drop("purchased_on")
-    return sales.sales_type(delivered, sales.purchases_by_stock(b.t.ledger_lines, b.cfg))
+    return sales.sales_type(delivered, sales.item_receipts(b.t.ledger_lines, b.cfg))
 
 
 def revenue_recognition(

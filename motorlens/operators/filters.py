@@ -21,26 +21,20 @@ def exclude_internal(
     """Drop staff and test accounts by domain suffix or exact address.
 
     Most reports keep NULL emails (``keep_null``); the legacy booking view compares case
-    sensitively and drops them. A long denylist is applied as an anti-join instead of an
-    ``IN`` list.
+    sensitively and drops them. The denylist is applied as an anti-join, however long it is.
     """
-    deny = list(denylist)
     c = F.col(email)
     if case_sensitive:
         internal = F.lit(False)
         for d in domains:
             internal = internal | c.endswith(f"@{d}")
-        if deny and len(deny) <= 1000:
-            internal = internal | c.isin(deny)
         internal = F.coalesce(internal, F.lit(False))
     else:
-        internal = is_internal_email(c, domains, deny if len(deny) <= 1000 else ())
-    out = df.where(~internal)
-    if len(deny) > 1000:
-        spark = df.sparkSession
-        bad = spark.createDataFrame([(d if case_sensitive else d.strip().lower(),) for d in deny], "_deny string")
-        key = c if case_sensitive else F.lower(F.trim(c))
-        out = out.join(bad, key == bad["_deny"], "left_anti")
+        internal = is_internal_email(c, domains, ())
+    addresses = [(d if case_sensitive else d.strip().lower(),) for d in denylist]
+    denied = df.sparkSession.createDataFrame(addresses, "_deny string")
+    key = c if case_sensitive else F.lower(F.trim(c))
+    out = df.where(~internal).join(denied, key == denied["_deny"], "left_anti")
     if not keep_null:
         out = out.where(c.isNotNull())
     return out

@@ -145,19 +145,13 @@ def join_latest(
 def join_periods(
     df: DataFrame, periods: DataFrame, date_col: str, start: str = "start", end: str = "end"
 ) -> DataFrame:
-    """Range join of each row to the period whose inclusive [start, end] holds its date.
+    """Join each row to the periods whose inclusive [start, end] holds its date.
 
-    ``periods`` is a small parameter table (a handful of reporting windows); it is
-    broadcast only after its row count is checked against ``MAX_BROADCAST_PERIODS``.
+    Every period is spelled out as its days, so this is an ordinary join on the day for any
+    number of periods.
     """
-    n = periods.count()
-    if n > MAX_BROADCAST_PERIODS:
-        raise ValueError(f"{n} periods is too many for a broadcast range join")
-    p = F.broadcast(periods)
-    return df.join(p, (df[date_col] >= p[start]) & (df[date_col] <= p[end]), "inner")
-
-
-MAX_BROADCAST_PERIODS = 10_000
+    days = periods.withColumn("_day", F.explode(F.sequence(F.col(start).cast("date"), F.col(end).cast("date"))))
+    return df.join(days, F.to_date(df[date_col]) == days["_day"], "inner").drop("_day")
 
 
 def snapshot_on_date(

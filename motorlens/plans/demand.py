@@ -332,29 +332,14 @@ def dealer_stocks_of_listings_and_purchases(listings: DataFrame, purchased: Data
     return stocks.join(listing_dealers(listings), "stock_id")
 
 
-def approx_unique_viewers(page_views: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+def approx_unique_viewers(page_views: DataFrame) -> DataFrame:
     """Approximate distinct viewers per listing and month; rows and view counts exact.
 
-    HyperLogLog++ keeps a fixed-size sketch per group, so the hot listing costs no more
-    memory than any other. Small groups are where the sketch's register collisions cost a
-    whole viewer (one in twenty is already 5%), so groups whose estimate is below
-    ``exact_below`` are recounted exactly from distinct (listing, month, visitor) triples,
-    which are combined map-side before they are shuffled.
+    One HyperLogLog sketch per group, in one scan: it stays small for a listing with any number
+    of views, counts small groups nearly exactly and is off by about 1% in large ones.
     """
-    pv = _keyed(page_views).where(F.col("stock_id").isNotNull()).withColumn(
-        "month", month_start(F.to_date("viewed_at"))
-    )
-    est = pv.groupBy("stock_id", "month").agg(
+    pv = _keyed(page_views).where(F.col("stock_id").isNotNull())
+    return pv.groupBy("stock_id", month_start(F.to_date("viewed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("_est"),
-    )
-    small = est.where(F.col("_est") < exact_below).select("stock_id", "month")
-    triples = pv.select("stock_id", "month", "visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
-    exact = (
-        triples.join(small, ["stock_id", "month"], "left_semi")
-        .groupBy("stock_id", "month")
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    )
-    return est.join(exact, ["stock_id", "month"], "left").select(
-        "stock_id", "month", "views", F.coalesce("_exact", "_est").alias("viewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(14))).cast("double").alias("viewers"),
     )

@@ -29,25 +29,28 @@ def purchase_volume(ledger_lines: DataFrame, cfg: MarketplaceConfig = MARKETPLAC
     )
 
 
-def purchases_by_stock(ledger_lines: DataFrame, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
-    """First item receipt per bought stock with its offer type, supply type and deal."""
-    l = ledger_lines.where(
+def item_receipts(ledger_lines: DataFrame, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
+    """Dated item receipts of bought stocks with their offer type, supply type and deal."""
+    return ledger_lines.where(
         (F.col("transaction_type") == "ItemRcpt")
         & (F.col("subsidiary") == cfg.subsidiary)
         & (F.col("account") == cfg.inventory_account)
+        & F.col("received_on").isNotNull()
     ).select(
         ledger_stock_id(ledger_lines).alias("stock_id"), "received_on", "line_id", "offer_type",
         "supply_type", "deal_name",
     ).where(F.col("stock_id").isNotNull())
-    best = l.groupBy("stock_id").agg(
-        F.min(F.struct(F.col("received_on").isNull(), "received_on", "line_id", "offer_type", "supply_type", "deal_name")).alias("_f")
+
+
+def purchase_behind_sale(delivered: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per delivered booking the latest receipt of its stock on or before the delivery. A car
+    received only later wasn't the platform's own when it was sold, and has no row."""
+    before = delivered.select("booking_id", "stock_id", "delivered_final").join(receipts, "stock_id").where(
+        F.col("received_on") <= F.col("delivered_final")
     )
-    return best.select(
-        "stock_id",
-        F.col("_f.received_on").alias("purchased_on"),
-        F.col("_f.offer_type").alias("offer_type"),
-        F.col("_f.supply_type").alias("supply_type"),
-        F.col("_f.deal_name").alias("deal_name"),
+    latest = F.max(F.struct("received_on", "line_id", "offer_type", "supply_type", "deal_name"))
+    return before.groupBy("booking_id").agg(latest.alias("_r")).select(
+        "booking_id", F.col("_r.received_on").alias("purchased_on"), "_r.offer_type", "_r.supply_type", "_r.deal_name"
     )
 
 
@@ -59,7 +62,7 @@ SALE_TYPES = (
 
 def sales_type(
     delivered: DataFrame,
-    purchases: DataFrame,
+    receipts: DataFrame,
     offer_pattern: str = "instant offer",
     bulk_pattern: str = "bulk",
     fleet_supply: str = "Fleet",
@@ -68,12 +71,12 @@ def sales_type(
 ) -> DataFrame:
     """One of nine sale types per delivered booking, first matching rule top-down.
 
-    aging_days runs from the first item receipt to the delivery. Rules: an instant offer
+    aging_days runs from the latest item receipt before the delivery to the delivery. Rules: an instant offer
     resold within ``quick_days``; a fleet purchase with a deal name; any other fleet
     purchase; a bulk offer; B2B bulk supply; then by aging (30 days only for non-B2B
-    bookings, 170 days), and retail when the car was never bought by the platform.
+    bookings, 170 days), and retail when the platform hadn't bought the car by then.
     """
-    j = delivered.join(purchases, "stock_id", "left")
+    j = delivered.join(purchase_behind_sale(delivered, receipts), "booking_id", "left")
     aging = F.datediff(F.col("delivered_final"), F.col("purchased_on"))
     offer = F.lower(F.col("offer_type"))
     b2b = F.coalesce(F.col("b2b") == 1, F.lit(False))

@@ -49,27 +49,17 @@ def snapshot(
     """The stored result for (``as_of``, ``params``), recomputed when stale or forced.
 
     Layout ``{path}/as_of=<date>/params=<key>``. A fresh copy was written after the most
-    recent cutoff. Recomputing overwrites only that partition (dynamic partition
-    overwrite commits it whole), so an interrupted rerun leaves exactly one complete copy.
+    recent cutoff. Recomputing replaces only that folder, also by an empty result; a copy that
+    an interrupted run left incomplete has no ``_SUCCESS`` marker and is computed again.
     """
     key = parameter_key(params)
     leaf = f"{path}/as_of={as_of.isoformat()}/params={key}"
-    if not force and _exists(spark, f"{leaf}"):
+    if not force and _exists(spark, f"{leaf}/_SUCCESS"):
         stored = spark.read.parquet(leaf)
         written = stored.agg(F.min("written_at")).first()[0]
         if written is not None and written >= last_cutoff(now):
             return stored.drop("written_at").select(F.lit(as_of).alias("as_of"), "*")
     stamp = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).replace(tzinfo=None)
-    fresh = compute().select(
-        "*",
-        F.lit(stamp).cast("timestamp_ntz").alias("written_at"),
-        F.lit(as_of.isoformat()).alias("as_of"),
-        F.lit(key).alias("params"),
-    )
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of", "params")
-        .parquet(path)
-    )
-    return spark.read.parquet(leaf).drop("written_at").select(F.lit(as_of).alias("as_of"), "*")
+    fresh = compute().withColumn("written_at", F.lit(stamp).cast("timestamp_ntz"))
+    fresh.write.mode("overwrite").parquet(leaf)
+    return spark.read.schema(fresh.schema).parquet(leaf).drop("written_at").select(F.lit(as_of).alias("as_of"), "*")
