@@ -48,11 +48,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    base = F.filter("pii", lambda s: s.kind.isin(*pii.BASE_KINDS))
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("pii", lambda s: s.kind.isin(*kinds))
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("pii", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
-        F.sha2(written(base), 256).alias("base_sha256"),
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(written(spans_of(*pii.BASE_KINDS)), 256).alias("base_sha256"),
         written(F.col("pii")).alias("spans"),
     )
 
