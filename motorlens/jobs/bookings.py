@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlens.config import FINANCED_LABELS, MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
+from motorlens.operators import compare
 from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
+from motorlens.plans import regions
+from motorlens.plans.clean import clean_rows
 from motorlens.sources import sinks
 from motorlens.sources.tables import Tables
 
@@ -70,9 +74,9 @@ def classify_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_dealer(spark: SparkSession, data_dir: str, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
     """Selling dealer per deduplicated booking."""
-    b = Bookings(spark, data_dir)
+    b = Bookings(spark, data_dir, cfg)
     return bk.resolve_dealer(b.deduped, b.t.listings, b.purchased, b.cfg).select(
         "booking_id", "dealer_id", "dealer_source"
     )
@@ -81,11 +85,12 @@ def resolve_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_region(
     spark: SparkSession,
     data_dir: str,
-    dealer_regions: dict[int, str] | None = None,
+    dealer_regions: dict[int, str] | DataFrame | None = None,
     hub_patterns: Sequence[tuple[str, str]] | None = None,
+    cfg: MarketplaceConfig = MARKETPLACE,
 ) -> DataFrame:
     """Region per deduplicated booking (dealer, stock snapshot or delivery hub)."""
-    b = Bookings(spark, data_dir)
+    b = Bookings(spark, data_dir, cfg)
     d = bk.resolve_dealer(b.deduped, b.t.listings, b.purchased, b.cfg)
     return bk.resolve_region(
         d, b.t.inventory_history, dealer_regions, hub_patterns, b.cfg
@@ -115,7 +120,7 @@ def sell_through_weekly(
 def sell_through_cohort(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Cohort-view sell-through per bucket and booking month, with maturity."""
     b = Bookings(spark, data_dir)
-    as_of = as_of or data_end(b.t)
+    as_of = as_of or data_end(b.t, "opportunities", "created_at")
     return bm.sell_through_cohort(b.classified, as_of, b.cfg.maturity_days)
 
 
@@ -146,9 +151,11 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.approx_delivery_quantiles(Bookings(spark, data_dir).dealer_only())
 
 
-def category_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def category_report(
+    spark: SparkSession, data_dir: str, start=None, end=None, cfg: MarketplaceConfig = MARKETPLACE
+) -> DataFrame:
     """Deliveries by bucket, category and source group with subtotals and total."""
-    b = Bookings(spark, data_dir)
+    b = Bookings(spark, data_dir, cfg)
     return bm.category_report(b.with_dealer, start, end, b.cfg)
 
 
@@ -174,3 +181,39 @@ def sell_through_by_region(
     b = Bookings(spark, data_dir)
     regions = bk.resolve_region(b.with_dealer, b.t.inventory_history, dealer_regions, hub_patterns, b.cfg)
     return bm.sell_through_event(regions, by=("bucket", "region"))
+
+
+def sell_through_breakdown(
+    spark: SparkSession, data_dir: str, brand: str | None = None, cfg: MarketplaceConfig = MARKETPLACE
+) -> DataFrame:
+    """Monthly event-view sell-through by dealer, category, payment method and hub type."""
+    return bm.sell_through_breakdown(Bookings(spark, data_dir, cfg).with_dealer, cfg, brand)
+
+
+def month_to_date_change(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
+    """The month so far against last month, whole and up to the same day."""
+    return bm.month_to_date_change(Bookings(spark, data_dir).classified, as_of)
+
+
+def booking_day_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region where each booked car stood on the day it was booked."""
+    b = Bookings(spark, data_dir)
+    return regions.booking_day_region(b.facts, b.t.inventory_history)
+
+
+COMPARED_COLUMNS = ("stock_id", "vin", "email", "b2b", "car_type", "created_at", "cancelled_on", "returned_on")
+
+
+def compare_tables(
+    spark: SparkSession,
+    data_dir: str,
+    left: DataFrame | None = None,
+    right: DataFrame | None = None,
+    key: Sequence[str] = ("booking_id",),
+    columns: Sequence[str] = COMPARED_COLUMNS,
+) -> DataFrame:
+    """Column-by-column comparison of two tables; by default the booking facts with the clean bookings."""
+    b = Bookings(spark, data_dir)
+    if right is None:
+        right = clean_rows(b.t.booking_history).where("stock_id is not null")
+    return compare.compare_tables(b.facts if left is None else left, right, key, columns)

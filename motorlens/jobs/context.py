@@ -14,12 +14,13 @@ from motorlens.sources import sinks
 from motorlens.sources.tables import Tables, read_overrides
 
 
-def data_end(tables: Tables) -> dt.date:
-    """Day after the latest inventory snapshot: the default ``as_of`` of a report.
+def data_end(tables: Tables, table: str = "inventory_history", column: str = "day") -> dt.date:
+    """Day after the latest inventory snapshot, or after the latest day of another table that the
+    report reads: its default ``as_of``.
 
     A single scalar aggregate; Parquet footers answer most of it.
     """
-    last = tables.inventory_history.agg(F.max("day")).first()[0]
+    last = getattr(tables, table).agg(F.max(F.to_date(column))).first()[0]
     return (last or dt.date.today()) + dt.timedelta(days=1)
 
 

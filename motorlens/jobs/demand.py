@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
@@ -14,6 +15,7 @@ from motorlens.plans import demand as dm
 from motorlens.plans import funnel as fn
 from motorlens.plans import identity
 from motorlens.plans import inventory as inv
+from motorlens.plans import lifecycle
 from motorlens.session import ensure_checkpoint_dir
 from motorlens.sources import sinks
 from motorlens.sources.tables import Tables
@@ -88,7 +90,7 @@ def daily_opportunities(
 ) -> DataFrame:
     """Distinct retail opportunities per consigned stock and day, twelve months back."""
     t = Tables(spark, data_dir)
-    as_of = as_of or data_end(t)
+    as_of = as_of or data_end(t, "opportunities", "created_at")
     return dm.daily_opportunities(
         t.opportunities, t.interests, t.listings, _months_back(as_of, 12), as_of, cfg
     )
@@ -180,3 +182,28 @@ def person_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     pv = Tables(spark, data_dir).page_views
     persons = sinks.materialize(spark, identity.visitor_identity_graph(pv), "persons")
     return identity.person_unique_viewers(pv, persons)
+
+
+def channel_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of car-page traffic that goes to consigned cars."""
+    t = Tables(spark, data_dir)
+    return dm.channel_traffic_share(_all_daily_views(t), t.listings)
+
+
+def listing_lifecycle(spark: SparkSession, data_dir: str, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
+    """First day of every step of each consigned listing, from loading to delivery."""
+    b = Bookings(spark, data_dir, cfg)
+    t, facts = b.t, b.facts
+
+    def seen(rows: DataFrame, step: str, day: Column) -> DataFrame:
+        return rows.select("stock_id", F.lit(step).alias("step"), day.alias("day"))
+
+    steps = (("booked", "booked_on"), ("delivered", "delivered_final"))
+    outcomes = F.explode(F.array(*[F.struct(F.lit(step).alias("step"), F.col(c).alias("day")) for step, c in steps]))
+    return lifecycle.listing_lifecycle(t.listings, [
+        seen(inv.publication_span(t.inventory_history), "published", F.col("first_published_on")),
+        seen(dm.keyed_by_stock(t.page_views), "viewed", F.to_date("viewed_at")),
+        seen(_interests(t, cfg), "wanted", F.to_date("opportunity_created_at")),
+        seen(_appointments(t, cfg), "appointment", F.to_date("created_at")),
+        facts.select("stock_id", outcomes.alias("_e")).select("stock_id", "_e.*"),
+    ])

@@ -11,6 +11,7 @@ from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
 from motorlens.plans import booking_prices as bp
 from motorlens.plans import inventory as inv
+from motorlens.plans import regions
 from motorlens.sources.tables import Tables
 
 
@@ -110,9 +111,10 @@ def service_fees(
     flat_fees: Mapping[int, float] | None = None,
     tiers: Sequence[tuple[float, float]] = (),
     sku_years: Mapping[str, int] | DataFrame | None = None,
+    cfg: MarketplaceConfig = MARKETPLACE,
 ) -> DataFrame:
     """Channel fee per delivered booking."""
-    b = Bookings(spark, data_dir)
+    b = Bookings(spark, data_dir, cfg)
     t = b.t
     cur = inv.current_inventory(t.listings, t.offers, t.guide_prices, t.inventory_history, b.cfg)
     indexed = inv.price_index(cur, data_end(t).year, sku_years, b.cfg.km_per_year)
@@ -120,3 +122,17 @@ def service_fees(
     return bp.service_fees(
         delivered, indexed, t.listings, t.formalization, flat_fees, tiers, b.cfg.financed_labels, b.cfg
     )
+
+
+def price_trend(
+    spark: SparkSession, data_dir: str, sku_years: Mapping[str, int] | DataFrame | None = None, cfg: MarketplaceConfig = MARKETPLACE
+) -> DataFrame:
+    """Monthly price level of published cars against market and guide prices, per channel."""
+    t = Tables(spark, data_dir)
+    return inv.price_trend(t.inventory_history, t.listings, t.guide_prices, sku_years, cfg)
+
+
+def dealer_region_map(spark: SparkSession, data_dir: str, fleet_dealer_id: int = MARKETPLACE.fleet_dealer_id) -> DataFrame:
+    """Home region of each dealer, as ``resolve_region`` takes it."""
+    t = Tables(spark, data_dir)
+    return regions.dealer_region_map(t.listings, t.inventory_history, fleet_dealer_id)

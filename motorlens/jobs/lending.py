@@ -69,6 +69,11 @@ def contract_rate(spark: SparkSession, data_dir: str, as_of=None, days: int = 14
     return ld.contract_rate(facts, ld.approval_aging(facts, as_of or _as_of(t), days))
 
 
+def loan_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that loan contracts take from each milestone to the next, per month."""
+    return ld.loan_cycle_times(Tables(spark, data_dir).formalization)
+
+
 def restarted_leads(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Approved leads whose resolution comes from an earlier cycle."""
     return ld.restarted_leads(_facts(Tables(spark, data_dir)), start, end)

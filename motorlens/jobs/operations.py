@@ -41,7 +41,7 @@ def daily_snapshot(
     """Event-view sell-through stored per day and parameter set, reused while fresh. A given
     ``as_of`` also limits the outcomes that count to the days before it."""
     b, limit = Bookings(spark, data_dir), as_of
-    as_of = as_of or data_end(b.t)
+    as_of = as_of or data_end(b.t, "opportunities", "created_at")
     params = {"data_dir": data_dir, "buckets": tuple(buckets) if buckets else None, "limit": limit}
     return snapshots.snapshot(
         spark,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
 from motorlens.jobs.demand import report_inputs
 from motorlens.plans import booking_metrics as bm
@@ -18,9 +19,9 @@ from motorlens.plans import reports, sales
 from motorlens.sources.tables import Tables
 
 
-def purchase_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_volume(spark: SparkSession, data_dir: str, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
     """Cars the platform bought per month and supply type."""
-    return sales.purchase_volume(Tables(spark, data_dir).ledger_lines)
+    return sales.purchase_volume(Tables(spark, data_dir).ledger_lines, cfg)
 
 
 def sales_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from motorlens.config import FINANCED_LABELS, MARKETPLACE, MarketplaceConfig
 from motorlens.functions.numeric import pct
 from motorlens.functions.time import month_start
 from motorlens.operators.aggregates import event_counts, subtotals
+from motorlens.plans.inventory import hub_type
 
 
 def _unique() -> Column:
@@ -172,6 +173,71 @@ def cancellation_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
+CASH_LABELS = ("contado", "cash", "cash payment")
+
+
+def sell_through_breakdown(rows: DataFrame, cfg: MarketplaceConfig = MARKETPLACE, brand: str | None = None) -> DataFrame:
+    """Monthly event-view sell-through cut four ways: by dealer, category, payment method and hub type.
+
+    ``rows`` are classified outcomes with their dealer. Each counts once under every cut, so the
+    values of a cut add up to the bucket's sell-through.
+    """
+    paid = F.lower(F.trim("payment_method"))
+    payment = (
+        F.when(paid.isNull(), "unknown")
+        .when(is_financed(F.col("payment_method"), cfg.financed_labels), "financed")
+        .when(paid.isin(*CASH_LABELS), "cash")
+        .otherwise("other")
+    )
+    cuts = {
+        "dealer": F.coalesce(F.col("dealer_id").cast("string"), F.lit("unknown")),
+        "category": F.col("category"),
+        "payment": payment,
+        "hub_type": hub_type(F.col("hub"), brand or cfg.own_hub_brand),
+    }
+    each = F.explode(F.array(*[F.struct(F.lit(cut).alias("cut"), value.alias("value")) for cut, value in cuts.items()]))
+    dates = ("delivered_final", "returned_on", "cancelled_on", "any_cancel_on")
+    long = rows.select("bucket", "is_unique", *dates, each.alias("_cut")).select("*", "_cut.*")
+    out = sell_through_event(long, by=("bucket", "cut", "value"))
+    return out.select("bucket", "month", "cut", "value", *[c for c in out.columns if c not in ("bucket", "month", "cut", "value")])
+
+
+MONTH_METRICS = ("gross_bookings", "booking_cancels", "deliveries", "returns", "net_deliveries")
+
+
+def month_to_date_change(outcomes: DataFrame, as_of) -> DataFrame:
+    """Bookings, cancellations and deliveries of the month up to ``as_of``, against all of last month
+    and against last month up to the same day (or its last day, if it is shorter).
+
+    One row per metric and bucket, 'all' taking every booking; missing counts are 0.
+    """
+    day = F.lit(as_of).cast("date")
+    same_day = F.add_months(day, -1)
+    last_month = month_start(same_day)
+    periods = {"to_date": (month_start(day), day), "last_month": (last_month, F.last_day(same_day)), "last_month_to_date": (last_month, same_day)}
+
+    def event(metric: str, date: Column, sign: int = 1) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), date.alias("day"), F.lit(sign).alias("sign"))
+
+    events = F.explode(F.array(
+        event("gross_bookings", F.col("booked_on")),
+        event("booking_cancels", F.when(_unique(), F.col("cancelled_on"))),
+        event("deliveries", F.col("delivered_final")),
+        event("returns", F.col("returned_on")),
+        event("net_deliveries", F.col("delivered_final")),
+        event("net_deliveries", F.col("returned_on"), -1),
+    ))
+    dated = outcomes.select("bucket", events.alias("_e")).select("bucket", "_e.*").where(F.col("day").between(last_month, day))
+    counts = dated.groupBy("bucket", "metric").agg(*[F.sum(F.when(F.col("day").between(*p), F.col("sign"))).alias(name) for name, p in periods.items()])
+    counts = counts.withColumn("bucket", F.explode(F.array("bucket", F.lit("all")))).groupBy("bucket", "metric").agg(*[F.sum(p).alias(p) for p in periods])
+
+    grid = outcomes.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ("core", "partner", "none", "all")))).alias("bucket"))
+    grid = grid.select("bucket", F.explode(F.array(*map(F.lit, MONTH_METRICS))).alias("metric"))
+    full = grid.join(counts, ["bucket", "metric"], "left").select("bucket", "metric", *[F.coalesce(p, F.lit(0)).cast("bigint").alias(p) for p in periods])
+    changes = [pct(F.col("to_date") - F.col(p), F.col(p)).alias(f"vs_{p}_pct") for p in ("last_month", "last_month_to_date")]
+    return full.select("*", *changes)
+
+
 SLA_MEASURES = {
     "to_delivery": "delivered_final",
     "to_any_cancel": "any_cancel_on",

@@ -431,7 +431,7 @@ def latest_stock_region(inventory_history: DataFrame) -> DataFrame:
 def resolve_region(
     bookings: DataFrame,
     inventory_history: DataFrame,
-    dealer_regions: Mapping[int, str] | None = None,
+    dealer_regions: Mapping[int, str] | DataFrame | None = None,
     hub_patterns: Sequence[tuple[str, str]] | None = None,
     cfg: MarketplaceConfig = MARKETPLACE,
 ) -> DataFrame:
@@ -442,7 +442,11 @@ def resolve_region(
     hub_patterns = cfg.hub_patterns if hub_patterns is None else hub_patterns
     df = bookings.join(latest_stock_region(inventory_history), "stock_id", "left")
     is_agency = F.col("dealer_id").isNotNull() & (F.col("dealer_id") != F.lit(cfg.fleet_dealer_id))
-    if dealer_regions:
+    if isinstance(dealer_regions, DataFrame):
+        of_dealers = dealer_regions.groupBy("dealer_id").agg(F.min("region").alias("_dealer_region"))
+        df = df.join(of_dealers, "dealer_id", "left")
+        dealer_region = F.col("_dealer_region")
+    elif dealer_regions:
         m = F.create_map(*[x for k, v in dealer_regions.items() for x in (F.lit(k).cast("bigint"), F.lit(v))])
         dealer_region = m[F.col("dealer_id")]
     else:
@@ -458,7 +462,7 @@ def resolve_region(
         .when(hub_region.isNotNull(), "hub")
         .otherwise("none")
     )
-    return df.withColumn("region", region).withColumn("region_source", source).drop("_stock_region")
+    return df.withColumn("region", region).withColumn("region_source", source).drop("_stock_region", "_dealer_region")
 
 
 def channel_universe(

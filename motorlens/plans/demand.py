@@ -19,13 +19,13 @@ from motorlens.plans.bookings import consigned_listing_stocks
 from motorlens.plans.inventory import publication_span, snapshot_rows
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def keyed_by_stock(df: DataFrame) -> DataFrame:
     return df.withColumn("stock_id", stock_key(F.col("stock_id"), df.schema["stock_id"].dataType))
 
 
 def distinct_views(page_views: DataFrame) -> DataFrame:
     """Page views with exact duplicate rows (double-fired tags) removed, keyed by stock."""
-    return _keyed(page_views.dropDuplicates()).withColumn("day", F.to_date("viewed_at"))
+    return keyed_by_stock(page_views.dropDuplicates()).withColumn("day", F.to_date("viewed_at"))
 
 
 def views_by_stock_day(page_views: DataFrame, viewer: str = "visitor_id") -> DataFrame:
@@ -122,7 +122,7 @@ def views_per_car(
     region/hub rows.
     """
     r = snapshot_rows(inventory_history).where(F.col("published") == 1)
-    pv = _keyed(page_views).where(F.col("stock_id").isNotNull())
+    pv = keyed_by_stock(page_views).where(F.col("stock_id").isNotNull())
     if start is not None:
         r = r.where(F.col("day") >= F.lit(start))
         pv = pv.where(F.to_date("viewed_at") >= F.lit(start))
@@ -152,9 +152,9 @@ def traffic_kpis(daily: DataFrame, page_views: DataFrame, avg_inventory: DataFra
         F.count_if(F.col("published") == 1).alias("_pub_days"),
     )
     users = (
-        distinct_views(page_views)
+        keyed_by_stock(page_views)
         .where(F.col("stock_id").isNotNull())
-        .groupBy(month_start(F.col("day")).alias("month"))
+        .groupBy(month_start(F.to_date("viewed_at")).alias("month"))
         .agg(F.count_distinct(F.coalesce(F.col("user_id").cast("string"), F.col("device_id"))).alias("unique_users"))
     )
     stock = avg_inventory.where(F.col("channel") == "all").select("month", "avg_stock")
@@ -169,6 +169,34 @@ def traffic_kpis(daily: DataFrame, page_views: DataFrame, avg_inventory: DataFra
     )
 
 
+def channel_traffic_share(daily: DataFrame, listings: DataFrame) -> DataFrame:
+    """Monthly views per channel, their share of all car-page views, and views per published day.
+
+    ``daily`` has one row per stock-day. Every month with a view has a row for 'consigned',
+    'retail' (unknown stocks included) and 'all'.
+    """
+    consigned = consigned_listing_stocks(listings).withColumn("_consigned", F.lit(True))
+    rows = daily.join(consigned, "stock_id", "left")
+    channels = {"consigned": F.col("_consigned").isNotNull(), "retail": F.col("_consigned").isNull(), "all": F.lit(True)}
+    published = F.col("published") == 1
+    sums = []
+    for name, here in channels.items():
+        sums += [
+            F.sum(F.when(here, F.col("views")).otherwise(0)).alias(f"{name}_views"),
+            F.count_if(here & published).alias(f"{name}_days"),
+            F.sum(F.when(here & published, F.col("views"))).alias(f"{name}_published_views"),
+        ]
+    months = rows.groupBy(month_start(F.col("day")).alias("month")).agg(*sums).where("all_views > 0")
+    each = [
+        F.struct(
+            F.lit(n).alias("channel"), F.col(f"{n}_views").alias("views"), ratio(100 * F.col(f"{n}_views"), F.col("all_views")).alias("share_pct"),
+            F.col(f"{n}_days").alias("published_days"), ratio(F.col(f"{n}_published_views"), F.col(f"{n}_days")).alias("views_per_published_day"),
+        )
+        for n in channels
+    ]
+    return months.select("month", F.explode(F.array(*each)).alias("_c")).select("month", "_c.*")
+
+
 def retail_opportunities(opportunities: DataFrame, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
     """Live retail-sales opportunities of external customers (NULL emails kept)."""
     deleted = F.coalesce(F.lower(F.trim(F.col("is_deleted"))) == "true", F.lit(False))
@@ -214,7 +242,7 @@ def opportunity_interests(
     if end is not None:
         opp = opp.where(created <= F.lit(end))
     opp = opp.select("opportunity_id", F.col("created_at").alias("opportunity_created_at"), "email")
-    it = _keyed(interests).where(F.col("stock_id").isNotNull()).select(
+    it = keyed_by_stock(interests).where(F.col("stock_id").isNotNull()).select(
         "interest_id", "opportunity_id", "stock_id", F.to_date("created_at").alias("interest_on")
     )
     it = it.join(eligible_stocks(listings, purchased), "stock_id", "left_semi")
@@ -234,7 +262,7 @@ def daily_opportunities(
     """Distinct retail opportunities per consigned stock and creation day in [start, end)."""
     opp = retail_opportunities(opportunities, cfg).withColumn("day", F.to_date("created_at"))
     opp = opp.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end))).select("opportunity_id", "day")
-    it = _keyed(interests).where(F.col("stock_id").isNotNull()).select("opportunity_id", "stock_id")
+    it = keyed_by_stock(interests).where(F.col("stock_id").isNotNull()).select("opportunity_id", "stock_id")
     it = it.join(consigned_listing_stocks(listings), "stock_id", "left_semi")
     return it.join(opp, "opportunity_id").groupBy("stock_id", "day").agg(
         F.count_distinct("opportunity_id").alias("opportunities")
@@ -266,7 +294,7 @@ def hub_appointments(
         a = a.where(created >= F.lit(start))
     if end is not None:
         a = a.where(created <= F.lit(end))
-    a = _keyed(a).where(F.col("stock_id").isNotNull())
+    a = keyed_by_stock(a).where(F.col("stock_id").isNotNull())
     a = a.join(eligible_stocks(listings, purchased), "stock_id", "left_semi")
     a = _after_first_publication(a, inventory_history, F.to_date("created_at"))
     internal = opportunities.where(
@@ -338,7 +366,7 @@ def approx_unique_viewers(page_views: DataFrame) -> DataFrame:
     One HyperLogLog sketch per group, in one scan: it stays small for a listing with any number
     of views, counts small groups nearly exactly and is off by about 1% in large ones.
     """
-    pv = _keyed(page_views).where(F.col("stock_id").isNotNull())
+    pv = keyed_by_stock(page_views).where(F.col("stock_id").isNotNull())
     return pv.groupBy("stock_id", month_start(F.to_date("viewed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("views"),
         F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(14))).cast("double").alias("viewers"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
@@ -275,13 +275,13 @@ def inventory_aging(listings: DataFrame, inventory_history: DataFrame, as_of, al
     )
 
 
-def price_index(
+def with_price_indices(
     inventory: DataFrame,
-    as_of_year: int,
+    as_of_year: int | Column,
     sku_years: Mapping[str, int] | DataFrame | None = None,
     km_per_year: int = 20_000,
 ) -> DataFrame:
-    """List price against market, guide sale, guide purchase and km-adjusted guide purchase.
+    """Adds the list price against market, guide sale, guide purchase and km-adjusted guide purchase.
 
     excess_km = max(0, km - km_per_year * age); km_factor = min(0.12, excess_km / 20000 *
     0.05). A NULL km or unknown model year leaves the adjusted index NULL.
@@ -306,15 +306,65 @@ def price_index(
 
     inv = inv.withColumn("km_factor", km_factor)
     return inv.select(
-        "listing_id",
-        "list_price",
+        *inventory.columns,
         "km_factor",
         idx(F.col("market_price")).alias("to_market"),
         idx(F.col("guide_sale")).alias("to_guide_sale"),
         idx(F.col("guide_buy")).alias("to_guide_buy"),
         idx(F.col("guide_buy").cast("double") * (F.lit(1.0) - F.col("km_factor"))).alias("to_adjusted"),
-        # carried for joins by stock
-        "stock_id",
+    )
+
+
+PRICE_INDICES = ("to_market", "to_guide_sale", "to_guide_buy", "to_adjusted")
+
+
+def price_index(
+    inventory: DataFrame,
+    as_of_year: int,
+    sku_years: Mapping[str, int] | DataFrame | None = None,
+    km_per_year: int = 20_000,
+) -> DataFrame:
+    """Price indices of the current listings; ``stock_id`` comes last, for joins by stock."""
+    indexed = with_price_indices(inventory, as_of_year, sku_years, km_per_year)
+    return indexed.select("listing_id", "list_price", "km_factor", *PRICE_INDICES, "stock_id")
+
+
+def guide_periods(guide_prices: DataFrame, floor: int) -> DataFrame:
+    """Guide prices of each sku with the days on which they are the latest, from ``valid_from`` up to
+    before ``valid_until`` (NULL: still). Ties on a day: latest, then greatest prices."""
+    dated = guide_prices.where(F.col("sale_price") >= F.lit(floor)).withColumn("valid_from", F.to_date("created_at"))
+    per_day = top_by_struct(dated, ["sku", "valid_from"], ["created_at", "sale_price", "buy_price"], ["sale_price", "buy_price"])
+    until = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("valid_from"))
+    return per_day.select("sku", "valid_from", until.alias("valid_until"), F.col("sale_price").alias("guide_sale"), F.col("buy_price").alias("guide_buy"))
+
+
+def price_trend(
+    inventory_history: DataFrame,
+    listings: DataFrame,
+    guide_prices: DataFrame,
+    sku_years: Mapping[str, int] | DataFrame | None = None,
+    cfg: MarketplaceConfig = MARKETPLACE,
+) -> DataFrame:
+    """Monthly price level of published cars per channel, over their stock-days.
+
+    Each stock-day is held against the guide prices in force on that day; periods of a sku don't
+    overlap, so the join keeps one row per stock-day. Averages skip missing values.
+    """
+    rows = snapshot_rows(inventory_history).where(F.col("stock_id").isNotNull())
+    live = (F.col("published") == 1) & F.col("status").isin(*LIVE_STATUSES)
+    values = [F.min(c).alias(c) for c in ("list_price", "market_price", "km", "sku")]
+    days = rows.groupBy("stock_id", "day").agg(F.max(live).alias("live"), *values).where("live").alias("d")
+    guides = guide_periods(guide_prices, cfg.guide_price_floor).alias("g")
+    in_force = (F.col("d.sku") == F.col("g.sku")) & (F.col("day") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until")))
+    priced = days.join(guides, in_force, "left").select("d.*", "guide_sale", "guide_buy")
+    indexed = with_price_indices(priced, F.year("day"), sku_years, cfg.km_per_year)
+    consigned = consigned_listing_stocks(listings).withColumn("_channel", F.lit("consigned"))
+    channels = F.explode(F.array(F.coalesce("_channel", F.lit("retail")), F.lit("all")))
+    return indexed.join(consigned, "stock_id", "left").withColumn("channel", channels).groupBy(month_start(F.col("day")).alias("month"), "channel").agg(
+        F.count_distinct("stock_id").alias("cars"),
+        F.avg(F.col("list_price").cast("double")).alias("avg_price"),
+        F.avg(F.col("market_price").cast("double")).alias("avg_market"),
+        *[F.avg(c).alias(c) for c in PRICE_INDICES],
     )
 
 
@@ -334,17 +384,21 @@ def price_bands(indexed: DataFrame) -> DataFrame:
     return price.unionByName(index).unionByName(lights)
 
 
+def hub_type(hub: Column, brand: str) -> Column:
+    """'own' for hubs that carry the brand's name or start with HQ, else 'partner'."""
+    h = F.lower(hub)
+    return F.when(h.contains(brand.lower()) | h.startswith("hq"), "own").otherwise("partner")
+
+
 def inventory_by_hub_type(
     daily: DataFrame, inventory_history: DataFrame, brand: str = "rodar"
 ) -> DataFrame:
     """Published stock-days and cars per month in own and partner hubs."""
     hubs = stock_days(inventory_history).select("stock_id", "day", "hub")
     j = daily.join(hubs, ["stock_id", "day"], "left")
-    h = F.lower(F.col("hub"))
-    own = F.coalesce(h.contains(brand.lower()) | h.startswith("hq"), F.lit(False))
     return j.groupBy(
         month_start(F.col("day")).alias("month"),
-        F.when(own, "own").otherwise("partner").alias("hub_type"),
+        hub_type(F.col("hub"), brand).alias("hub_type"),
     ).agg(F.count(F.lit(1)).alias("stock_days"), F.count_distinct("stock_id").alias("cars"))
 
 

@@ -229,6 +229,35 @@ def contract_rate(facts: DataFrame, aging: DataFrame) -> DataFrame:
     )
 
 
+CYCLE_STEPS = {
+    "invoice": ("invoice_registered_first_at", "invoice_validated_last_at"),
+    "contract": ("invoice_validated_last_at", "contract_generated_first_at"),
+    "signature": ("contract_generated_first_at", "contract_signed_first_at"),
+    "disbursement": ("contract_signed_first_at", "disbursed_first_at"),
+    "signoff": ("disbursed_first_at", "signoff_at"),
+    "total": ("invoice_registered_first_at", "disbursed_first_at"),
+}
+
+
+def loan_cycle_times(formalization: DataFrame) -> DataFrame:
+    """Per step of a loan contract and the month it started in: contracts started, still waiting and
+    finished, with the median and 90th percentile of the days it took.
+
+    A step that ends before it starts is a data error: it counts as started only.
+    """
+    steps = [F.struct(F.lit(s).alias("step"), F.to_date(a).alias("start"), F.to_date(b).alias("end")) for s, (a, b) in CYCLE_STEPS.items()]
+    rows = formalization.select(F.explode(F.array(*steps)).alias("_s")).select("_s.*").where(F.col("start").isNotNull())
+    days = F.datediff("end", "start")
+    took = F.when(days >= 0, days)
+    return rows.groupBy("step", month_start(F.col("start")).alias("month")).agg(
+        F.count(F.lit(1)).alias("started"),
+        F.count_if(F.col("end").isNull()).alias("waiting"),
+        F.count(took).alias("finished"),
+        F.percentile(took, F.lit(0.5)).alias("median_days"),
+        F.percentile(took, F.lit(0.9)).alias("p90_days"),
+    )
+
+
 def restarted_leads(facts: DataFrame, start=None, end=None) -> DataFrame:
     """Approved leads originating in [start, end] whose resolution predates the origin."""
     res_on = F.to_date("resolved_at")
