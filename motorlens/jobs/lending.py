@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motorlens.config import LENDING, LendingConfig
 from motorlens.plans import agencies as ag
+from motorlens.plans import assistant, commissions
 from motorlens.plans import lending as ld
 from motorlens.sources.tables import Tables
 
@@ -99,42 +100,33 @@ def latest_lead_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.latest_lead_per_asset(Tables(spark, data_dir).leads)
 
 
-_ONBOARDING_EXTRA = ("contract_generated_first_at", "disbursed_first_at")
+def agency_onboarding(spark: SparkSession, data_dir: str, tickets: DataFrame, crosswalk=None) -> DataFrame:
+    """Per corrected agency: stages of its latest onboarding ticket, first and last lead and contract.
+    ``tickets`` is the ticketing export, all text."""
+    return ag.agency_onboarding(_facts(Tables(spark, data_dir), crosswalk=crosswalk), ag.latest_tickets(tickets, crosswalk))
 
 
-def agency_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per corrected agency: onboarding stage dates and first/last lead and contract."""
-    return ag.agency_onboarding(_facts(Tables(spark, data_dir), extra=_ONBOARDING_EXTRA))
+def agency_cohort_matrix(spark: SparkSession, data_dir: str, tickets: DataFrame, crosswalk=None) -> DataFrame:
+    """Loan contracts per agency training month and contract month."""
+    facts = _facts(Tables(spark, data_dir), crosswalk=crosswalk)
+    return ag.agency_cohort_matrix(ag.agency_onboarding(facts, ag.latest_tickets(tickets, crosswalk)), facts)
 
 
-def onboarding_sla(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days between onboarding stages per agency."""
-    return ag.onboarding_sla(agency_onboarding(spark, data_dir))
+def assistant_funnel(spark: SparkSession, data_dir: str, events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Scored leads per origin month and how far the chat assistant got with them."""
+    return assistant.assistant_funnel(_facts(Tables(spark, data_dir), extra=("user_id",)), events, messages)
 
 
-def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agencies reaching each onboarding stage."""
-    return ag.onboarding_funnel(agency_onboarding(spark, data_dir))
-
-
-def agency_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts per agency cohort month and contract month."""
-    t = Tables(spark, data_dir)
-    facts = _facts(t, extra=_ONBOARDING_EXTRA)
-    return ag.agency_cohort_matrix(ag.agency_onboarding(facts), facts)
-
-
-def lead_overview(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """One wide row per lead with stages, tier, agency activity and onboarding."""
-    t = Tables(spark, data_dir)
-    extra = ("profiling_status", "identity_checked_at", "invoice_validated_last_at", *_ONBOARDING_EXTRA)
-    facts = _facts(t, extra=extra)
-    base = facts.select(*ld.LEAD_FACT_COLUMNS)
+def lead_overview(
+    spark: SparkSession, data_dir: str, ledger: DataFrame, files: DataFrame, events: DataFrame, messages: DataFrame, tickets: DataFrame, crosswalk=None
+) -> DataFrame:
+    """One wide row per lead with its commission, vehicle file, assistant steps and agency onboarding."""
+    facts = _facts(Tables(spark, data_dir), crosswalk=crosswalk, extra=ag.LEAD_OVERVIEW_EXTRA)
     return ag.lead_overview(
-        base,
-        ld.lead_stage(facts),
-        ld.formalization_stage(facts),
-        ld.credit_tier(facts),
-        ld.agency_activity(facts, as_of or _as_of(t)),
-        ag.agency_onboarding(facts),
+        facts,
+        commissions.commission_status(ledger).withColumnRenamed("status", "commission_status"),
+        files,
+        events,
+        messages,
+        ag.agency_onboarding(facts, ag.latest_tickets(tickets, crosswalk)),
     )

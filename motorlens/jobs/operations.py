@@ -92,8 +92,8 @@ def inventory_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | N
     key = snapshots.parameter_key({"d": data_dir})
     path = table or sinks.job_table(spark, f"inventory_snapshot/{STATE_VERSION}/{key}")
     ih = t.inventory_history
-    snapshot_upsert.merge_load(spark, ih, path)
+    snapshot_upsert.merge_load(spark, ih, path, "snapshot")
     last = ih.agg(F.max("day")).first()[0]
     if last is not None:
-        snapshot_upsert.merge_load(spark, ih.where(F.col("day") == F.lit(last)), path)
+        snapshot_upsert.merge_load(spark, ih.where(F.col("day") == F.lit(last)), path, "snapshot")
     return snapshot_upsert.read(spark, path)

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions.time import month_start
+from motorlens.operators.joins import membership_flag
 
 # Funnel steps and the audit event name that marks each one.
 FUNNEL_EVENTS = {
-    "sent": "message_sent",
     "answered": "message_answered",
     "simulation_created": "simulation_created",
     "simulation_chosen": "simulation_chosen",
     "handoff_started": "handoff_started",
     "handoff_completed": "handoff_completed",
 }
+# Channel statuses of a message that went out.
+VALID_STATUSES = ("sent", "delivered", "read")
 
 
 def scored_project_leads(leads: DataFrame, project: str) -> DataFrame:
@@ -37,20 +39,24 @@ def assistant_messages(messages: DataFrame, leads: DataFrame, project: str, sinc
     return m.join(users, "user_id", "left_semi")
 
 
-def assistant_funnel(
-    facts: DataFrame, events: DataFrame, steps: Mapping[str, str] = FUNNEL_EVENTS
-) -> DataFrame:
-    """Per origin month: scored, each assistant step reached, and decided leads.
+def steps_per_lead(events: DataFrame, steps: Mapping[str, str] = FUNNEL_EVENTS) -> DataFrame:
+    """One row per lead with the first time of each assistant step."""
+    return events.groupBy("lead_id").agg(*[F.min(F.when(F.col("event_name") == name, F.col("occurred_at"))).alias(step) for step, name in steps.items()])
 
-    Events are reduced to one row per lead (the first time of each step) before joining
-    the leads, so a chatty lead never multiplies rows.
+
+def assistant_funnel(facts: DataFrame, events: DataFrame, messages: DataFrame, steps: Mapping[str, str] = FUNNEL_EVENTS) -> DataFrame:
+    """Per origin month: scored leads, and how many of them each assistant step reached.
+
+    'sent' counts leads whose user got a message, by the channel's status; the other steps come
+    from the audit events; 'decided' counts leads approved or rejected in the end. ``facts``
+    carry the lead's user_id. Events are reduced to one row per lead before the join, so a
+    chatty lead never multiplies rows.
     """
-    per_lead = events.groupBy("lead_id").agg(
-        *[F.min(F.when(F.col("event_name") == name, F.col("occurred_at"))).alias(step) for step, name in steps.items()]
-    )
-    j = facts.join(per_lead, "lead_id", "left")
-    return j.groupBy(month_start(F.col("origin_on")).alias("month")).agg(
-        F.count_if(F.coalesce(F.col("scored"), F.lit(False))).alias("scored"),
-        *[F.count_if(F.col(step).isNotNull()).alias(step) for step in steps],
-        F.count_if(F.coalesce(F.col("approved"), F.lit(False)) | F.coalesce(F.col("rejected"), F.lit(False))).alias("decided"),
+    users = messages.where(F.lower("channel_status").isin(*VALID_STATUSES)).select("user_id")
+    scored = membership_flag(facts.where("scored"), users, ["user_id"], "sent").join(steps_per_lead(events, steps), "lead_id", "left")
+    return scored.groupBy(month_start(F.col("origin_on")).alias("month")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if("sent").alias("sent"),
+        *[F.count(step).alias(step) for step in steps],
+        F.count_if(F.coalesce("approved", F.lit(False)) | F.coalesce("rejected", F.lit(False))).alias("decided"),
     )

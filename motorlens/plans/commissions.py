@@ -52,21 +52,27 @@ def commission_ledger(
 
 
 def commission_status(ledger: DataFrame) -> DataFrame:
-    """Status of each commission, first match of five."""
-    paid = F.coalesce(F.lower(F.col("payment_status")).startswith("paid"), F.lit(False)) | F.col("paid_on").isNotNull()
+    """Status of each commission, first match of five.
+
+    A step counts as done by its flag in the sheet or by its date; people often note only one.
+    """
+
+    def done(flag: str, words: tuple[str, ...], date: str):
+        return F.coalesce(F.lower(F.col(flag)).isin(*words, "yes"), F.lit(False)) | F.col(date).isNotNull()
+
     released = (
         F.coalesce(F.lower(F.col("file_status")) == "released", F.lit(False))
         | F.coalesce(F.lower(F.col("release_status")) == "released", F.lit(False))
         | F.col("released_on").isNotNull()
     )
     status = (
-        F.when(paid, "paid")
-        .when(F.col("invoice_received_on").isNotNull(), "invoice_received")
-        .when(F.col("invoice_requested_on").isNotNull(), "invoice_requested")
+        F.when(done("payment_status", ("paid",), "paid_on"), "paid")
+        .when(done("invoice_received", ("received",), "invoice_received_on"), "invoice_received")
+        .when(done("invoice_requested", ("requested",), "invoice_requested_on"), "invoice_requested")
         .when(released, "released")
         .otherwise("not_released")
     )
-    return ledger.select("vin", "source", status.alias("status"))
+    return ledger.select("vin", "source", status.alias("status"), "contract_on", "commission")
 
 
 def commission_sla(ledger: DataFrame) -> DataFrame:
@@ -90,39 +96,34 @@ def _local(c):
 
 
 def vehicle_file_status(documents: DataFrame, reviews: DataFrame, events: DataFrame) -> DataFrame:
-    """Newest document per asset with its first and last review, last event and status.
+    """Newest document file per asset with its first and last review, last event and status.
 
-    Status, first match: open and conditioned; open; approved (closed with an approved
-    last review, or a pending one and an approve event); restarted (cancelled and reset);
-    rejected; else cancelled. Timestamps are UTC and reported in business time.
+    The last review is the one reviewed last; a review still waiting comes after all others.
+    Status, first match: open and conditioned by the last review; open; approved (closed, with the
+    last review approved, or waiting while the last event approves); restarted (cancelled, last
+    event a reset); rejected (closed with a rejection); else cancelled. Stored times are UTC and
+    come out in business time.
     """
-    doc = latest_per_key(
-        documents, ["asset_id"], [F.col("created_at").desc(), F.col("document_id").desc()]
-    ).select(
-        "document_id", "asset_id", F.col("status").alias("doc_status"),
-        F.get_json_object("version_data", "$.condition").alias("condition"),
-        _local(F.col("created_at")).alias("created_at"),
-    )
-    rv = reviews.groupBy("document_id").agg(
-        F.min(F.struct(F.col("created_at"), F.col("status"), F.col("reason"))).alias("_first"),
-        F.max(F.struct(F.col("reviewed_at").isNull(), F.col("created_at"), F.col("status"), F.col("reason"))).alias("_last"),
+    doc = latest_per_key(documents, ["asset_id"], [F.col("created_at").desc(), F.col("document_id").desc()]).select(
+        "document_id", "asset_id", F.lower("status").alias("_status"), "created_at",
+        F.get_json_object("version_data", "$.condition").alias("car_condition"),
     )
-    ev = events.groupBy("document_id").agg(
-        F.max(F.struct("event_at", "event_name")).alias("_ev"),
-        F.max(F.lower(F.col("event_name")).contains("approve")).alias("_approve_event"),
-        F.max(F.lower(F.col("event_name")).contains("reset")).alias("_reset_event"),
+    order = (F.col("reviewed_at").isNull().alias("waiting"), "reviewed_at", "created_at")
+    by_document = reviews.groupBy("document_id").agg(
+        F.min(F.struct(*order, "status", "requested_by", "reviewed_by")).alias("_first"), F.max(F.struct(*order, "status", "reason")).alias("_last")
     )
-    j = doc.join(rv, "document_id", "left").join(ev, "document_id", "left")
-    s = F.lower(F.col("doc_status"))
-    last_review = F.lower(F.col("_last.status"))
-    is_open = s == "open"
-    conditioned = F.coalesce(F.lower(F.col("condition")) == "conditioned", F.lit(False))
-    approved = (s == "closed") & (
-        F.coalesce(last_review == "approved", F.lit(False))
-        | (F.coalesce(last_review == "pending", F.lit(False)) & F.coalesce(F.col("_approve_event"), F.lit(False)))
-    )
-    restarted = (s == "cancelled") & F.coalesce(F.col("_reset_event"), F.lit(False))
-    rejected = F.coalesce(last_review == "rejected", F.lit(False)) | (s == "rejected")
+    last_event = events.groupBy("document_id").agg(F.max(F.struct("event_at", "created_at", "event_name")).alias("_event"))
+    j = doc.join(by_document, "document_id", "left").join(last_event, "document_id", "left")
+
+    def is_one(c: str, *values: str):
+        return F.coalesce(F.lower(F.col(c)).isin(*values), F.lit(False))
+
+    closed = is_one("_status", "closed")
+    is_open = is_one("_status", "open", "in_review")
+    conditioned = is_one("_last.status", "conditioned")
+    approved = closed & (is_one("_last.status", "approved") | (is_one("_last.status", "pending") & is_one("_event.event_name", "approve")))
+    restarted = is_one("_status", "cancelled") & is_one("_event.event_name", "reset")
+    rejected = closed & is_one("_last.status", "reject", "rejected")
     status = (
         F.when(is_open & conditioned, "open_conditioned")
         .when(is_open, "open")
@@ -132,17 +133,20 @@ def vehicle_file_status(documents: DataFrame, reviews: DataFrame, events: DataFr
         .otherwise("cancelled")
     )
     return j.select(
-        "asset_id", "document_id", "created_at",
-        F.col("_first.status").alias("first_review_status"),
-        F.col("_first.created_at").alias("first_review_at"),
+        "asset_id", "document_id", "car_condition",
+        _local(F.col("created_at")).alias("created_at"),
+        F.col("_first.requested_by").alias("first_requested_by"),
+        F.col("_first.reviewed_by").alias("first_reviewed_by"),
+        _local(F.col("_first.reviewed_at")).alias("first_review_at"),
         F.col("_last.status").alias("last_review_status"),
-        F.col("_last.created_at").alias("last_review_at"),
-        F.col("_ev.event_name").alias("last_event"),
-        F.col("_ev.event_at").alias("last_event_at"),
+        F.col("_last.reason").alias("last_review_reason"),
+        _local(F.col("_last.reviewed_at")).alias("last_review_at"),
+        F.col("_event.event_name").alias("last_event"),
+        _local(F.col("_event.event_at")).alias("last_event_at"),
         status.alias("status"),
-        F.coalesce(is_open, F.lit(False)).alias("is_open"),
-        (F.coalesce(is_open, F.lit(False)) & conditioned).alias("is_conditioned"),
-        F.coalesce(approved, F.lit(False)).alias("is_approved"),
-        F.coalesce(rejected, F.lit(False)).alias("is_rejected"),
-        F.coalesce(restarted, F.lit(False)).alias("is_restarted"),
+        is_open.alias("is_open"),
+        conditioned.alias("is_conditioned"),
+        approved.alias("is_approved"),
+        rejected.alias("is_rejected"),
+        restarted.alias("is_restarted"),
     )

@@ -40,7 +40,7 @@ LEAD_FACT_COLUMNS = (
 )
 
 
-def _crosswalk(spark, crosswalk: DataFrame | Mapping[str, str] | None) -> DataFrame:
+def crosswalk_table(spark, crosswalk: DataFrame | Mapping[str, str] | None) -> DataFrame:
     if isinstance(crosswalk, DataFrame):
         return crosswalk.select("wrong_id", "right_id")
     rows = list((crosswalk or {}).items())
@@ -80,7 +80,7 @@ def lead_facts(
     ``extra`` carries further lead or contract columns through (for stages and reports).
     """
     spark = leads.sparkSession
-    l = correct_ids(leads, _crosswalk(spark, crosswalk), "agency_id", "agency_final")
+    l = correct_ids(leads, crosswalk_table(spark, crosswalk), "agency_id", "agency_final")
     l = l.where(in_scope(cfg))
     f = formalization.select(
         F.col("contract_id").alias("_cid"), *[F.col(c) for c in formalization.columns if c != "contract_id"]
@@ -117,9 +117,9 @@ def _is(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def lead_stage(facts: DataFrame) -> DataFrame:
+def commercial_stage() -> Column:
     """Commercial stage: first true rule of nine (a NULL test is not true)."""
-    stage = (
+    return (
         F.when(_is(F.col("state") == "CANCELLED"), "cancelled")
         .when(_is(F.col("disbursed")), "disbursed")
         .when(_is(F.col("contract_signed")), "signed")
@@ -130,15 +130,18 @@ def lead_stage(facts: DataFrame) -> DataFrame:
         .when(_is(~F.col("scored")), "not_scored")
         .when(_is(~F.col("pre_approved")), "failed_scoring")
     )
-    return facts.select("lead_id", stage.alias("stage"))
 
 
-def formalization_stage(facts: DataFrame) -> DataFrame:
+def lead_stage(facts: DataFrame) -> DataFrame:
+    return facts.select("lead_id", commercial_stage().alias("stage"))
+
+
+def formalization_stage_of_lead() -> Column:
     """Formalization stage from twelve ordered milestone rules, or NULL."""
     c = F.col
     approved = _is(c("approved"))
     disbursed = _is(c("disbursed"))
-    stage = (
+    return (
         F.when(_is(c("state") == "CANCELLED") & approved, "closed")
         .when(disbursed & _is(c("gps_validated")) & _is(c("second_key")) & _is(c("signed_off")), "disbursed_signed_off")
         .when(disbursed & ~_is(c("three_lights")) & c("identity_checked_at").isNull(), "awaiting_three_lights")
@@ -152,17 +155,23 @@ def formalization_stage(facts: DataFrame) -> DataFrame:
         .when(_is(c("down_payment_validated")), "awaiting_signature")
         .when(~_is(c("down_payment_validated")) & approved, "awaiting_down_payment")
     )
-    return facts.select("lead_id", stage.alias("formalization_stage"))
 
 
-def credit_tier(facts: DataFrame) -> DataFrame:
+def formalization_stage(facts: DataFrame) -> DataFrame:
+    return facts.select("lead_id", formalization_stage_of_lead().alias("formalization_stage"))
+
+
+def tier() -> Column:
     """Tier label from the profiling status code (case-sensitive LIKE rules, first match)."""
     s = F.col("profiling_status")
-    tier = F.when(s.like("%_R"), "Rejected").when(s.like("A%X"), "Tier X").when(s.like("A%"), "Tier A")
+    label = F.when(s.like("%_R"), "Rejected").when(s.like("A%X"), "Tier X").when(s.like("A%"), "Tier A")
     for letter in "BCDEF":
-        tier = tier.when(s.like(f"{letter}%"), f"Tier {letter}")
-    tier = tier.when(s.like("%_A"), "Tier A").otherwise(s)
-    return facts.select("lead_id", "profiling_status", tier.alias("tier"))
+        label = label.when(s.like(f"{letter}%"), f"Tier {letter}")
+    return label.when(s.like("%_A"), "Tier A").otherwise(s)
+
+
+def credit_tier(facts: DataFrame) -> DataFrame:
+    return facts.select("lead_id", "profiling_status", tier().alias("tier"))
 
 
 def _decided() -> Column:

@@ -3,7 +3,7 @@
 The table is merge-on-read: each micro-batch N writes its normalized rows to partition
 ``batch=N`` (a replay rewrites the same partition), and the table is the newest row per
 booking id over all batches. Rows without a stock id go to a quarantine table with the
-same layout. ``compact`` folds the batches into one version when the log grows long.
+same layout.
 """
 
 from __future__ import annotations

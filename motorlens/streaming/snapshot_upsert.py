@@ -1,8 +1,8 @@
-"""Stock-day inventory table maintained by merging daily snapshot loads.
+"""Stock-day inventory table maintained by daily snapshot loads.
 
-Every measure is an idempotent merge (any, max, min), so merging a load is "re-aggregate
-the touched days together with what the table already holds": a re-run of a day replaces
-its rows and never duplicates them, and a revised row adds its flags.
+Each load is stored on its own, one row per stock-day, in partitions of day and load. A repeated
+run of a load replaces its partitions, so a revised price or a withdrawn publication takes
+effect; different loads of one stock-day are merged when the table is read.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.functions.keys import stock_key
-from motorlens.session import ensure_checkpoint_dir
-from motorlens.streaming.common import exists, overwrite_partitions
+from motorlens.streaming.common import overwrite_partitions
 
 COLUMNS = ("stock_id", "day", "published", "is_booked", "list_price", "status", "hub", "region")
 
@@ -42,23 +41,13 @@ def _merge(rows: DataFrame) -> DataFrame:
     ).select("stock_id", "day", "published", "is_booked", "list_price", "_row.status", "_row.hub", "_row.region")
 
 
-def merge_load(spark: SparkSession, load: DataFrame, table: str) -> None:
-    """Merge one load (any number of days) into the table at ``table``."""
-    ensure_checkpoint_dir(spark)
-    shaped = _shape(load).where(F.col("stock_id").isNotNull() & F.col("day").isNotNull())
-    days = [r[0] for r in shaped.select("day").distinct().collect()]
-    if not days:
-        return
-    rows = shaped
-    if exists(spark, table):
-        current = read(spark, table).where(F.col("day").isin(days))
-        rows = rows.unionByName(current.select(*COLUMNS))
-    merged = _merge(rows).checkpoint()
-    overwrite_partitions(merged, table, ["day"])
+def merge_load(spark: SparkSession, load: DataFrame, table: str, load_id: str) -> None:
+    """Put one load (any number of days) into the table at ``table``. On the days that it holds, it
+    replaces what an earlier run of the same ``load_id`` had left."""
+    rows = _shape(load).where(F.col("stock_id").isNotNull() & F.col("day").isNotNull())
+    overwrite_partitions(_merge(rows).withColumn("load", F.lit(load_id)), table, ["day", "load"])
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
-        "stock_id", F.col("day").cast("date").alias("day"), "published", "is_booked", "list_price",
-        "status", "hub", "region",
-    )
+    """One row per stock-day over all loads."""
+    return _merge(spark.read.parquet(table).withColumn("day", F.col("day").cast("date"))).select(*COLUMNS)

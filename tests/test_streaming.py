@@ -2,6 +2,7 @@
 in their own day, and a rerun from the checkpoint changes nothing."""
 
 import datetime as dt
+import decimal
 import os
 import tempfile
 
@@ -65,11 +66,28 @@ def test_booking_upsert_is_idempotent(spark, sf0001):
 def test_snapshot_merge_rerun_replaces(spark, sf0001):
     table = os.path.join(tempfile.mkdtemp(prefix="inv-"), "t")
     ih = spark.read.schema(SCHEMAS["inventory_history"]).parquet(os.path.join(sf0001, "inventory_history.parquet"))
-    snapshot_upsert.merge_load(spark, ih, table)
+    snapshot_upsert.merge_load(spark, ih, table, "history")
     first = sorted(tuple(r) for r in snapshot_upsert.read(spark, table).collect())
     day = ih.agg(F.max("day")).first()[0]
-    snapshot_upsert.merge_load(spark, ih.where(F.col("day") == day), table)
+    snapshot_upsert.merge_load(spark, ih.where(F.col("day") == day), table, "history")
     second = sorted(tuple(r) for r in snapshot_upsert.read(spark, table).collect())
     assert first == second
     keys = ih.select("stock_id", "day").distinct().count()
     assert len(second) == keys
+
+
+def test_revised_load_replaces_and_other_loads_merge(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="inv-"), "t")
+
+    def load(published, price):
+        row = ("5", dt.date(2026, 1, 2), "AVAILABLE", published, "H", "R", "S", None, None, decimal.Decimal(price), "MX")
+        return spark.createDataFrame([row], SCHEMAS["inventory_history"])
+
+    def stored():
+        return [(r["published"], int(r["list_price"])) for r in snapshot_upsert.read(spark, table).collect()]
+
+    snapshot_upsert.merge_load(spark, load(1, 9000), table, "morning")
+    snapshot_upsert.merge_load(spark, load(0, 8000), table, "morning")
+    assert stored() == [(0, 8000)]
+    snapshot_upsert.merge_load(spark, load(1, 7000), table, "evening")
+    assert stored() == [(1, 8000)]
