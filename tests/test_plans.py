@@ -6,10 +6,10 @@ import importlib
 import pytest
 
 JOBS = [
-    ("bookings", ["sell_through_event", "booking_sla", "category_report", "classify_bookings"]),
-    ("inventory", ["current_inventory", "service_fees", "price_bands", "reconcile_inventory"]),
-    ("demand", ["dealer_daily_views", "traffic_kpis", "hub_appointments", "approx_unique_viewers"]),
-    ("lending", ["lead_funnel", "agency_activity", "leaderboard", "lead_overview"]),
+    ("bookings", ["sell_through_event", "booking_sla", "category_report", "classify_bookings", "sell_through_breakdown", "month_to_date_change", "compare_tables"]),
+    ("inventory", ["current_inventory", "service_fees", "price_bands", "reconcile_inventory", "price_trend", "dealer_region_map"]),
+    ("demand", ["dealer_daily_views", "traffic_kpis", "hub_appointments", "approx_unique_viewers", "listing_lifecycle", "channel_traffic_share"]),
+    ("lending", ["lead_funnel", "agency_activity", "leaderboard", "loan_cycle_times"]),
     ("sales", ["sales_type", "cancellation_fee_chains", "revenue_recognition"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
