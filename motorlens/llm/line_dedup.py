@@ -1,14 +1,17 @@
 """Line deduplication by pairwise alignment.
 
-Documents overlap where they share rare lines. A line is rare by what it says, not by its count:
-one of ``RARE_WORDS`` words or more is hardly written twice by chance, so a passage that a third
-of all documents copied still brings them together, while "Read more" never does. Every document
-is paired with the earliest holder of each of its rare lines. That is at most one pair for each
-line, however many documents hold it.
+Documents overlap where they share rare runs. A run of lines is rare by what it says, not by its
+count: ``RARE_WORDS`` words or more are hardly written twice by chance, so a passage that a third
+of all documents copied still brings them together, while "Read more" never does. A long line is
+a run of its own. Every document is paired with the earliest
+holder of each of its rare runs. That is at most one pair for each run, however many documents
+hold it.
 
 Each pair is aligned by patience diff: lines that occur once in both documents are put in the
 longest common order, and from there equal neighbours join them. An aligned block with a rare
-line in it is deleted from the later document. The earliest holder of a line is never the later
+run in it is deleted from the later document. Passages that are repeated or stand in another order
+escape such an alignment. If any rare run that both share is left, every block of lines that the
+earlier document holds anywhere is deleted too. The earliest holder of a run is never the later
 one, so one copy of everything stays.
 
 Later means a greater id; among rows of one id the text's hash decides, and null ids come first.
@@ -20,15 +23,19 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from motorlens.sources.sinks import materialize
 
-RARE_WORDS = 8
+# The last four bits of a line's hash hold this limit if the line is rare, otherwise 0.
+RARE_WORDS, WORD_BITS = 8, 4
+WORDS = (1 << WORD_BITS) - 1
 
 
 def common_order(x: list[int], y: list[int], x_at: int, x_end: int, y_at: int, y_end: int) -> list[tuple[int, int]]:
@@ -69,31 +76,88 @@ def patience_diff(x: list[int], y: list[int]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
+def rare_runs(lines: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Start, end and hash of each rare line."""
+    for start, line in enumerate(lines):
+        if line & WORDS >= RARE_WORDS:
+            yield start, start + 1, line
+
+
+def common_run_lengths(x: list[int], y: list[int]) -> Iterator[int]:
+    """For each line of ``x``, the length of the longest run ending there that ``y`` holds anywhere.
+
+    A suffix automaton of ``y`` finds them in one pass, however often lines are repeated.
+    """
+    follow, shorter, longest, last = [{}], [-1], [0], 0
+    for line in y:
+        new, state = len(follow), last
+        follow.append({})
+        shorter.append(0)
+        longest.append(longest[last] + 1)
+        while state >= 0 and line not in follow[state]:
+            follow[state][line] = new
+            state = shorter[state]
+        if state >= 0:
+            target = follow[state][line]
+            if longest[target] > longest[state] + 1:
+                copy = len(follow)
+                follow.append(dict(follow[target]))
+                shorter.append(shorter[target])
+                longest.append(longest[state] + 1)
+                shorter[target] = copy
+                while state >= 0 and follow[state].get(line) == target:
+                    follow[state][line] = copy
+                    state = shorter[state]
+                target = copy
+            shorter[new] = target
+        last = new
+    state = length = 0
+    for line in x:
+        while state and line not in follow[state]:
+            state = shorter[state]
+            length = longest[state]
+        if line in follow[state]:
+            state, length = follow[state][line], length + 1
+        yield length
+
+
 def copied_lines(later: list[int], earlier: list[int]) -> list[int]:
-    """Positions in ``later`` of aligned blocks that hold a rare line (an odd hash)."""
-    found, block, last = [], [], None
+    """Positions in ``later`` of blocks that hold a rare run and that ``earlier`` has too."""
+    before = [0, *accumulate(line & WORDS for line in later)]
+    found, start, last = set(), 0, None
     for i, j in [*patience_diff(later, earlier), (-1, -1)]:
         if last != (i - 1, j - 1):
-            if any(later[k] & 1 for k in block):
-                found += block
-            block = []
-        block.append(i)
+            if last and before[last[0] + 1] - before[start] >= RARE_WORDS:
+                found.update(range(start, last[0] + 1))
+            start = i
         last = (i, j)
-    return found
+    held = {run for _, _, run in rare_runs(earlier)}
+    if any(run in held and not found.issuperset(range(start, end)) for start, end, run in rare_runs(later)):
+        done = 0
+        for end, length in enumerate(common_run_lengths(later, earlier), 1):
+            if before[end] - before[end - length] >= RARE_WORDS:
+                found.update(range(max(done, end - length), end))
+                done = end
+    return sorted(found)
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line without blanks at its ends; odd for rare lines, even for others."""
+    """A hash for each line without blanks at its ends, with its mark in the last bits."""
 
     def of(line: Column) -> Column:
         line = F.trim(line)
-        words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-        even = F.shiftleft(F.shiftrightunsigned(F.xxhash64(line), 1), 1)
-        return even + F.when(words >= RARE_WORDS, 1).otherwise(0)
+        blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        words = F.when(blanks + 1 >= RARE_WORDS, RARE_WORDS).otherwise(0)
+        return F.shiftleft(F.shiftrightunsigned(F.xxhash64(line), WORD_BITS), WORD_BITS) + words
 
     return F.transform(F.split(text, "\n", -1), of)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def run_hashes(lines: pd.Series) -> pd.Series:
+    return pd.Series([list({run for _, _, run in rare_runs(each.tolist())}) for each in lines], dtype=object)
+
+
 @F.pandas_udf(ArrayType(IntegerType()))
 def aligned_lines(later: pd.Series, earlier: pd.Series) -> pd.Series:
     return pd.Series([copied_lines(a.tolist(), b.tolist()) for a, b in zip(later, earlier, strict=True)], dtype=object)
@@ -105,12 +169,12 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = [c for c in docs.columns if c.lower() != "removed_lines"]
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     hashed = docs.where(F.col(text_col).isNotNull()).select(key.alias("doc"), line_hashes(F.col(text_col)).alias("lines"))
-    hashed = materialize(docs.sparkSession, hashed, "line_hashes")
-    rare = hashed.select("doc", F.explode(F.array_distinct(F.filter("lines", lambda h: h % 2 != 0))).alias("line"))
-    holders = rare.groupBy("line").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest != latest")
-    pairs = rare.join(holders.select("line", "earliest"), "line").where("doc != earliest").select("doc", "earliest").distinct()
+    hashed = materialize(docs.sparkSession, hashed.withColumn("runs", run_hashes("lines")), "line_hashes")
+    rare = hashed.select("doc", F.explode("runs").alias("run"))
+    holders = rare.groupBy("run").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest != latest")
+    pairs = rare.join(holders.select("run", "earliest"), "run").where("doc != earliest").select("doc", "earliest").distinct()
     # Rows equal in id and text have equal lines.
-    sequences = hashed.join(pairs.select("doc").union(pairs.select("earliest")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    sequences = hashed.drop("runs").join(pairs.select("doc").union(pairs.select("earliest")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
     both = pairs.join(sequences, "doc").join(sequences.select(F.col("doc").alias("earliest"), F.col("lines").alias("earlier")), "earliest")
     copied = both.select("doc", aligned_lines("lines", "earlier").alias("copied")).where(F.size("copied") > 0)
     copied = copied.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("_copied"))

@@ -2,7 +2,7 @@
 
 import random
 
-from motorlens.llm.line_dedup import deduplicate_lines, patience_diff
+from motorlens.llm.line_dedup import common_run_lengths, deduplicate_lines, patience_diff
 
 
 def line(n):
@@ -38,6 +38,20 @@ def test_blocks_go_from_later_documents(spark):
     assert deduplicated(spark, []) == []
 
 
+def test_longest_common_runs():
+    rng = random.Random(4)
+    for _ in range(500):
+        x, y = ([rng.randrange(4) for _ in range(rng.randrange(15))] for _ in range(2))
+        held = {tuple(y[i:j]) for i in range(len(y) + 1) for j in range(i, len(y) + 1)}
+        assert list(common_run_lengths(x, y)) == [max(n for n in range(i + 1) if tuple(x[i - n : i]) in held) for i in range(1, len(x) + 1)]
+
+
+def test_repeated_and_reordered_passages_go(spark):
+    a, b, c, d = map(line, "abcd")
+    rows = [(1, f"{a}\n{b}\nmiddle\n{c}\n{d}\n{d}"), (2, f"{c}\n{d}\nown\n{a}\n{b}\nmiddle"), (3, f"own\n{a}\nhere\n{a}\nthere\n{d}\n{d}\n{d}")]
+    assert deduplicated(spark, rows) == [(1, rows[0][1], 0), (2, "own", 5), (3, "own\nhere\nthere", 5)]
+
+
 def test_one_copy_of_every_line_stays(spark):
     rng = random.Random(2)
     rows = [(i, "\n".join(line(rng.randrange(60)) for _ in range(rng.randrange(1, 8)))) for i in range(150)]
