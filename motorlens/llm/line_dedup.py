@@ -3,7 +3,8 @@
 Documents overlap where they share rare runs. A run of lines is rare by what it says, not by its
 count: ``RARE_WORDS`` words or more are hardly written twice by chance, so a passage that a third
 of all documents copied still brings them together, while "Read more" never does. A long line is
-a run of its own. Every document is paired with the earliest
+a run of its own; short lines (verse, lists, code) reach the limit together. In scripts without
+blanks between words every character counts as one. Every document is paired with the earliest
 holder of each of its rare runs. That is at most one pair for each run, however many documents
 hold it.
 
@@ -33,9 +34,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from motorlens.sources.sinks import materialize
 
-# The last four bits of a line's hash hold this limit if the line is rare, otherwise 0.
+# The last four bits of a line's hash hold its number of words, up to this limit.
 RARE_WORDS, WORD_BITS = 8, 4
 WORDS = (1 << WORD_BITS) - 1
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def common_order(x: list[int], y: list[int], x_at: int, x_end: int, y_at: int, y_end: int) -> list[tuple[int, int]]:
@@ -77,10 +79,22 @@ def patience_diff(x: list[int], y: list[int]) -> list[tuple[int, int]]:
 
 
 def rare_runs(lines: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Start, end and hash of each rare line."""
+    """Start, end and hash of each rare line, and of the shortest rare run from each other line on
+    that has no rare line in it."""
+    end = words = 0
     for start, line in enumerate(lines):
-        if line & WORDS >= RARE_WORDS:
+        if end <= start:
+            end, words = start, 0
+        own = line & WORDS
+        if own >= RARE_WORDS:
             yield start, start + 1, line
+        elif own:
+            while words < RARE_WORDS and end < len(lines) and lines[end] & WORDS < RARE_WORDS:
+                words += lines[end] & WORDS
+                end += 1
+            if words >= RARE_WORDS:
+                yield start, end, hash(tuple(lines[start:end]))
+            words -= own
 
 
 def common_run_lengths(x: list[int], y: list[int]) -> Iterator[int]:
@@ -142,15 +156,17 @@ def copied_lines(later: list[int], earlier: list[int]) -> list[int]:
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line without blanks at its ends, with its mark in the last bits."""
+    """A hash for each line without blanks at its ends, with its number of words in the last bits."""
 
     def of(line: Column) -> Column:
-        line = F.trim(line)
         blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        words = F.when(blanks + 1 >= RARE_WORDS, RARE_WORDS).otherwise(0)
+        # Only short lines with characters of three bytes need the slower count.
+        unspaced = F.when(F.octet_length(line) > F.length(line) + 1, F.length(line) - F.length(F.regexp_replace(line, UNSPACED, ""))).otherwise(1)
+        short = F.least(blanks + F.greatest(unspaced, F.lit(1)), F.lit(RARE_WORDS))
+        words = F.when(line == "", 0).when(blanks + 1 >= RARE_WORDS, RARE_WORDS).otherwise(short)
         return F.shiftleft(F.shiftrightunsigned(F.xxhash64(line), WORD_BITS), WORD_BITS) + words
 
-    return F.transform(F.split(text, "\n", -1), of)
+    return F.transform(F.transform(F.split(text, "\n", -1), lambda line: F.trim(line)), of)
 
 
 @F.pandas_udf(ArrayType(LongType()))

@@ -52,6 +52,13 @@ def test_repeated_and_reordered_passages_go(spark):
     assert deduplicated(spark, rows) == [(1, rows[0][1], 0), (2, "own", 5), (3, "own\nhere\nthere", 5)]
 
 
+def test_passages_of_short_lines_go(spark):
+    verse, song = "the rain falls\n\non the roof\nand on me", "春眠不觉晓\n处处闻啼鸟"
+    rows = [(1, f"first\n{verse}\nend"), (2, f"{verse}\nsecond"), (3, f"a\n{song}"), (4, f"{song}\nb"), (5, "on the roof\nand on me\nc"), (6, "\n" * 20), (7, "\n" * 20 + "d")]
+    left = [(1, rows[0][1], 0), (2, "second", 4), (3, rows[2][1], 0), (4, "b", 2), *((i, t, 0) for i, t in rows[4:])]
+    assert deduplicated(spark, rows) == left
+
+
 def test_one_copy_of_every_line_stays(spark):
     rng = random.Random(2)
     rows = [(i, "\n".join(line(rng.randrange(60)) for _ in range(rng.randrange(1, 8)))) for i in range(150)]
