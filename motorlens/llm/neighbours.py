@@ -6,7 +6,11 @@ tears apart, another with other directions and another shift keeps together. Spa
 curves by range; a query then meets the rows in a window around its own place on every curve,
 and the best of all windows, by exact cosine, are its neighbours.
 
-``reach`` is the window to either side as a share of all rows. Embeddings without clusters need
+Equal vectors lie side by side on every curve and would fill each other's windows. So each
+distinct vector is placed once, with the smallest of its ids, and windows count distinct vectors.
+Answers are found for distinct vectors and then given to every query that has one.
+
+``reach`` is the window to either side as a share of all vectors. Embeddings without clusters need
 wide windows: with 8 curves and a tenth to either side, 97 % of the five nearest of 51,000
 random unit vectors in 64 dimensions are found. Clustered ones do with far less.
 
@@ -102,6 +106,13 @@ def ranked(placed: DataFrame) -> DataFrame:
     return counted.join(before, ["curve", "part"]).select("curve", "id", "vector", (F.col("before") + F.col("within")).alias("at"))
 
 
+def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
+    """Each ``vector`` once with its smallest ``ids``, ascending, and the first of them as ``id``."""
+    order = Window.partitionBy("vector").orderBy("id")
+    first = vectors.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= ids)
+    return first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("id", F.col("ids")[0])
+
+
 def nearest_neighbours(
     table: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     curves: int = 8, reach: float = 0.1, least_reach: int = 1000,
@@ -110,17 +121,21 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (cosine, double precision). A query
     isn't its own neighbour. Unusable and zero vectors take no part. The window reaches at least
-    ``least_reach`` rows to either side, so small tables are searched completely.
+    ``least_reach`` distinct vectors to either side, so small tables are searched completely.
     """
     spark = table.sparkSession
     vectors = usable_vectors(table, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     vectors = materialize(spark, vectors, "vectors")
-    rows = vectors.count()
+    # One more than k, as a query's own row is left out at the end.
+    distinct = materialize(spark, distinct_vectors(vectors, k + 1), "distinct_vectors")
+    rows = distinct.count()
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     window = max(least_reach, int(reach * rows))
-    placed = ranked(placed_on_curves(vectors, curves))
-    queries, blocks = in_query_blocks(placed.where(is_query & (F.col("curve") == 0)).select("id"))
+    placed = ranked(placed_on_curves(distinct, curves))
+    asked = vectors.where(is_query).join(distinct.select("vector", F.col("id").alias("first")), "vector").select("id", "first")
+    asked = materialize(spark, asked, "queries")
+    queries, blocks = in_query_blocks(asked.select(F.col("first").alias("id")).distinct())
 
     def slice_of(at: Column) -> Column:
         return F.floor(at / BLOCK_ROWS)
@@ -138,15 +153,19 @@ def nearest_neighbours(
         a, b = unit(matrix(asking["vector"])), unit(matrix(near["vector"]))
         ids, own = near["id"].to_numpy(), asking["id"].to_numpy()
         # Equal vectors must tie, whatever the order in which a product adds up.
-        rough = np.where(ids == own[:, None], -np.inf, np.round(a @ b.T, 12))
-        best = np.argsort(-rough, axis=1, kind="stable")[:, :k]
+        best = np.argsort(-np.round(a @ b.T, 12), axis=1, kind="stable")[:, : k + 1]
         row, column = np.repeat(np.arange(len(a)), best.shape[1]), best.ravel()
-        other = ids[column] != own[row]
-        row, column = row[other], column[other]
         x, y = matrix(asking["vector"])[row], matrix(near["vector"])[column]
         score = (x * y).sum(axis=1) / (np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1)))
         return pd.DataFrame({"query_id": own[row], "vec_id": ids[column], "score": score})
 
     keys = ["curve", "slice", "query_block"]
     found = meet(places, candidates, keys, closest, "query_id long, vec_id long, score double")
-    return nearest_first(found, k)
+    found = nearest_first(found, k + 1).select("query_id", F.col("vec_id").alias("near"), "score")
+    found = found.join(distinct.select(F.col("id").alias("near"), "ids"), "near").select("query_id", F.explode("ids").alias("vec_id"), "score")
+    answers = nearest_first(found, k + 1).groupBy(F.col("query_id").alias("first")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near")
+    )
+    others = F.slice(F.filter("near", lambda n: n.vec_id != F.col("id")), 1, k)
+    each = asked.join(answers, "first").select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "near"))
+    return each.select("query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", "near.score")

@@ -54,6 +54,21 @@ def test_narrow_windows_find_most(spark):
     assert len({(r.query_id, r.vec_id) for r in got} & want) >= 0.9 * len(want)
 
 
+def test_many_equal_vectors_leave_windows_free(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))
+    x[1::3] = x[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("id") % 20 == 0, k=5, reach=0.03, least_reach=10).collect()
+    found = {(r.query_id, r["rank"]): r.vec_id for r in got}
+    assert len(found) == len(got) == 5 * 150
+    copies = [q for q in range(0, 3000, 20) if q % 3 == 1]
+    assert all([found[q, rank] for rank in range(1, 6)] == [1, 4, 7, 10, 13] for q in copies)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = {(q, j) for q in range(0, 3000, 20) for j in best(np.round(x[q] @ x.T, 12), q, 5)}
+    assert len({(q, j) for (q, _), j in found.items()} & want) >= 0.9 * len(want)
+
+
 def test_greatest_products_are_exact(spark):
     x, rows = odd_vectors()
     got = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("id") % 100 == 0, k=10).collect()
