@@ -32,10 +32,17 @@ DIGITS = re.compile("[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/?#@]+@[^\s/?#@]+")
-ACCOUNT = re.compile(r"""["']?[ \t]*(?:[:=#]|no\.?|nr\.?)?[ \t]*["']?([A-Za-z0-9][A-Za-z0-9_/+-]{6,63})""")
+NUMBER_WORD = re.compile(
+    r"""["']?(?:[ \t_-]*(?:number|nummer|n[uú]mero|num[eé]ro|num|no|nr)\b\.?)?["']?(?:[ \t]+(?:is|ist)\b)?[ \t]*[:=#]?[ \t]*["']?""", re.IGNORECASE
+)
+IBAN = re.compile("[A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30}")
+DIGIT_GROUPS = re.compile("[0-9]{2,}(?:[ \u00a0-][0-9]{2,})+")
+IDENTIFIER = re.compile("[A-Za-z0-9][A-Za-z0-9_/+-]{6,63}")
+SECRET = re.compile(r"""["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>\S*[^\s.,;:)\]}>"']))""")
 KEY_ID = re.compile("[A-Z0-9]{16}(?![A-Za-z0-9])")
 SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*$")
-CUES = ("iban", "account", "konto", "cuenta", "compte", "passport", "password", "token", "api_key", "secret")
+NUMBER_CUES = ("iban", "account", "konto", "cuenta", "compte", "passport")
+SECRET_CUES = ("password", "token", "api_key", "secret")
 
 
 def luhn(digits: str) -> bool:
@@ -44,6 +51,45 @@ def luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def iban_checks(value: str) -> bool:
+    """The checksum of international bank account numbers."""
+    signs = [c for c in value if c.isalnum()]
+    return int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+
+
+def numbered(text: str, at: int) -> tuple[int, int] | None:
+    """Where the account or passport number is that follows a cue ending at ``at``.
+
+    An IBAN may have blanks and ends where its checksum holds. Other numbers may have them if a
+    colon or a word such as "number" leads to them.
+    """
+    start = NUMBER_WORD.match(text, at).end()
+    if span := IBAN.match(text, start):
+        for end in range(span.end(), start + 14, -1):
+            if text[end - 1].isalnum() and not text[end : end + 1].isalnum() and iban_checks(text[start:end]):
+                return start, end
+    grouped = DIGIT_GROUPS.match(text, start) if text[at:start].strip() else None
+    if grouped and sum(c.isdigit() for c in grouped[0]) >= 7:
+        return grouped.span()
+    span = IDENTIFIER.match(text, start)
+    return span.span() if span and sum(c in "0123456789" for c in span[0]) >= 4 else None
+
+
+def secret(text: str, at: int) -> tuple[int, int] | None:
+    """Where the secret is that follows a cue ending at ``at``: anything after a colon or an
+    equals sign, otherwise what looks like an identifier."""
+    span = SECRET.match(text, at)
+    return span.span(span.lastgroup) if span else numbered(text, at)
+
+
+def key_id(text: str, at: int) -> tuple[int, int] | None:
+    span = KEY_ID.match(text, at)
+    return (at - len("AKIA"), span.end()) if span else None
+
+
+ACCOUNT_PARSERS = {"number": numbered, "secret": secret, "key": key_id}
+
+
 @lru_cache(maxsize=1)
 def anchors():
     import ahocorasick
@@ -51,9 +97,10 @@ def anchors():
     automaton = ahocorasick.Automaton()
     for sign, kind in [("@", "email"), ("+", "phone"), ("://", "address"), ("AKIA", "key"), *((d, "digit") for d in "0123456789")]:
         automaton.add_word(sign, (kind, len(sign)))
-    for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("cue", len(form)))
+    for kind, cues in (("number", NUMBER_CUES), ("secret", SECRET_CUES)):
+        for cue in cues:
+            for form in {cue, cue.upper(), cue.capitalize()}:
+                automaton.add_word(form, (kind, len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -100,11 +147,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 free["address"] = span.end()
                 found.append(("address", scheme.start(), span.end()))
         elif at >= free["account"]:
-            span = KEY_ID.match(text, last + 1) if anchor == "key" else ACCOUNT.match(text, last + 1)
-            start = at if anchor == "key" else span.start(1) if span else 0
-            if span and sum(c in "0123456789" for c in text[start : span.end()]) >= (anchor != "key") * 4:
-                free["account"] = span.end()
-                found.append(("account", start, span.end()))
+            if place := ACCOUNT_PARSERS[anchor](text, last + 1):
+                free["account"] = place[1]
+                found.append(("account", *place))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
