@@ -36,11 +36,16 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    """Keeps one document of each group that shares 80 % of its five-word shingles.
+
+    Rows equal in id and text share a key, and one of them stays. A text without words copies nothing.
+    """
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     keyed = docs.withColumn("_key", key)
     dropped = near_duplicates(keyed, id_col="_key", words=5, percent=80).where(~F.col("kept")).select("_key").distinct()
-    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    left = keyed.join(dropped, "_key", "left_anti").withColumn("_row", F.when(~has_words, F.monotonically_increasing_id()))
+    return left.dropDuplicates(["_key", "_row"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline as pipeline
 
 
+def test_one_of_equal_rows_stays(spark):
+    text, other = "one two three four five six seven", "quite another text of more than five words"
+    rows = [(1, text), (1, text), (2, other), (2, other), (None, "null ids with the same few words"), (None, "null ids with the same few words"), (3, text)]
+    rows += [(4, ""), (4, ""), (5, None), (5, None), (None, " ")]
+    left = pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, text), (2, other), rows[4], *rows[7:]], key=str)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_stages_take_effect(spark, sf0001, tables):
     data_dir = os.path.join(os.path.dirname(sf0001), tables)
