@@ -45,8 +45,8 @@ CHUNKS, CHUNK_SYMBOLS = 8, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 GUARANTEED = 2 * CHUNKS - 1
 # Of 2,048 one-bit minima, a pair with a similarity of 0.8 differs in 205 on average, and in more
-# than 255 about once in 5,000 times.
-SKETCH_BITS, MOST_DIFFERENT = 2048, 255
+# than 290 less than once in 100 million times, far less often than it shares no key.
+SKETCH_BITS, MOST_DIFFERENT = 2048, 290
 FACTORS = np.random.default_rng(40).integers(0, 1 << 63, (3, SYMBOLS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SKETCH_FACTORS = np.random.default_rng(2048).integers(0, 1 << 63, (2, SKETCH_BITS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -1,5 +1,6 @@
 """Components equal those of a comparison of all pairs."""
 
+import math
 import random
 import re
 
@@ -47,6 +48,13 @@ def test_shingles_and_guarantee():
         assert (nd.chunk_keys(symbols) == nd.chunk_keys(other)).any()
 
 
+def test_sketches_lose_fewer_pairs_than_keys():
+    # Each bit of a pair with a similarity of 0.8 differs with a probability of 0.1.
+    n = nd.SKETCH_BITS
+    lost = sum(math.comb(n, k) * 9 ** (n - k) for k in range(nd.MOST_DIFFERENT + 1, n + 1)) / 10**n
+    assert lost < 1e-8
+
+
 def test_equals_all_pairs(spark):
     rng, rows = random.Random(4), []
     for size in (30, 60, 150):
