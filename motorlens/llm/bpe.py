@@ -8,6 +8,9 @@ it is encoded anew and grows until its first tokens repeat those of the left sid
 its later ones repeat those of the right side. From a shared token on, both sides go on alike,
 so the joined ids are exactly those of the whole text.
 
+Blocks are encoded a few at a time. Each token of a long text takes eight bytes while its blocks
+are joined, so that a text of 50 MB needs a few hundred MB in one task.
+
 Null and empty texts have no tokens. Rows are treated one by one: repeated rows and repeated or
 null ids give as many rows as there were.
 """
@@ -18,20 +21,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlens.llm.words import default_tokenizer, load_tokenizer, slices, word_encoder
+from motorlens.llm.words import WordEncoder, default_tokenizer, load_tokenizer, slices
 
 AGREEING_TOKENS = 8
 
 
 @dataclass
 class Piece:
-    """Tokens of one stretch of a text; ``spans`` holds id, start and end character of each."""
+    """Tokens of one stretch of a text; ``spans`` holds id and first character of each."""
 
     start: int
     end: int
@@ -40,11 +42,10 @@ class Piece:
 
 def encode_piece(tokenizer, text: str, start: int) -> Piece:
     found = tokenizer.encode(text, add_special_tokens=False)
-    spans = np.empty((len(found.ids), 3), np.int64)
+    spans = np.empty((len(found.ids), 2), np.int32)
     if len(spans):
         spans[:, 0] = found.ids
-        spans[:, 1:] = found.offsets
-        spans[:, 1:] += start
+        spans[:, 1] = [first + start for first, _ in found.offsets]
     return Piece(start, start + len(text), spans)
 
 
@@ -54,7 +55,7 @@ def join_pieces(tokenizer, text: str, left: Piece, right: Piece, agree: int = AG
     while True:
         first, last = max(0, len(a) - reach), min(len(b), reach)
         begin = a[first, 1] if first else left.start
-        stop = b[last - 1, 2] if last < len(b) else right.end
+        stop = b[last, 1] if last < len(b) else right.end
         window = encode_piece(tokenizer, text[begin:stop], int(begin)).spans
         if first == 0 or np.array_equal(window[:agree], a[first : first + agree]):
             if last == len(b):
@@ -74,73 +75,95 @@ def join_tree(tokenizer, text: str, pieces: list[Piece]) -> np.ndarray:
     return pieces[0].spans[:, 0]
 
 
+class Decoder:
+    """Turns lists of ids into the text that the tokenizers library gives back, special tokens
+    kept. Without a decoder in the tokenizer that is its tokens joined by blanks."""
+
+    def __init__(self, path: str):
+        self.model = load_tokenizer(path)
+        size = 0 if self.model.decoder else self.model.get_vocab_size(with_added_tokens=True)
+        self.names = pa.array([self.model.id_to_token(i) or "" for i in range(size)], pa.string())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        if self.model.decoder:
+            return pa.array(self.model.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.names.take(ids.flatten())), " ")
+
+
 def encode_texts(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     tokenizer: str | None = None,
     block_chars: int = 32_768,
+    decode: bool = False,
 ) -> DataFrame:
-    """Ids of every text: the id column and ``token_ids`` (array<int>), one row for each row."""
+    """Ids of every text: the id column and ``token_ids`` (array<int>), one row for each row.
+
+    With ``decode`` there is also ``decoded``, the text that the ids give back.
+    """
     path = tokenizer or default_tokenizer()
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     id_type = rows.schema["_id"].dataType.simpleString()
+    fields = f"_id {id_type}, token_ids array<int>" + ", decoded string" * decode
     long = F.length("_text") > block_chars
 
+    def coded(ids_of: pa.Array, lists: pa.ListArray, decoder: Decoder | None) -> pa.RecordBatch:
+        columns = {"_id": ids_of, "token_ids": lists}
+        return pa.RecordBatch.from_pydict(columns | {"decoded": decoder.decode(lists)} if decoder else columns)
+
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
+        encoder, decoder = WordEncoder(path), Decoder(path) if decode else None
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 ids, ends = encoder.encode(batch.column(1).slice(start, stop - start))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), lists], ["_id", "token_ids"])
-
-    short = rows.where(~long).mapInArrow(encode_short, f"_id {id_type}, token_ids array<int>")
+                yield coded(batch.column(0).slice(start, stop - start), lists, decoder)
 
-    def encode_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_tokenizer(path)
-        for frame in frames:
-            spans = [encode_piece(model, text, 0).spans.ravel() for text in frame["block"]]
-            yield frame.assign(spans=spans)
-
-    def join_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-        frame, pieces, at = frame.sort_values("pos"), [], 0
-        for block, flat in zip(frame["block"], frame["spans"], strict=True):
-            spans = np.array(flat, np.int64).reshape(-1, 3)
-            pieces.append(Piece(at, at + len(block), spans + [0, at, at]))
-            at += len(block)
-        ids = join_tree(load_tokenizer(path), "".join(frame["block"]), pieces)
-        return pd.DataFrame({"_id": frame["_id"].iloc[:1], "token_ids": [ids.astype(np.int32)]})
+        for batch in batches:
+            for at in range(0, len(batch), 8):
+                some = batch.slice(at, 8)
+                spans = [encode_piece(model, text.as_py(), 0).spans.ravel() for text in some.column("block")]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(spans, pa.list_(pa.int32()))], [*some.schema.names, "spans"])
+
+    def join_blocks(blocks: pa.Table) -> pa.Table:
+        blocks, pieces, at = blocks.sort_by("pos"), [], 0
+        texts = blocks["block"].to_pylist()
+        for text, flat in zip(texts, blocks["spans"], strict=True):
+            spans = flat.values.to_numpy().reshape(-1, 2)
+            pieces.append(Piece(at, at + len(text), spans + np.array([0, at], np.int32)))
+            at += len(text)
+        ids_of = blocks["_id"].slice(0, 1).combine_chunks()
+        del blocks
+        ids = join_tree(load_tokenizer(path), "".join(texts), pieces)
+        lists = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))
+        return pa.Table.from_batches([coded(ids_of, lists, Decoder(path) if decode else None)])
 
     blocks = (
         rows.where(long)
         .withColumn("row", F.monotonically_increasing_id())
         .select("_id", "row", F.posexplode(F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))).alias("pos", "block"))
         .repartition("row", "pos")
-        .mapInPandas(encode_blocks, f"_id {id_type}, row long, pos int, block string, spans array<int>")
+        .mapInArrow(encode_blocks, f"_id {id_type}, row long, pos int, block string, spans array<int>")
     )
-    joined = blocks.groupBy("row").applyInPandas(join_blocks, f"_id {id_type}, token_ids array<int>")
-    return short.unionByName(joined).withColumnRenamed("_id", id_col)
+    joined = blocks.groupBy("row").applyInArrow(join_blocks, fields)
+    return rows.where(~long).mapInArrow(encode_short, fields).unionByName(joined).withColumnRenamed("_id", id_col)
 
 
 def decode_ids(encoded: DataFrame, ids_col: str = "token_ids", tokenizer: str | None = None) -> DataFrame:
-    """Adds ``decoded``: the text the tokenizers library gives back for the ids, special tokens
-    kept. Without a decoder in the tokenizer that is its tokens joined by blanks."""
+    """Adds ``decoded``, the text of the ids, to stored rows of ids."""
     path = tokenizer or default_tokenizer()
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     at = encoded.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(path)
-        names = pa.array([model.id_to_token(i) or "" for i in range(model.get_vocab_size(with_added_tokens=True))])
+        decoder = Decoder(path)
         for batch in batches:
-            ids = batch.column(at)
-            if model.decoder is None:
-                words = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), names.take(ids.flatten()))
-                texts = pc.binary_join(words, " ")
-            else:
-                texts = pa.array(model.decode_batch(ids.to_pylist(), skip_special_tokens=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            for row in range(0, len(batch), 1024):
+                some = batch.slice(row, 1024)
+                yield pa.RecordBatch.from_arrays([*some.columns, decoder.decode(some.column(at))], [*some.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, f"{fields}, decoded string")
 

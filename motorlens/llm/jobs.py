@@ -27,7 +27,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document; counts and digests tell whether two runs agree."""
-    coded = bpe.decode_ids(bpe.encode_texts(read(spark, data_dir, "documents")))
+    coded = bpe.encode_texts(read(spark, data_dir, "documents"), decode=True)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlens.llm.words import default_tokenizer, slices, word_encoder
+from motorlens.llm.words import WordEncoder, default_tokenizer, slices
 
 
 def token_pieces(
@@ -39,7 +39,7 @@ def token_pieces(
     names = ["_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
+        encoder = WordEncoder(path)
         for batch in batches:
             for low, high in slices(batch.column(1)):
                 ids, ends = encoder.encode_closed(batch.column(1).slice(low, high - low), end_id)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorlens.llm.words import default_tokenizer, slices, word_encoder
+from motorlens.llm.words import WordEncoder, default_tokenizer, slices
 from motorlens.session import fresh_workspace
 from motorlens.sources.sinks import materialize
 
@@ -119,7 +119,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task, encoder = TaskContext.get(), word_encoder(path)
+        task, encoder = TaskContext.get(), WordEncoder(path)
         system, root = file_system(folder)
         name = f"{root}/part-{task.partitionId():06d}.planes"
         writing = f"{name}.{task.taskAttemptId()}"
@@ -160,10 +160,10 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
                         yield pa.RecordBatch.from_arrays([keys, pa.array(before + ends[:-1]), binary], [id_col, "start", "ids"])
                         before += int(ends[-1])
 
-    # One row for each file: small enough for a running total in one place.
+    # One row for each file: small enough for a running total in one place. A task reads each file.
     before = F.coalesce(F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = manifest.where("documents > 0").select("file", before.alias("before"))
-    return files.repartition("file").mapInArrow(read, f"`{id_col}` long, start long, ids binary")
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, f"`{id_col}` long, start long, ids binary")
 
 
 def token_folder(spark: SparkSession) -> str:

@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 # Letters that normalization leaves alone but for their case, then at most one mark.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-SLICE_BYTES = 8 << 20
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
+SLICE_BYTES = 2 << 20
+WORD_BYTES = 230  # what one stored word takes in Python
 
 
 def default_tokenizer() -> str:
@@ -41,11 +43,6 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column with at most ``most_bytes`` of text, or a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -57,16 +54,34 @@ def slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[in
         start = stop
 
 
+def text_parts(text: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cuts the one text of an array at white space, so that the parts have the same words.
+
+    Parts have about ``most_bytes``, or as many as a longer word needs.
+    """
+    if pc.binary_length(text)[0].as_py() <= most_bytes:
+        yield text
+        return
+    whole, start = text[0].as_buffer().to_pybytes(), 0
+    while start < len(whole):
+        blank = BLANK.search(whole, start + most_bytes)
+        stop = blank.end() if blank else len(whole)
+        yield pa.array([whole[start:stop]], pa.large_binary()).cast(pa.large_string())
+        start = stop
+
+
 class WordEncoder:
     """Encodes text columns exactly as ``tokenizer.encode(text, add_special_tokens=False)``.
 
-    Words are kept in memory up to ``most_words``; then the store starts afresh. A tokenizer
-    that keeps white space is detected by a probe and encodes whole texts instead.
+    Ids of words are kept for later texts, in about ``most_bytes``: when newer words fill half of
+    that, the older half goes, but for words that came up again. Make one encoder for each task,
+    so that its store ends with the task. A tokenizer that keeps white space is detected by a
+    probe and encodes whole texts instead.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_bytes: int = 16 << 20):
         self.tokenizer = load_tokenizer(path)
-        self.most_words = most_words
+        self.most_words = most_bytes // WORD_BYTES // 2
         self.splits = all(
             self._whole(a + b) == self._whole(a) + self._whole(b.strip())
             for a, b in (("ab,", " cd"), ("x", "\n\n y"), ("The", "  the"), ("1", " 2"))
@@ -78,6 +93,7 @@ class WordEncoder:
         )
         self.marks = {m: self._packed(self._whole(m)) if m else b"" for m in ("", ".", ",")}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
@@ -89,14 +105,20 @@ class WordEncoder:
     def _letters(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))]
 
+    def _stored(self, word: str) -> bytes | None:
+        ids = self.words.get(word)
+        if ids is None and (ids := self.older.get(word)) is not None:
+            self.words[word] = ids
+        return ids
+
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a text without white space."""
-        ids = self.words.get(chunk)
+        ids = self._stored(chunk)
         if ids is not None:
             return ids
         plain = PLAIN_WORD.fullmatch(chunk) if self.plain else None
         word = plain[1].lower() if plain else chunk
-        ids = self.words.get(word)
+        ids = self._stored(word)
         if ids is None:
             ids = self.words[word] = self._packed(self._letters(word) if plain else self._whole(word))
         return ids + self.marks[plain[2]] if plain else ids
@@ -109,11 +131,17 @@ class WordEncoder:
             each = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in each], dtype=np.int64)]).astype(np.int64)
             return np.fromiter((i for x in each for i in x), np.uint32, int(ends[-1])), ends
+        if len(texts) == 1:  # perhaps a very long one
+            ids = np.concatenate([self._encode(part)[0] for part in text_parts(texts)])
+            return ids, np.array([0, len(ids)], np.int64)
+        return self._encode(texts)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks = pc.ascii_split_whitespace(texts)
         bounds = chunks.offsets.to_numpy() - chunks.offsets[0].as_py()
         coded = chunks.flatten().dictionary_encode()
         if len(self.words) > self.most_words:
-            self.words.clear()
+            self.words, self.older = {}, self.words
         packed = [self._chunk(c) for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
         store = np.frombuffer(b"".join(packed), np.uint32)
         ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from motorlens.llm.bpe import decode_ids, encode_piece, encode_texts, join_tree
-from motorlens.llm.words import default_tokenizer, load_tokenizer, word_encoder
+from motorlens.llm.words import WordEncoder, default_tokenizer, load_tokenizer, text_parts
 
 ODD = ["a", "B", "é", "é", " ", "  ", "\n", "\t", " ", "'s", "'LL", "ß", "İ", "Σ", "ς", "ﬁ", ".", ",", "!?", "1", "中", "😀",
        "<|endoftext|>", "x" * 30, "ÿ", "×", "\x00", "K", "stupid", "the", "́"]
@@ -24,10 +24,20 @@ def test_words_encode_like_whole_texts():
 
     rng = random.Random(1)
     texts = [None, "", *(odd_text(rng, 30) for _ in range(3000))]
-    ids, ends = word_encoder(default_tokenizer()).encode(pa.array(texts))
+    ids, ends = WordEncoder(default_tokenizer(), most_bytes=20_000).encode(pa.array(texts))
     assert all(ids[ends[i] : ends[i + 1]].tolist() == expected(t) for i, t in enumerate(texts))
 
 
+def test_long_text_is_cut_at_blanks():
+    import pyarrow as pa
+
+    rng = random.Random(2)
+    text = pa.array([" ".join(odd_text(rng, 6) for _ in range(400))], pa.large_string())
+    parts = [p[0].as_py() for p in text_parts(text, 100)]
+    assert len(parts) > 5 and "".join(parts) == text[0].as_py()
+    assert [i for part in parts for i in expected(part)] == expected(text[0].as_py())
+
+
 @pytest.mark.parametrize("size", [7, 50, 333])
 def test_joined_blocks_equal_whole_encoding(size):
     rng, model = random.Random(size), load_tokenizer(default_tokenizer())
@@ -42,12 +52,24 @@ def test_documents_round_trip(spark):
     texts = [None, "", "  \n", "one two", "one two", "".join(rng.choice("aeinrst ") for _ in range(900)), odd_text(rng, 600)]
     rows = [(i if i != 3 else None, t, "clash") for i, t in enumerate(texts)] + [(4, texts[4], "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
-    got = decode_ids(encode_texts(docs, block_chars=100)).collect()
+    coded = encode_texts(docs, block_chars=100, decode=True)
+    got = coded.collect()
+    assert sorted(map(str, decode_ids(coded.drop("decoded")).collect())) == sorted(map(str, got))
     model = load_tokenizer(default_tokenizer())
     want = sorted((str(i), expected(t), model.decode(expected(t), skip_special_tokens=False)) for i, t, _ in rows)
     assert sorted((str(r.doc_id), r.token_ids, r.decoded) for r in got) == want
 
 
+def test_long_documents(spark):
+    rng, model = random.Random(6), load_tokenizer(default_tokenizer())
+    texts = [" ".join(odd_text(rng, 9) for _ in range(40_000)), "na" * 60_000, "x" * 70_000 + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in encode_texts(docs, decode=True).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].token_ids == expected(text)
+        assert got[i].decoded == model.decode(expected(text), skip_special_tokens=False)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(docs)).collect() == []

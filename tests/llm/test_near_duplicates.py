@@ -1,6 +1,5 @@
 """Components equal those of a comparison of all pairs."""
 
-import math
 import random
 import re
 
@@ -48,13 +47,6 @@ def test_shingles_and_guarantee():
         assert (nd.chunk_keys(symbols) == nd.chunk_keys(other)).any()
 
 
-def test_sketches_lose_fewer_pairs_than_keys():
-    # Each bit of a pair with a similarity of 0.8 differs with a probability of 0.1.
-    n = nd.SKETCH_BITS
-    lost = sum(math.comb(n, k) * 9 ** (n - k) for k in range(nd.MOST_DIFFERENT + 1, n + 1)) / 10**n
-    assert lost < 1e-8
-
-
 def test_equals_all_pairs(spark):
     rng, rows = random.Random(4), []
     for size in (30, 60, 150):
@@ -81,3 +73,34 @@ def test_repeated_and_null_ids(spark):
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [
         ("7", "7", True), ("7", "7", True), ("7", "7", True), ("None", "7", False), ("None", "None", True)]
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_large_group_of_near_copies(spark):
+    """Copies too far apart to be linked don't meet in pairs, and no link is lost."""
+    rng, base = random.Random(7), made_up(random.Random(8), 150)
+    texts = []
+    for _ in range(500):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 3, 4, 5, 6, 7])):
+            if rng.random() < 0.7:
+                copy[at] = f"new{rng.random()}"
+            else:
+                copy[at] = f"some{rng.randrange(3)}"
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == expected(rows, 4)
+
+
+def test_differing_texts_under_one_id(spark):
+    rows = [(None, f"{' '.join(made_up(random.Random(1), 60))} copy {i}") for i in range(400)]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 400 and {r.component_id for r in got} == {None}
+
+
+def test_long_text(spark):
+    words = made_up(random.Random(3), 500_000, 10**6)
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-9])), (3, " ".join(words[250_000:]))]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (2, 1), (3, 3)}
+    assert max(r.n_shingles for r in got) == len(plain_set(rows[0][1], 5))
