@@ -75,6 +75,15 @@ def join_tree(tokenizer, text: str, pieces: list[Piece]) -> np.ndarray:
     return pieces[0].spans[:, 0]
 
 
+def join_run(tokenizer, blocks: list[tuple[str, np.ndarray]]) -> np.ndarray:
+    """Ids of one unsplit stretch from its blocks, each with the spans it has on its own."""
+    pieces, at = [], 0
+    for text, spans in blocks:
+        pieces.append(Piece(at, at + len(text), spans + np.array([0, at], np.int32)))
+        at += len(text)
+    return join_tree(tokenizer, "".join(text for text, _ in blocks), pieces)
+
+
 class Decoder:
     """Turns lists of ids into the text that the tokenizers library gives back, special tokens
     kept. Without a decoder in the tokenizer that is its tokens joined by blanks."""
@@ -121,32 +130,41 @@ def encode_texts(
                 yield coded(batch.column(0).slice(start, stop - start), lists, decoder)
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(path)
+        encoder = WordEncoder(path)
         for batch in batches:
             for at in range(0, len(batch), 8):
                 some = batch.slice(at, 8)
-                spans = [encode_piece(model, text.as_py(), 0).spans.ravel() for text in some.column("block")]
+                spans = [
+                    encode_piece(encoder.tokenizer, text, 0).spans.ravel() if unsplit else encoder.encode(pa.array([text]))[0].astype(np.int32)
+                    for text, unsplit in zip(some["block"].to_pylist(), some["unsplit"].to_pylist(), strict=True)
+                ]
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(spans, pa.list_(pa.int32()))], [*some.schema.names, "spans"])
 
     def join_blocks(blocks: pa.Table) -> pa.Table:
-        blocks, pieces, at = blocks.sort_by("pos"), [], 0
-        texts = blocks["block"].to_pylist()
-        for text, flat in zip(texts, blocks["spans"], strict=True):
-            spans = flat.values.to_numpy().reshape(-1, 2)
-            pieces.append(Piece(at, at + len(text), spans + np.array([0, at], np.int32)))
-            at += len(text)
-        ids_of = blocks["_id"].slice(0, 1).combine_chunks()
-        del blocks
-        ids = join_tree(load_tokenizer(path), "".join(texts), pieces)
+        blocks, runs = blocks.sort_by("pos"), []
+        for text, joins, unsplit, spans in zip(*(blocks[c] for c in ("block", "joins", "unsplit", "spans")), strict=True):
+            if not unsplit.as_py():
+                runs.append(spans.values.to_numpy())
+                continue
+            if not joins.as_py():
+                runs.append([])
+            runs[-1].append((text.as_py(), spans.values.to_numpy().reshape(-1, 2)))
+        ids = np.concatenate([run if isinstance(run, np.ndarray) else join_run(load_tokenizer(path), run) for run in runs])
         lists = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))
-        return pa.Table.from_batches([coded(ids_of, lists, Decoder(path) if decode else None)])
+        return pa.Table.from_batches([coded(blocks["_id"].slice(0, 1).combine_chunks(), lists, Decoder(path) if decode else None)])
 
+    blank, always = r"[\x20\x09-\x0D]", F.lit(not WordEncoder(path).splits)
+    cut = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{block_chars}}}(?={blank}|\\z)|.{{1,{block_chars}}}"), F.lit(0))
+    joined_before = F.transform("cut", lambda block, i: (i > 0) & (always | ~block.rlike(f"^{blank}")))
     blocks = (
         rows.where(long)
-        .withColumn("row", F.monotonically_increasing_id())
-        .select("_id", "row", F.posexplode(F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))).alias("pos", "block"))
+        .select("_id", F.monotonically_increasing_id().alias("row"), cut.alias("cut"))
+        .select("_id", "row", "cut", joined_before.alias("joined"))
+        .select("_id", "row", "joined", F.posexplode("cut").alias("pos", "block"))
+        .select("_id", "row", "pos", "block", F.col("joined")[F.col("pos")].alias("joins"), F.coalesce(F.get("joined", F.col("pos") + 1), F.lit(False)).alias("next"))
+        .select("_id", "row", "pos", "block", "joins", (F.col("joins") | F.col("next")).alias("unsplit"))
         .repartition("row", "pos")
-        .mapInArrow(encode_blocks, f"_id {id_type}, row long, pos int, block string, spans array<int>")
+        .mapInArrow(encode_blocks, f"_id {id_type}, row long, pos int, block string, joins boolean, unsplit boolean, spans array<int>")
     )
     joined = blocks.groupBy("row").applyInArrow(join_blocks, fields)
     return rows.where(~long).mapInArrow(encode_short, fields).unionByName(joined).withColumnRenamed("_id", id_col)
