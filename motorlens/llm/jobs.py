@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm import bpe, inner_products, line_dedup, near_duplicates, neighbours, packing, toxicity, url_filter
+from motorlens.llm import bpe, inner_products, lexical_search, line_dedup, mixing, near_duplicates, neighbours, packing, toxicity, url_filter, whitening
 from motorlens.llm import personal_data as pii
 from motorlens.llm import token_files as files
+from motorlens.sources.sinks import materialize
 
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.7
+SOURCE_WEIGHTS, MOST_COPIES = (5, 2, 1), 3
 
 URL_RULES = (
     ("allow", "org/"),
@@ -107,3 +109,25 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten greatest integer inner products for every hundredth vector."""
     return inner_products.top_inner_products(read(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes into a mix of sources weighed 5, 2, 1 and so on."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    docs = materialize(spark, docs, "document_sizes")
+    sizes = {r.source: r.size for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    named = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = mixing.capped_targets(sizes, {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(named)}, MOST_COPIES)
+    mixed = mixing.mix(docs.withColumn("sources", F.array("source")), targets, "sources", "size", MOST_COPIES)
+    of_source = spark.createDataFrame([(s, sizes[s], targets[s]) for s in named], "named string, source_size long, target double")
+    return mixed.join(of_source, F.col("source").eqNullSafe(F.col("named")), "left").select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"), components=4)
