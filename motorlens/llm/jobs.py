@@ -80,8 +80,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Learns from the labelled documents outside the held-out third."""
-    labels = read(spark, data_dir, "labels").where(~toxicity.held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~toxicity.held_out("doc_id")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def copied_lines(later: list[int], earlier: list[int]) -> list[int]:
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line without blanks at its ends, with its number of words in the last bits."""
+    """A hash for each line without blanks at its ends, with its number of words in the last bits.
+    Tabs and carriage returns count as blanks."""
 
     def of(line: Column) -> Column:
         blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
@@ -166,7 +167,16 @@ def line_hashes(text: Column) -> Column:
         words = F.when(line == "", 0).when(blanks + 1 >= RARE_WORDS, RARE_WORDS).otherwise(short)
         return F.shiftleft(F.shiftrightunsigned(F.xxhash64(line), WORD_BITS), WORD_BITS) + words
 
-    return F.transform(F.transform(F.split(text, "\n", -1), lambda line: F.trim(line)), of)
+    blanked = F.translate(text, "\t\r\x0b\x0c", "    ")
+    return F.transform(F.transform(F.split(blanked, "\n", -1), lambda line: F.trim(line)), of)
+
+
+def without_lines(lines: str, positions: str) -> Column:
+    """The lines but for those at the given positions (from 0, ascending), as a text: what lies
+    between two positions is taken as a whole."""
+    before = F.concat(F.array(F.lit(-1)), positions)
+    after = F.concat(F.col(positions), F.array(F.size(lines)))
+    return F.array_join(F.flatten(F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))), "\n")
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -188,16 +198,18 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hashed = materialize(docs.sparkSession, hashed.withColumn("runs", run_hashes("lines")), "line_hashes")
     rare = hashed.select("doc", F.explode("runs").alias("run"))
     holders = rare.groupBy("run").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest != latest")
-    pairs = rare.join(holders.select("run", "earliest"), "run").where("doc != earliest").select("doc", "earliest").distinct()
+    # Written first, so that both sides of the join are plain shuffles: Spark can split a run that very many documents hold.
+    holders = materialize(docs.sparkSession, holders.select("run", "earliest"), "rare_runs")
+    pairs = rare.join(holders, "run").where("doc != earliest").select("doc", "earliest").distinct()
     # Rows equal in id and text have equal lines.
     sequences = hashed.drop("runs").join(pairs.select("doc").union(pairs.select("earliest")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
     both = pairs.join(sequences, "doc").join(sequences.select(F.col("doc").alias("earliest"), F.col("lines").alias("earlier")), "earliest")
     copied = both.select("doc", aligned_lines("lines", "earlier").alias("copied")).where(F.size("copied") > 0)
-    copied = copied.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("_copied"))
+    copied = copied.groupBy("doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("copied")))).alias("_copied"))
 
     joined = docs.select(*(F.col(f"`{c}`") for c in kept), key.alias("_doc")).join(copied.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    left = F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("_copied", i))
-    text = F.when(F.col("_copied").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    joined = joined.withColumn("_lines", F.when(F.col("_copied").isNotNull(), F.split(text_col, "\n", -1)))
+    text = F.when(F.col("_copied").isNull(), F.col(text_col)).otherwise(without_lines("_lines", "_copied"))
     return joined.select(
         *(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in kept), F.coalesce(F.size("_copied"), F.lit(0)).alias("removed_lines")
     )

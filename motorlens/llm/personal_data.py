@@ -39,6 +39,7 @@ IBAN = re.compile("[A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30}")
 DIGIT_GROUPS = re.compile("[0-9]{2,}(?:[ \u00a0-][0-9]{2,})+")
 IDENTIFIER = re.compile("[A-Za-z0-9][A-Za-z0-9_/+-]{6,63}")
 SECRET = re.compile(r"""["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<bare>\S*[^\s.,;:)\]}>"']))""")
+SECRET_SIGNS = re.compile(r"[0-9]|\w[@#$%^&*+=~!?_]+\w|\S{30}")
 KEY_ID = re.compile("[A-Z0-9]{16}(?![A-Za-z0-9])")
 SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*$")
 NUMBER_CUES = ("iban", "account", "konto", "cuenta", "compte", "passport")
@@ -76,10 +77,13 @@ def numbered(text: str, at: int) -> tuple[int, int] | None:
 
 
 def secret(text: str, at: int) -> tuple[int, int] | None:
-    """Where the secret is that follows a cue ending at ``at``: anything after a colon or an
-    equals sign, otherwise what looks like an identifier."""
+    """Where the secret is that follows a cue ending at ``at``: after a colon or an equals sign what
+    stands in quotes, has a digit or a sign inside, is longer than words are or follows "password", otherwise what looks like
+    an identifier. Other words are just words, as in "the secret: never give up"."""
     span = SECRET.match(text, at)
-    return span.span(span.lastgroup) if span else numbered(text, at)
+    if span and (span["bare"] is None or SECRET_SIGNS.search(span["bare"]) or text[max(0, at - 8) : at].lower() == "password"):
+        return span.span(span.lastgroup)
+    return numbered(text, at)
 
 
 def key_id(text: str, at: int) -> tuple[int, int] | None:

@@ -158,15 +158,21 @@ def margins(trees, measured: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("margin", vector_to_array("probability")[1])
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = 20_000, most_terms: int = 5_000, rounds: int = 20) -> ToxicityModel:
-    """Fits on ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with another label are left out)."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000, most_terms: int = 5_000, rounds: int = 20) -> ToxicityModel:
+    """Fits on the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 0 or 1.
+
+    Up to ``sample_docs`` ids are drawn from the labels by their hash, and only their texts are
+    fetched. Null ids take no part; of repeated ids the highest label and the least text count.
+    """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import IsotonicRegression
 
-    spark = labelled.sparkSession
-    drawn = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    drawn = materialize(spark, drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs), "toxicity_sample")
+    spark = docs.sparkSession
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) AND doc_id IS NOT NULL")
+    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    drawn = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    drawn = materialize(spark, drawn, "toxicity_sample")
     n, n_toxic = drawn.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         return ToxicityModel(None, None, None, float(n_toxic) / max(n, 1))

@@ -30,8 +30,9 @@ def matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def bounded_sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Up to ``rows`` vectors, chosen by the hash of their ids."""
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("vector").toPandas()
+    """About ``rows`` vectors, or all if there are fewer, chosen by the hash of their ids."""
+    share = min(1.0, rows / max(1, vectors.count()))
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").toPandas()
     return matrix(drawn["vector"])
 
 

@@ -66,3 +66,15 @@ def test_one_copy_of_every_line_stays(spark):
     after = deduplicated(spark, rows)
     assert {x for _, t, _ in after for x in t.split("\n")} - {""} == before
     assert sum(n for _, _, n in after) > 300
+
+
+def test_other_line_ends_and_blanks(spark):
+    a, b = line("a"), line("b")
+    rows = [(1, f"{a}\n{b}\nend"), (2, f"{a}\r\n{b}\r\nown\r"), (3, f"{a}\t\n" + b.replace(" ", "\t")), (4, "4")]
+    assert deduplicated(spark, rows) == [(1, rows[0][1], 0), (2, "own\r", 2), (3, "", 2), (4, "4", 0)]
+
+
+def test_very_long_texts(spark):
+    lines = [line(i) for i in range(60_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(x for i, x in enumerate(lines) for x in ([x, "own"] if i % 2 else [x])))]
+    assert deduplicated(spark, rows) == [(1, rows[0][1], 0), (2, "\n".join(["own"] * 30_000), 60_000)]

@@ -19,7 +19,7 @@ def test_held_out_rows_are_told_apart(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, i % 7 == 0), int(i % 7 == 0)) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.where(~held_out("doc_id")), rounds=5)
+    model = fit_toxicity(docs.drop("toxic"), docs.where(~held_out("doc_id")), rounds=5)
     scored = model.score(docs).where(held_out("doc_id")).collect()
     assert len(scored) > 200 and all(0 <= r.score <= 1 for r in scored)
     assert sum((r.score >= 0.7) == r.toxic for r in scored) >= 0.95 * len(scored)
@@ -33,5 +33,5 @@ def test_held_out_rows_are_told_apart(spark):
 
 def test_one_class_or_none(spark):
     docs = spark.createDataFrame([(1, "a", 0), (2, None, 0)], "doc_id long, text string, toxic int")
-    assert {r.score for r in fit_toxicity(docs).score(docs).collect()} == {0.0}
-    assert {r.score for r in fit_toxicity(docs.limit(0)).score(docs).collect()} == {0.0}
+    assert {r.score for r in fit_toxicity(docs, docs).score(docs).collect()} == {0.0}
+    assert {r.score for r in fit_toxicity(docs.limit(0), docs).score(docs).collect()} == {0.0}
