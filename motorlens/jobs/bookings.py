@@ -12,6 +12,7 @@ from motorlens.jobs.context import Bookings, data_end
 from motorlens.operators import compare
 from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
+from motorlens.plans import durations
 from motorlens.plans import regions
 from motorlens.plans.clean import clean_rows
 from motorlens.sources import sinks
@@ -217,3 +218,14 @@ def compare_tables(
     if right is None:
         right = clean_rows(b.t.booking_history).where("stock_id is not null")
     return compare.compare_tables(b.facts if left is None else left, right, key, columns)
+
+
+def sell_through_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Expected final sell-through of each booking month and bucket."""
+    b = Bookings(spark, data_dir)
+    return durations.sell_through_forecast(b.classified, as_of or data_end(b.t))
+
+
+def overlapping_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings of one car that different customers held at the same time."""
+    return durations.overlapping_bookings(Bookings(spark, data_dir).facts)

@@ -12,6 +12,7 @@ from motorlens.jobs.context import Bookings, data_end
 from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
 from motorlens.plans import demand as dm
+from motorlens.plans import durations
 from motorlens.plans import funnel as fn
 from motorlens.plans import identity
 from motorlens.plans import inventory as inv
@@ -207,3 +208,8 @@ def listing_lifecycle(spark: SparkSession, data_dir: str, cfg: MarketplaceConfig
         seen(_appointments(t, cfg), "appointment", F.to_date("created_at")),
         facts.select("stock_id", outcomes.alias("_e")).select("stock_id", "_e.*"),
     ])
+
+
+def site_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Monthly visits to the car pages: length, pages and cars."""
+    return durations.site_visits(Tables(spark, data_dir).page_views, gap_minutes)

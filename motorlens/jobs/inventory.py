@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
+from motorlens.plans import baselines
 from motorlens.plans import booking_prices as bp
+from motorlens.plans import durations
 from motorlens.plans import inventory as inv
 from motorlens.plans import regions
 from motorlens.sources.tables import Tables
@@ -136,3 +138,34 @@ def dealer_region_map(spark: SparkSession, data_dir: str, fleet_dealer_id: int =
     """Home region of each dealer, as ``resolve_region`` takes it."""
     t = Tables(spark, data_dir)
     return regions.dealer_region_map(t.listings, t.inventory_history, fleet_dealer_id)
+
+
+def time_to_sale_curve(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Share of cars still unsold at each age, overall and per dealer."""
+    t = Tables(spark, data_dir)
+    return durations.time_to_sale_curve(inv.inventory_aging(t.listings, t.inventory_history, as_of or data_end(t), keep=("status", "dealer_id")))
+
+
+def publication_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods of publication per car, with the breaks between them."""
+    return durations.publication_spells(Tables(spark, data_dir).inventory_history)
+
+
+def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price level of published cars for an unchanged mix of models, ages and mileages."""
+    t = Tables(spark, data_dir)
+    return baselines.adjusted_price_index(t.inventory_history, t.skus)
+
+
+def unusual_days(spark: SparkSession, data_dir: str, weeks: int = 8, threshold: float = 3.0) -> DataFrame:
+    """Days on which page views, bookings or published stock left their usual range."""
+    b = Bookings(spark, data_dir)
+    t = b.t
+
+    def per_day(metric: str, rows: DataFrame, day) -> DataFrame:
+        return rows.groupBy(day.alias("day")).agg(F.count("*").alias("value")).where("day IS NOT NULL").select(F.lit(metric).alias("metric"), "day", "value")
+
+    views = per_day("views", t.page_views.where("stock_id IS NOT NULL").distinct(), F.to_date("viewed_at"))
+    booked = per_day("bookings", b.facts, F.col("booked_on"))
+    stock = per_day("stock", inv.daily_inventory(t.inventory_history, t.listings), F.col("day"))
+    return baselines.unusual_days(views.unionByName(booked).unionByName(stock), weeks, threshold)

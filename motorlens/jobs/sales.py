@@ -15,6 +15,7 @@ from motorlens.plans import bookings as bk
 from motorlens.plans import demand as dm
 from motorlens.plans import funnel as fn
 from motorlens.plans import inventory as inv
+from motorlens.plans import invoices
 from motorlens.plans import reports, sales
 from motorlens.sources.tables import Tables
 
@@ -78,3 +79,15 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
         daily_inv, daily, interests, appts, bookings, bookings, dm.listing_dealers(t.listings)
     )
     return reports.kpi_report(funnel, reports.weekly_bookings(bookings), pricing, partners)
+
+
+def mistyped_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice VINs that no listing has, with their likely correction."""
+    t = Tables(spark, data_dir)
+    return invoices.mistyped_vins(t.sale_invoices, t.listings)
+
+
+def invoice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and credits against deliveries and returns, car by car."""
+    b = Bookings(spark, data_dir)
+    return invoices.invoice_balance(b.outcomes, b.t.sale_invoices)

@@ -114,3 +114,25 @@ def daily_average(
         F.count(F.lit(1)).alias("days"), F.sum(measure).alias(measure),
         F.avg(measure).alias(f"avg_{measure}"),
     )
+
+
+def exact_median(df: DataFrame, group: str, value: str, name: str, bucket_width: float = 1.0) -> DataFrame:
+    """Exact median of the non-NULL values of each group; the mean of the middle two if even.
+
+    Values are counted, laid into buckets and passed by bucket totals, so no task orders all values
+    of a group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    counts = counts.withColumn("_bucket", F.floor(F.col("_v") / bucket_width))
+    every = Window.partitionBy(group)
+    buckets = counts.groupBy(group, "_bucket").agg(F.sum("_n").alias("_in")).select(
+        group, "_bucket", F.sum("_in").over(every).alias("_all"), (F.sum("_in").over(every.orderBy("_bucket")) - F.col("_in")).alias("_before")
+    )
+    middle = (F.col("_all") + 1) / 2  # a half-way place stands for the two around it
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_bucket").orderBy("_v"))
+    placed = counts.join(buckets, [group, "_bucket"]).select(group, "_v", "_n", upto.alias("_upto"), F.floor(middle).alias("_low"), F.ceil(middle).alias("_high"))
+
+    def at(place: str) -> Column:
+        return F.max(F.when((F.col(place) <= F.col("_upto")) & (F.col(place) > F.col("_upto") - F.col("_n")), F.col("_v")))
+
+    return placed.groupBy(group).agg(((at("_low") + at("_high")) / 2).alias(name))

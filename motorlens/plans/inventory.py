@@ -6,7 +6,7 @@ first reduces it to one row per stock-day with ``stock_days``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -246,14 +246,19 @@ def is_live_listing(listings: DataFrame) -> Column:
     )
 
 
-def inventory_aging(listings: DataFrame, inventory_history: DataFrame, as_of, alert_days: int = 120) -> DataFrame:
-    """Days each listing spent in inventory, with an alert for live cars over the limit."""
+def inventory_aging(
+    listings: DataFrame, inventory_history: DataFrame, as_of, alert_days: int = 120, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Days each listing spent in inventory, with an alert for live cars over the limit.
+
+    ``keep`` names further listing columns for the result.
+    """
     rows = snapshot_rows(inventory_history)
     first_seen = rows.groupBy("stock_id").agg(F.min("day").alias("_first_day"))
     span = publication_span(inventory_history)
     l = listings.select(
         "listing_id", "stock_id", "status", "published", "created_at", "updated_at",
-        F.col("stock_id").cast("string").alias("_stock"),
+        *(c for c in keep if c != "status"), F.col("stock_id").cast("string").alias("_stock"),
     )
     j = l.join(first_seen.withColumnRenamed("stock_id", "_stock"), "_stock", "left").join(
         span.withColumnRenamed("stock_id", "_stock"), "_stock", "left"
@@ -267,11 +272,11 @@ def inventory_aging(listings: DataFrame, inventory_history: DataFrame, as_of, al
         .otherwise(F.date_sub(F.lit(as_of).cast("date"), 1))
     )
     out = j.select(
-        "listing_id", "stock_id", start_on.alias("start_on"), end_on.alias("end_on"), live.alias("is_live")
+        "listing_id", "stock_id", start_on.alias("start_on"), end_on.alias("end_on"), live.alias("is_live"), *keep
     ).withColumn("age_days", F.datediff("end_on", "start_on"))
     return out.select(
         "listing_id", "stock_id", "start_on", "end_on", "age_days", "is_live",
-        (F.col("is_live") & F.coalesce(F.col("age_days") > alert_days, F.lit(False))).alias("alert"),
+        (F.col("is_live") & F.coalesce(F.col("age_days") > alert_days, F.lit(False))).alias("alert"), *keep,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
@@ -101,11 +101,17 @@ def revenue_recognition(delivered: DataFrame, invoices: DataFrame) -> DataFrame:
     """Monthly recognised deliveries, signed: +1 at the later of delivery and invoice,
     -1 in the month of a later return (a credit on an earlier sale).
 
-    A delivery with no invoice is recognised on its delivery date; bookings that were
-    never delivered are excluded. ``invoices`` has (stock_id, invoiced_on).
+    A car can be sold again after a return. A delivery's own invoice is the latest one of its
+    stock before the stock's next delivery. A delivery without an invoice is recognised on its
+    delivery date; bookings that were never delivered are excluded. ``invoices`` has
+    (stock_id, invoiced_on).
     """
-    inv = invoices.groupBy("stock_id").agg(F.max("invoiced_on").alias("invoiced_on"))
-    d = delivered.where(F.col("delivered_final").isNotNull()).join(inv, "stock_id", "left")
+    dates = invoices.groupBy("stock_id").agg(F.collect_set("invoiced_on").alias("_invoiced"))
+    later = Window.partitionBy("stock_id").orderBy(F.unix_date("delivered_final")).rangeBetween(1, Window.unboundedFollowing)
+    d = delivered.where(F.col("delivered_final").isNotNull()).select("stock_id", "delivered_final", "returned_on")
+    d = d.withColumn("_next", F.when(F.col("stock_id").isNotNull(), F.min("delivered_final").over(later))).join(dates, "stock_id", "left")
+    own = F.filter("_invoiced", lambda on: F.col("_next").isNull() | (on < F.col("_next")))
+    d = d.withColumn("invoiced_on", F.array_max(own))
     recognised_on = F.when(
         F.col("invoiced_on").isNull(), F.col("delivered_final")
     ).otherwise(F.greatest("delivered_final", "invoiced_on"))

@@ -100,6 +100,18 @@ SCHEMAS: Mapping[str, StructType] = _Schemas({
         f"contract_signed_last_at {TS}, three_lights_at {TS}, second_key_at {TS}, "
         f"gps_validated_at {TS}, signoff_at {TS}, disbursed_first_at {TS}, disbursed_last_at {TS}"
     ),
+    "skus": _schema("sku string, make string, model_line string, model string, year int"),
+    "sale_invoices": _schema(f"invoice_id bigint, stock_id string, vin string, kind string, amount {MONEY}, invoiced_on date"),
+    "commission_sheets": _schema(
+        f"line_id bigint, sheet string, vin string, project string, contract_on string, disbursed_on string, loaded_on string, "
+        f"commission {MONEY}, file_status string, invoice_requested string, invoice_requested_on string, invoice_received string, "
+        f"invoice_received_on string, payment string, paid_on string, released_on string"
+    ),
+    "vehicle_files": _schema(
+        f"file_id bigint, asset_id string, status string, created_at {TS}, changed_at {TS}, "
+        f"reviews array<struct<status: string, reason: string, created_at: {TS}, reviewed_at: {TS}>>, "
+        f"events array<struct<event_name: string, happened_at: {TS}>>"
+    ),
 })
 
 # Manual return corrections kept as a CSV file: ids stay text, the date is typed.

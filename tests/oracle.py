@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "listings", "offers", "guide_prices", "inventory_history", "page_views", "opportunities",
     "interests", "appointments", "booking_history", "ledger_lines", "leads", "formalization",
+    "skus", "sale_invoices", "commission_sheets", "vehicle_files",
 )
 
 
