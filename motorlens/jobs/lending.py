@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.config import LENDING, LendingConfig
+from motorlens.jobs.context import data_end
 from motorlens.plans import agencies as ag
-from motorlens.plans import assistant, commissions
+from motorlens.plans import assistant, commissions, loan_files
 from motorlens.plans import lending as ld
 from motorlens.sources.tables import Tables
 
@@ -130,3 +131,14 @@ def lead_overview(
         messages,
         ag.agency_onboarding(facts, ag.latest_tickets(tickets, crosswalk)),
     )
+
+
+def commission_exceptions(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Dealer commissions that were paid wrongly, are overdue or are missing."""
+    t = Tables(spark, data_dir)
+    return loan_files.commission_exceptions(t.commission_sheets, t.formalization, as_of or data_end(t), days)
+
+
+def file_review_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How document files of financed cars get through review, per month of creation."""
+    return loan_files.file_review_flow(Tables(spark, data_dir).vehicle_files)

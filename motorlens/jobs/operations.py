@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.jobs.context import Bookings, data_end
+from motorlens.jobs import bookings as jb
+from motorlens.jobs import demand as jd
+from motorlens.jobs import inventory as ji
+from motorlens.jobs import sales as js
+from motorlens.plans import audits
 from motorlens.plans import booking_metrics as bm
+from motorlens.plans.bookings import BOOKING_FACT_COLUMNS
 from motorlens.plans.clean import CLEAN_BOOKING_COLUMNS, clean_rows
 from motorlens.session import workspace
 from motorlens.sources import sinks, snapshots
@@ -24,7 +30,7 @@ def clean_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Typed, normalized booking history; rows without a stock id go to quarantine."""
     out = out_dir or workspace(spark, "tables")
     rows = clean_rows(Tables(spark, data_dir).booking_history)
-    sinks.write_version(rows.where(F.col("stock_id").isNull()), f"{out}/booking_quarantine")
+    sinks.replace_table(spark, rows.where(F.col("stock_id").isNull()), f"{out}/booking_quarantine")
     return sinks.replace_table(
         spark, rows.where(F.col("stock_id").isNotNull()).select(*CLEAN_BOOKING_COLUMNS), f"{out}/clean_bookings"
     )
@@ -61,7 +67,7 @@ EXPORT_COLUMNS = (
 
 def export_booking_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Booking facts with category and bucket, plus monthly sell-through, exported as
-    Parquet, CSV and JSON in one atomic version; returns the Parquet copy read back."""
+    Parquet, CSV and JSON; returns the Parquet copy read back."""
     b = Bookings(spark, data_dir)
     cats = b.classified.select("booking_id", "category", "bucket")
     facts = b.facts.join(cats, "booking_id", "left").select(*EXPORT_COLUMNS)
@@ -97,3 +103,29 @@ def inventory_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | N
     if last is not None:
         snapshot_upsert.merge_load(spark, ih.where(F.col("day") == F.lit(last)), path, "snapshot")
     return snapshot_upsert.read(spark, path)
+
+
+def audit_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that joins between the tables would drop, per link."""
+    return audits.audit_links(Tables(spark, data_dir), audits.LINKS)
+
+
+FEEDS = {
+    "marketplace_funnel": jd.marketplace_funnel,
+    "dealer_scorecard": jd.dealer_scorecard,
+    "booking_facts": lambda spark, data_dir: Bookings(spark, data_dir).facts.select(*BOOKING_FACT_COLUMNS),
+    "booking_sla": jb.booking_sla,
+    "current_inventory": ji.current_inventory,
+    "average_inventory": ji.average_inventory,
+    "dealer_daily_views": jd.dealer_daily_views,
+    "appointment_kpis": jd.appointment_kpis,
+    "price_bands": ji.price_bands,
+    "purchase_volume": js.purchase_volume,
+}
+NULL_LIMITS = {("booking_facts", "stock_id"): 10, ("booking_facts", "vin"): 10, ("booking_facts", "email"): 10, ("current_inventory", "list_price"): 10}
+
+
+def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, limits=None) -> DataFrame:
+    """Refreshes the tables behind the dashboard and reports how complete each one is."""
+    feeds = {name: job(spark, data_dir) for name, job in FEEDS.items()}
+    return audits.refresh_feeds(spark, feeds, out_dir or workspace(spark, "dashboard"), NULL_LIMITS if limits is None else limits)

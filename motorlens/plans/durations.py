@@ -102,7 +102,7 @@ def publication_spells(inventory_history: DataFrame) -> DataFrame:
     """Runs of consecutive days on which a stock was published, with the break and the price change
     before each. Rows are reduced to one per stock and day first, so repeated ones cost little."""
     rows = snapshot_rows(inventory_history)
-    last_day = rows.agg(F.max("day").alias("last_day"))
+    last_day = rows.agg(F.max("day")).first()[0]
     days = rows.where((F.col("published") == 1) & F.col("status").isin(*LIVE_STATUSES) & F.col("stock_id").isNotNull()).groupBy("stock_id", "day").agg(
         F.min("list_price").alias("price")
     )
@@ -113,11 +113,11 @@ def publication_spells(inventory_history: DataFrame) -> DataFrame:
         F.min(F.struct("day", "price"))["price"].alias("first_price"), F.max(F.struct("day", "price"))["price"].alias("last_price"),
     )
     in_order = Window.partitionBy("stock_id").orderBy("started_on")
-    return runs.crossJoin(F.broadcast(last_day)).select(  # one row
+    return runs.select(
         "stock_id", F.row_number().over(in_order).alias("spell"), "started_on", "ended_on", "days",
         (F.datediff("started_on", F.lag("ended_on").over(in_order)) - 1).alias("days_off"),
         (F.col("first_price") - F.lag("last_price").over(in_order)).cast("decimal(20,2)").alias("price_change"),
-        (F.col("ended_on") == F.col("last_day")).alias("is_live"),
+        (F.col("ended_on") == F.lit(last_day)).alias("is_live"),
     )
 
 

@@ -1,16 +1,7 @@
-"""Writers: versioned table replacement, multi-format report exports, dated snapshots.
-
-Tables are replaced without deleting anything: every write goes to a new version folder
-``{path}/_v=<sortable id>`` and readers take the newest version whose ``_SUCCESS`` marker
-exists. A writer that dies half-way leaves an incomplete folder that no reader picks, so
-the previous version stays current until the next complete write.
-"""
+"""Writers: replaced tables, report exports in several formats and intermediate tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlens.session import fresh_workspace, workspace
@@ -21,63 +12,10 @@ def job_table(spark: SparkSession, name: str) -> str:
     return workspace(spark, f"tables/{name}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _new_version() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"_v={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Newest complete version folder of a versioned table, or None."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True
-    )
-    for name in names:
-        if name.startswith("_v=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
-        ):
-            return f"{path.rstrip('/')}/{name}"
-    return None
-
-
-def write_version(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version of the table at ``path``; returns the version folder."""
-    target = f"{path.rstrip('/')}/{_new_version()}"
-    writer = df.write.format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(target)
-    return target
-
-
-def replace_table(
-    spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", **options
-) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as read back."""
-    target = write_version(df, path, fmt, **options)
-    reader = spark.read.schema(df.schema).format(fmt)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(target)
-
-
-def read_table_version(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """The current version of a versioned table, or None when nothing complete exists."""
-    v = current_version(spark, path)
-    if v is None:
-        return None
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(v)
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path``, in place of an earlier one, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Options that keep dates and timestamps unambiguous in text formats; NULL stays empty
@@ -92,23 +30,23 @@ TEXT_OPTIONS = {
 def export_tables(
     spark: SparkSession, tables: dict[str, DataFrame], path: str, formats=("parquet", "csv", "json")
 ) -> str:
-    """Write report tables in several formats as one new export version.
+    """Write report tables to ``{path}/{format}/{table}``, in place of earlier ones.
 
-    Layout: ``{path}/_v=<id>/{format}/{table}``. The version becomes current only after
-    every table and format is written, so a consumer never sees a half-written export.
+    Each table is computed once if Parquet comes first; the other formats are written from that copy.
     """
-    root = f"{path.rstrip('/')}/{_new_version()}"
+    root = path.rstrip("/")
     for name, df in tables.items():
+        written = None
         for fmt in formats:
-            w = df.write.format(fmt)
+            w = (df if written is None else written).write.mode("overwrite").format(fmt)
             if fmt == "csv":
                 w = w.option("header", True)
             if fmt in ("csv", "json"):
                 for k, v in TEXT_OPTIONS.items():
                     w = w.option(k, v)
             w.save(f"{root}/{fmt}/{name}")
-    fs, _ = _fs(spark, root)
-    fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_SUCCESS"), False).close()
+            if fmt == "parquet":
+                written = read_export(spark, root, name, df.schema, fmt)
     return root
 
 

@@ -1,9 +1,9 @@
 """Upsert of incoming booking rows into the clean bookings table, keyed by booking id.
 
-The table is merge-on-read: each micro-batch N writes its normalized rows to partition
-``batch=N`` (a replay rewrites the same partition), and the table is the newest row per
-booking id over all batches. Rows without a stock id go to a quarantine table with the
-same layout.
+The table holds one row per booking id, in partitions by a hash of the id. Each micro-batch is
+merged with the stored rows of the partitions that it touches, and only these are replaced. A row
+keeps the number of its batch, so a replay changes nothing. Rows without a stock id go to a
+quarantine table with the same layout.
 """
 
 from __future__ import annotations
@@ -15,21 +15,28 @@ from motorlens.operators.ranking import top_by_struct
 from motorlens.plans.clean import CLEAN_BOOKING_COLUMNS, clean_rows
 from motorlens.session import ensure_checkpoint_dir
 from motorlens.sources.schemas import SCHEMAS
-from motorlens.streaming.common import overwrite_partitions, state_dir, stream_source
+from motorlens.sources.sinks import materialize
+from motorlens.streaming.common import exists, overwrite_partitions, state_dir, stream_source
 
 
-def process_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    rows = clean_rows(batch).withColumn("batch", F.lit(batch_id))
-    accepted = rows.where(F.col("stock_id").isNotNull()).drop("reason")
-    rejected = rows.where(F.col("stock_id").isNull())
-    overwrite_partitions(accepted, table, ["batch"])
-    overwrite_partitions(rejected, quarantine, ["batch"])
+PARTITIONS = 64
+
 
+def merge_rows(rows: DataFrame, table: str) -> None:
+    """Puts ``rows`` into the table, in place of rows with the same booking id from earlier batches."""
+    spark = rows.sparkSession
+    merged = rows.withColumn("part", F.pmod(F.xxhash64("booking_id"), F.lit(PARTITIONS)).cast("int"))
+    if exists(spark, table):
+        touched = [r.part for r in merged.select("part").distinct().collect()]  # PARTITIONS at most
+        merged = merged.unionByName(spark.read.schema(merged.schema).parquet(table).where(F.col("part").isin(touched)))
+    newest = top_by_struct(merged, ["part", "booking_id"], ["batch"], [c for c in rows.columns if c not in ("booking_id", "batch")] + ["batch"])
+    overwrite_partitions(materialize(spark, newest, "merged_bookings"), table, ["part"])
 
-def latest_rows(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The newest row per booking id over all written batches."""
-    log = spark.read.parquet(path)
-    return top_by_struct(log, ["booking_id"], ["batch"], [c for c in columns if c != "booking_id"]).select(*columns)
+
+def process_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+    rows = clean_rows(batch).withColumn("batch", F.lit(batch_id))
+    merge_rows(rows.where(F.col("stock_id").isNotNull()).drop("reason"), table)
+    merge_rows(rows.where(F.col("stock_id").isNull()), quarantine)
 
 
 def run(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
@@ -45,8 +52,8 @@ def run(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
         .start()
         .awaitTermination()
     )
-    return latest_rows(spark, table, CLEAN_BOOKING_COLUMNS)
+    return spark.read.parquet(table).select(*CLEAN_BOOKING_COLUMNS)
 
 
 def quarantined(spark: SparkSession, work: str) -> DataFrame:
-    return latest_rows(spark, f"{work}/quarantine", (*CLEAN_BOOKING_COLUMNS, "reason"))
+    return spark.read.parquet(f"{work}/quarantine").select(*CLEAN_BOOKING_COLUMNS, "reason")

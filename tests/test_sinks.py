@@ -33,12 +33,12 @@ def test_export_round_trip_keeps_nulls(spark):
     assert not any("NaT" in r[0] for r in text)
 
 
-def test_replace_table_keeps_one_current_version(spark):
+def test_replace_table_leaves_the_new_rows_only(spark):
     path = tempfile.mkdtemp(prefix="tbl-") + "/t"
     sinks.replace_table(spark, _frame(spark), path)
     second = sinks.replace_table(spark, _frame(spark).where("booking_id = 'b1'"), path)
     assert second.count() == 1
-    assert sinks.read_table_version(spark, path).count() == 1
+    assert spark.read.parquet(path).count() == 1
 
 
 def test_snapshot_reuses_fresh_copy_and_recomputes_when_forced(spark):
@@ -74,22 +74,8 @@ def test_cutoff_is_eleven_in_mexico_city():
 def test_clean_bookings_splits_every_row_once(spark, sf0001):
     out_dir = tempfile.mkdtemp(prefix="clean-")
     accepted = jo.clean_bookings(spark, sf0001, out_dir)
-    quarantine = sinks.read_table_version(spark, f"{out_dir}/booking_quarantine")
+    quarantine = spark.read.parquet(f"{out_dir}/booking_quarantine")
     raw = spark.read.parquet(f"{sf0001}/booking_history.parquet").select("booking_id").distinct().count()
     assert accepted.count() + quarantine.count() == raw
     assert accepted.where(F.col("stock_id").isNull()).count() == 0
     assert quarantine.where(F.col("reason") != "missing_stock_id").count() == 0
-
-
-def test_incomplete_version_is_never_current(spark):
-    import os
-
-    path = tempfile.mkdtemp(prefix="tbl-") + "/t"
-    sinks.replace_table(spark, _frame(spark), path)
-    # A writer that died half-way: a newer version folder without its success marker.
-    broken = os.path.join(path, "_v=99991231T000000000000-dead")
-    os.makedirs(broken)
-    open(os.path.join(broken, "part-0.parquet"), "w").close()
-    current = sinks.current_version(spark, path)
-    assert current is not None and "dead" not in current
-    assert sinks.read_table_version(spark, path).count() == 3

@@ -91,3 +91,15 @@ def test_revised_load_replaces_and_other_loads_merge(spark):
     assert stored() == [(0, 8000)]
     snapshot_upsert.merge_load(spark, load(1, 7000), table, "evening")
     assert stored() == [(1, 8000)]
+
+
+def test_later_batches_replace_rows_of_the_same_booking(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/booking_history.parquet").where("stock_id IS NOT NULL").dropDuplicates(["booking_id"]).limit(50).cache()
+    one = rows.orderBy("booking_id").limit(1)
+    table, rejected = str(tmp_path / "t"), str(tmp_path / "r")
+    for number, batch in enumerate([rows, one.withColumn("customer_name", F.lit("x")).withColumn("stock_id", F.lit(77.0)), one.limit(0)]):
+        booking_upsert.process_batch(batch, number, table, rejected)
+    booking_upsert.process_batch(rows, 0, table, rejected)  # a replay
+    stored = {r.booking_id: r.stock_id for r in spark.read.parquet(table).collect()}
+    assert spark.read.parquet(table).count() == len(stored) == rows.count()
+    assert stored[one.first().booking_id] == "77" and list(stored.values()).count("77") == 1
