@@ -103,3 +103,16 @@ def test_regional_breakdown_sums_to_buckets(spark, sf001):
     a = {(r["bucket"], r["month"]): r["d"] for r in by_region.groupBy("bucket", "month").agg(F.sum("deliveries").alias("d")).collect()}
     b = {(r["bucket"], r["month"]): r["deliveries"] for r in total.collect()}
     assert a == b
+
+
+def test_return_overrides_from_a_file(spark, sf0001, tmp_path):
+    """A corrected return date reaches the outcomes of the booking it names."""
+    from motorlens.jobs.context import Bookings
+
+    one = Bookings(spark, sf0001).outcomes.where("delivered = 1 AND returned = 0 AND email IS NOT NULL AND stock_id IS NOT NULL").orderBy("booking_id").first()
+    path = tmp_path / "overrides.csv"
+    path.write_text(f"stock_id,email,returned_on,dealer\n{one.stock_id}.0, {one.email.upper()} ,2026-06-30,\n")
+    outcomes = Bookings(spark, sf0001, overrides_path=str(path)).outcomes
+    changed = outcomes.where(outcomes.booking_id == one.booking_id).first()
+    assert (changed.returned, str(changed.returned_on), changed.any_cancel) == (1, "2026-06-30", 1)
+    assert outcomes.count() == Bookings(spark, sf0001).outcomes.count()

@@ -114,3 +114,22 @@ def test_assistant_funnel_counts_messages_that_went_out(spark):
         "month": DAY(2026, 1, 1), "scored": 2, "sent": 1, "answered": 1, "simulation_created": 0, "simulation_chosen": 0,
         "handoff_started": 0, "handoff_completed": 0, "decided": 1,
     }
+
+
+def test_commission_day_counts(spark):
+    dates = "contract_on date, disbursed_on date, loaded_on date, released_on date, invoice_requested_on date, invoice_received_on date, paid_on date"
+    days = [DAY(2026, 1, d) for d in (1, 3, 6, 10, 15, 21, 28)]
+    ledger = spark.createDataFrame([("V1", "active", *days), ("V2", "history", None, days[1], *[None] * 4, days[6])], f"vin string, source string, {dates}")
+    got = {r["vin"]: tuple(r)[2:] for r in commissions.commission_sla(ledger).collect()}
+    assert got == {"V1": (2, 3, 4, 5, 6, 13), "V2": (None,) * 6}
+
+
+def test_assistant_rows_belong_to_the_project(spark):
+    leads = spark.createDataFrame(
+        [("1", "u", "P", "A1"), ("1b", "u", "P", "A1"), ("2", "v", "P", None), ("3", "w", "other", "A1")], "lead_id string, user_id string, project string, profiling_status string"
+    )
+    events = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b"), ("3", "c"), (None, "d")], "lead_id string, event_name string")
+    assert [tuple(r) for r in assistant.assistant_events(events, leads, "P").collect()] == [("1", "a"), ("1", "a")]
+    messages = spark.createDataFrame([("u", AT(2026, 1, 1)), ("u", AT(2026, 1, 3)), ("v", AT(2026, 1, 2)), ("w", AT(2026, 1, 3))], "user_id string, created_at timestamp_ntz")
+    got = assistant.assistant_messages(messages, leads, "P", since="2026-01-02").collect()
+    assert sorted(tuple(r) for r in got) == [("u", AT(2026, 1, 3)), ("v", AT(2026, 1, 2))]
