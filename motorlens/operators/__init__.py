@@ -2,8 +2,6 @@
 
 from motorlens.operators.aggregates import (
     bucket_shares,
-    daily_average,
-    duration_stats,
     event_counts,
     subtotals,
 )
@@ -29,9 +27,7 @@ __all__ = [
     "bucketed_as_of",
     "bucket_shares",
     "correct_ids",
-    "daily_average",
     "dedup_known_keys",
-    "duration_stats",
     "event_counts",
     "group_extremes",
     "latest_per_key",

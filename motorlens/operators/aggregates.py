@@ -38,21 +38,6 @@ def event_counts(
     return exploded.groupBy(*by, bucket.alias(period_col)).agg(*counts)
 
 
-def duration_stats(
-    df: DataFrame, by: Sequence[str], value: str, prefix: str = ""
-) -> DataFrame:
-    """Count, mean, exact P25/median/P75 (linear interpolation) and maximum of ``value``."""
-    v = F.col(value)
-    return df.groupBy(*by).agg(
-        F.count(v).alias(f"{prefix}n"),
-        F.avg(v.cast("double")).alias(f"{prefix}mean"),
-        F.percentile(v, F.lit(0.25)).alias(f"{prefix}p25"),
-        F.percentile(v, F.lit(0.5)).alias(f"{prefix}median"),
-        F.percentile(v, F.lit(0.75)).alias(f"{prefix}p75"),
-        F.max(v).alias(f"{prefix}max"),
-    )
-
-
 def subtotals(
     df: DataFrame,
     levels: Sequence[str],
@@ -106,16 +91,6 @@ def banded_shares(banded: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def daily_average(
-    counts: DataFrame, by: Sequence[str], day: str, measure: str, period: str = "month"
-) -> DataFrame:
-    """Average of a per-day measure over the days present in each period."""
-    return counts.groupBy(*by, F.trunc(F.col(day), period).alias(period)).agg(
-        F.count(F.lit(1)).alias("days"), F.sum(measure).alias(measure),
-        F.avg(measure).alias(f"avg_{measure}"),
-    )
-
-
 def exact_median(df: DataFrame, group: str, value: str, name: str, bucket_width: float = 1.0) -> DataFrame:
     """Exact median of the non-NULL values of each group; the mean of the middle two if even.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlens.operators.intervals import covering_ranges, ranges_with
 from motorlens.operators.ranking import top_by_struct
 
 
@@ -147,11 +148,13 @@ def join_periods(
 ) -> DataFrame:
     """Join each row to the periods whose inclusive [start, end] holds its date.
 
-    Every period is spelled out as its days, so this is an ordinary join on the day for any
-    number of periods.
+    Periods are covered by a few day ranges each, whatever their length, so this is an ordinary
+    join on ranges for any number of periods.
     """
-    days = periods.withColumn("_day", F.explode(F.sequence(F.col(start).cast("date"), F.col(end).cast("date"))))
-    return df.join(days, F.to_date(df[date_col]) == days["_day"], "inner").drop("_day")
+    days = covering_ranges(F.unix_date(F.col(start).cast("date")), F.unix_date(F.col(end).cast("date")) + 1)
+    covered = periods.withColumn("_range", F.explode(days))
+    placed = df.withColumn("_range", F.explode(ranges_with(F.unix_date(F.to_date(df[date_col])))))
+    return placed.join(covered, "_range").drop("_range")
 
 
 def snapshot_on_date(

@@ -5,9 +5,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from motorlens.operators.filters import exclude_internal, in_period, recode, trailing
-from motorlens.operators.joins import join_periods, snapshot_on_date
+from motorlens.operators.filters import exclude_internal, in_period, ordered_extract, recode, trailing
+from motorlens.operators.joins import federated_join, join_latest, join_periods, missing_from, restrict_to, snapshot_on_date
+from motorlens.operators.sets import union_keys
 from motorlens.plans.bookings import channel_universe, dealer_map
+from motorlens.sources.tables import load_table
 
 d = dt.date
 
@@ -52,7 +54,7 @@ def test_periods_and_recode(spark):
 
 def test_channel_universe_variants(spark):
     bookings = spark.createDataFrame(
-        [("EAAS-1", "1", "V1", 0), ("b2", "2", "V2", 1), ("b3", "3", "VX", 1), ("b4", "9", None, 0)],
+        [("CH-1", "1", "V1", 0), ("b2", "2", "V2", 1), ("b3", "3", "VX", 1), ("b4", "9", None, 0)],
         "booking_id string, stock_id string, vin string, b2b int",
     )
     listings = spark.createDataFrame(
@@ -63,10 +65,10 @@ def test_channel_universe_variants(spark):
     def ids(variant, **kw):
         return sorted(r[0] for r in channel_universe(bookings, variant, listings, purchased, **kw).select("booking_id").collect())
 
-    assert ids("current") == ["EAAS-1", "b2"]
-    assert ids("current", id_prefix="b4") == ["EAAS-1", "b2", "b4"]
-    assert ids("ledger") == ["EAAS-1", "b2"]
-    assert ids("legacy") == ["EAAS-1"]
+    assert ids("current") == ["CH-1", "b2"]
+    assert ids("current", id_prefix="b4") == ["CH-1", "b2", "b4"]
+    assert ids("ledger") == ["CH-1", "b2"]
+    assert ids("legacy") == ["CH-1"]
 
 
 def test_dealer_map_walks_the_chain(spark):
@@ -100,3 +102,26 @@ def test_masked_vendor_falls_back_to_dealer_prefix(spark):
     assert plain == {"11": True, "12": False, "13": False}
     fallback = {r["stock_id"]: r["from_consignment"] for r in purchased_stocks(ledger, listings=listings, dealer_prefix="arrendadora").collect()}
     assert fallback == {"11": True, "12": True, "13": False}
+
+
+def test_key_operators_with_repeated_and_null_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, n int")
+    keys = spark.createDataFrame([("b",), ("b",), ("c",), (None,)], "k string")
+
+    def found(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    assert found(restrict_to(rows, keys, ["k"])) == [("b", 2), ("b", 3)]
+    assert found(missing_from(rows, keys, ["k"])) == [("a", 1), (None, 4)]
+    assert found(union_keys(keys, rows.select("k"))) == [("a",), ("b",), ("c",)]
+    log = spark.createDataFrame([("b", 1, "old"), ("b", 2, "new"), ("c", 9, "x")], "k string, at int, v string")
+    assert found(join_latest(rows, log, "k", ["at"], ["v"])) == [("a", 1, None), ("b", 2, "new"), ("b", 3, "new"), (None, 4, None)]
+    assert found(federated_join(rows, log.where("at = 1").drop("at"), ["k"])) == [("a", 1, None), ("b", 2, "old"), ("b", 3, "old"), (None, 4, None)]
+    assert [r.n for r in ordered_extract(rows, [F.desc("n")], limit=2).collect()] == [4, 3]
+
+
+def test_loaded_table_takes_the_logical_schema(spark, tmp_path):
+    spark.createDataFrame([("7", "x"), ("no number", "y")], "Id string, other string").write.parquet(str(tmp_path / "t"))
+    schema = spark.createDataFrame([], "listing_id long, status string").schema
+    got = load_table(spark, str(tmp_path / "t"), schema, {"Id": "listing_id"})
+    assert got.schema.simpleString() == schema.simpleString() and sorted(map(tuple, got.collect()), key=str) == [(7, None), (None, None)]
