@@ -7,28 +7,43 @@ logarithm of the longest way) every node hangs directly from the smallest node o
 component. The loop ends when a round changes nothing, however many rounds that takes.
 
 Each round is written once to the shared checkpoint folder and read back, which keeps the plan
-short and lets a lost executor read files instead of computing again. A node with very many
-neighbours is only ever aggregated and joined, never gathered in one task.
+short and lets a lost executor read files instead of computing again. Links are dealt into slices
+by their far end, so a node with very many neighbours is aggregated and joined in as many tasks
+as there are slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.sources.sinks import materialize
 
+SLICES = 64
+
+
+def with_group_minimum(rows: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``, the smallest ``value`` of the row's ``key``; rows with a null key or value go.
+
+    Rows meet the minimum by key and slice of the value. A key has one row for each of its slices
+    at most, so neither the window nor the join holds a large group in one task.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(value), F.lit(SLICES)))
+    parts = sliced.where(F.col(value).isNotNull()).groupBy(key, "_slice").agg(F.min(value).alias(out))
+    smallest = parts.withColumn(out, F.min(out).over(Window.partitionBy(key)))
+    return sliced.join(smallest, [key, "_slice"]).drop("_slice")
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    nearest = with_group_minimum(both, "u", "v", "m").where("v > u")
+    return nearest.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(smallest.withColumnRenamed("m", "v")).distinct()
+    # Of u's links, the one to its smallest neighbour stays and the others move to their far end.
+    nearest = with_group_minimum(edges, "u", "v", "m")
+    return nearest.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -57,6 +72,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes adds one link for each of them.
     """
     known = edges.select("node", "key").dropna().distinct()
-    first = known.groupBy("key").agg(F.min("node").alias("b"))
-    found = linked_components(known.join(first, "key").select(F.col("node").alias("a"), "b"))
+    found = linked_components(with_group_minimum(known, "key", "node", "b").select(F.col("node").alias("a"), "b"))
     return known.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
