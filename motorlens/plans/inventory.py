@@ -95,21 +95,29 @@ def latest_guide(guide_prices: DataFrame, floor: int) -> DataFrame:
     ).select("sku", F.col("sale_price").alias("guide_sale"), F.col("buy_price").alias("guide_buy"))
 
 
-def latest_value(rows: DataFrame, key: str, day: str, value: str, out: str) -> DataFrame:
-    """Value on the latest day where it is set (ties on a day: the larger)."""
-    return top_by_struct(
-        rows.where(F.col(value).isNotNull()), [key], [day, value], [value]
-    ).withColumnRenamed(value, out)
-
+def stock_summary(rows: DataFrame) -> DataFrame:
+    """What the snapshots tell about each stock, in one pass over ``snapshot_rows``.
 
-def latest_published_attr(rows: DataFrame, value: str, out: str) -> DataFrame:
-    """``value`` of the latest published day where it is set (ties: alphabetically first)."""
-    per_day = (
-        rows.where((F.col("published") == 1) & F.col(value).isNotNull())
-        .groupBy("stock_id", "day")
-        .agg(F.min(value).alias(out))
+    km, market_price: the value on the latest day that has one (the larger of a day);
+    last_region, last_hub: that of the latest published day that has one (alphabetically first of
+    a day); first_published_on, last_published_on: first and last published day.
+    """
+    published = F.col("published") == 1
+    days = rows.groupBy("stock_id", "day").agg(
+        F.max("km").alias("km"),
+        F.max("market_price").alias("market_price"),
+        F.min(F.when(published, F.col("region"))).alias("last_region"),
+        F.min(F.when(published, F.col("hub"))).alias("last_hub"),
+        F.max(published).alias("_published"),
+    )
+    latest = [
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("day"))).alias(c)
+        for c in ("km", "market_price", "last_region", "last_hub")
+    ]
+    published_day = F.when(F.col("_published"), F.col("day"))
+    return days.groupBy("stock_id").agg(
+        *latest, F.min(published_day).alias("first_published_on"), F.max(published_day).alias("last_published_on")
     )
-    return top_by_struct(per_day, ["stock_id"], ["day"], [out])
 
 
 def current_listings(listings: DataFrame, cfg: MarketplaceConfig = MARKETPLACE) -> DataFrame:
@@ -147,16 +155,13 @@ def current_inventory(
         "created_at",
         "updated_at",
     )
-    rows = snapshot_rows(inventory_history)
-    market = latest_value(rows, "stock_id", "day", "market_price", "market_price")
-    hub = latest_published_attr(rows, "hub", "last_hub")
-    span = publication_span(inventory_history)
+    history = stock_summary(snapshot_rows(inventory_history)).select(
+        F.col("stock_id").alias("_stock"), "market_price", "last_hub", "first_published_on"
+    )
     j = (
         cur.join(latest_offer(offers), "listing_id", "left")
         .join(latest_guide(guide_prices, cfg.guide_price_floor), "sku", "left")
-        .join(market.withColumnRenamed("stock_id", "_stock"), "_stock", "left")
-        .join(hub.withColumnRenamed("stock_id", "_stock"), "_stock", "left")
-        .join(span.withColumnRenamed("stock_id", "_stock"), "_stock", "left")
+        .join(history, "_stock", "left")
     )
     status = F.upper(F.col("status"))
     return j.select(
@@ -454,22 +459,15 @@ def historical_car_meta(
     rows = snapshot_rows(inventory_history)
     if stock_ids is not None:
         rows = rows.join(stock_ids.select("stock_id").distinct(), "stock_id", "left_semi")
-    stocks = rows.select("stock_id").distinct()
-    km = latest_value(rows, "stock_id", "day", "km", "km")
-    market = latest_value(rows, "stock_id", "day", "market_price", "market_price")
-    region = latest_published_attr(rows, "region", "last_region")
-    hub = latest_published_attr(rows, "hub", "last_hub")
-    first = rows.where(F.col("published") == 1).groupBy("stock_id").agg(F.min("day").alias("published_on"))
     dealer = top_by_struct(
         listings.select(F.col("stock_id").cast("string").alias("stock_id"), "updated_at", "listing_id", "dealer_id"),
         ["stock_id"],
         ["updated_at", "listing_id"],
         ["dealer_id"],
     )
-    out = stocks
-    for part in (km, market, region, hub, first, dealer):
-        out = out.join(part, "stock_id", "left")
-    return out.select("stock_id", "km", "market_price", "last_region", "last_hub", "published_on", "dealer_id")
+    return stock_summary(rows).join(dealer, "stock_id", "left").select(
+        "stock_id", "km", "market_price", "last_region", "last_hub", F.col("first_published_on").alias("published_on"), "dealer_id"
+    )
 
 
 def reconcile_inventory(listings: DataFrame, inventory_history: DataFrame) -> DataFrame:
