@@ -49,6 +49,9 @@ def test_stream_daily_views_matches_batch_and_restarts(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
     assert ("1", dt.date(2025, 3, 1), 2, 2) in got
     assert ("1", dt.date(2025, 2, 20), 1, 1) in got
+    # The second batch added to the stock-days of its new rows only; visitor v1 of the repeated row isn't new.
+    late = spark.read.parquet(f"{work}/added").where("batch = 1")
+    assert {(r.stock_id, r.day.day, r.views, r.visitors) for r in late.collect()} == {("1", 20, 1, 1), ("2", 2, 1, 1), ("3", 3, 1, 1)}
 
 
 def test_booking_upsert_is_idempotent(spark, sf0001):
