@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.jobs.context import Bookings, data_end
+from motorlens.operators.filters import in_period
+from motorlens.plans import audience
 from motorlens.plans import booking_metrics as bm
 from motorlens.plans import bookings as bk
 from motorlens.plans import demand as dm
@@ -213,3 +215,10 @@ def listing_lifecycle(spark: SparkSession, data_dir: str, cfg: MarketplaceConfig
 def site_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Monthly visits to the car pages: length, pages and cars."""
     return durations.site_visits(Tables(spark, data_dir).page_views, gap_minutes)
+
+
+def dealer_shared_viewers(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Estimated number of viewers that each two dealers share, between two dates (inclusive)."""
+    t = Tables(spark, data_dir)
+    views = in_period(t.page_views, "viewed_at", start, end)
+    return audience.shared_viewers(audience.dealer_viewers(views, t.listings))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from motorlens.jobs import bookings as jb
 from motorlens.jobs import demand as jd
+from motorlens.operators.graph import linked_components, with_group_minimum
+from motorlens.plans import audience
 from motorlens.plans.identity import visitor_identity_graph
 
 
@@ -92,3 +94,59 @@ def test_person_viewers_never_exceed_visitors(spark, sf0001):
     assert df.where(F.col("persons") > F.col("visitors")).count() == 0
     pv = spark.read.parquet(os.path.join(sf0001, "page_views.parquet")).where(F.col("stock_id").isNotNull())
     assert df.count() == pv.select("stock_id", F.trunc(F.to_date("viewed_at"), "month")).distinct().count()
+
+
+def test_a_node_with_many_neighbours_is_spread_over_tasks(spark):
+    links = spark.range(1, 3001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = with_group_minimum(links, "a", "b", "m").groupBy(F.spark_partition_id(), "m").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 8 and {r.m for r in tasks} == {1} and max(r["count"] for r in tasks) < 1000
+    found = linked_components(links).collect()
+    assert len(found) == 3001 and {r.label for r in found} == {0}
+
+
+def test_shared_viewers_equal_exact_counts(spark, sf001):
+    rows = {(r.dealer_a, r.dealer_b): r for r in jd.dealer_shared_viewers(spark, sf001).collect()}
+    viewers = {}
+    pv = spark.read.parquet(os.path.join(sf001, "page_views.parquet")).select(F.regexp_extract("stock_id", r"\d+", 0).cast("long").alias("stock_id"), "visitor_id")
+    listings = spark.read.parquet(os.path.join(sf001, "listings.parquet")).select("stock_id", "dealer_id").dropna()
+    for dealer, visitor in pv.join(listings, "stock_id").select("dealer_id", "visitor_id").distinct().collect():
+        viewers.setdefault(dealer, set()).add(visitor)
+    assert set(rows) == {(a, b) for a in viewers for b in viewers if a < b}
+    inside = 0
+    for (a, b), r in rows.items():
+        x, y = viewers[a], viewers[b]
+        assert abs(r.viewers_a - len(x)) <= 0.05 * len(x) and abs(r.viewers_b - len(y)) <= 0.05 * len(y)
+        assert abs(r.shared - len(x & y)) <= 0.05 * len(x | y)
+        assert 0 <= r.shared_low <= r.shared <= r.shared_high
+        inside += r.shared_low - 1e-6 <= len(x & y) <= r.shared_high + 1e-6
+    assert inside >= 0.9 * len(rows)
+
+
+def test_large_sketches_keep_their_bounds(spark):
+    # Made-up dealers with 60,000 viewers each, of whom every next two share fewer.
+    views = spark.range(0, 60000).select(F.explode(F.sequence(F.lit(0), F.lit(11))).alias("d"), "id").select(
+        F.col("d").cast("string").alias("stock_id"), (F.col("id") + F.col("d") * F.col("d") * 500).cast("string").alias("visitor_id")
+    )
+    listings = spark.createDataFrame([(d, d) for d in range(12)] + [(None, 1), (3, None), (99, 99)], "stock_id long, dealer_id long")
+    rows = audience.shared_viewers(audience.dealer_viewers(views.unionByName(views.limit(100)), listings)).collect()
+    assert len(rows) == 66
+    inside = 0
+    for r in rows:
+        exact = max(0, 60000 - 500 * (r.dealer_b**2 - r.dealer_a**2))
+        assert abs(r.viewers_a - 60000) <= 3000 and abs(r.shared - exact) <= 0.05 * (120000 - exact)
+        inside += r.shared_low <= exact <= r.shared_high
+    assert inside >= 60
+
+
+def test_no_views_give_no_pairs(spark):
+    views = spark.createDataFrame([], "stock_id string, visitor_id string")
+    listings = spark.createDataFrame([(1, 1), (2, 2)], "stock_id long, dealer_id long")
+    assert audience.shared_viewers(audience.dealer_viewers(views, listings)).collect() == []
