@@ -229,3 +229,15 @@ def sell_through_forecast(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 def overlapping_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings of one car that different customers held at the same time."""
     return durations.overlapping_bookings(Bookings(spark, data_dir).facts)
+
+
+def channel_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bookings of the channel by each of its three definitions, and how many they dispute."""
+    b = Bookings(spark, data_dir)
+    return bk.channel_definitions(b.deduped, b.t.listings, b.purchased)
+
+
+def periods_to_date(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Quarter, year and last twelve months so far, against the same days a year earlier."""
+    b = Bookings(spark, data_dir)
+    return bm.periods_to_date(b.outcomes, as_of or data_end(b.t))

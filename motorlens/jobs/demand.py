@@ -222,3 +222,9 @@ def dealer_shared_viewers(spark: SparkSession, data_dir: str, start=None, end=No
     t = Tables(spark, data_dir)
     views = in_period(t.page_views, "viewed_at", start, end)
     return audience.shared_viewers(audience.dealer_viewers(views, t.listings))
+
+
+def views_of_gone_cars(spark: SparkSession, data_dir: str, as_of=None, months: int = 3) -> DataFrame:
+    """Cars that buyers still open although they are no longer published."""
+    t = Tables(spark, data_dir)
+    return dm.views_of_gone_cars(t.page_views, t.inventory_history, as_of or data_end(t), months)

@@ -53,7 +53,7 @@ def in_period(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
 def trailing(df: DataFrame, col: str, as_of, months: int) -> DataFrame:
     """Rows dated in the ``months`` before ``as_of``: add_months(as_of, -m) <= d < as_of."""
     a = F.lit(as_of).cast("date")
-    c = F.to_date(F.col(col))
+    c = F.col(col)  # compared as it is, so that the filter reaches the Parquet scan
     return df.where((c >= F.add_months(a, -months)) & (c < a))
 
 

@@ -1,10 +1,11 @@
 """Order-dependent operators that stay parallel when one key holds a third of all rows.
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one task. Here
-each key's timeline is cut into day buckets: rows are ordered within (key, day), and
-what earlier days contribute (a count, a last value) comes from a window over the
-aggregated (key, day) rows, which are few even for the hottest key. The results equal the
-single-window versions.
+each key's timeline is cut into buckets of an hour: rows are ordered within (key, hour), and
+what earlier hours contribute (a count, a last value) comes from a window over the
+aggregated (key, hour) rows, which are few even for the hottest key. So a key with very many
+rows on one day is spread as well. Dates without a time have one bucket a day. The results
+equal the single-window versions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 
 def _bucket(ts: str) -> Column:
-    return F.to_date(F.col(ts))
+    """Number of the hour, which never falls as ``ts`` rises."""
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(F.col(ts).cast("timestamp_ntz"))
 
 
 def running_count(
@@ -50,7 +52,7 @@ def adjacent_changes(df: DataFrame, key: str, ts: str, order: Sequence[str], val
     """Per key: how many adjacent pairs in (ts, *order) order have different ``value``.
 
     Order columns sort ascending with NULLs first, in the window and in the struct that
-    finds each day's first and last row alike.
+    finds each hour's first and last row alike.
     """
     f = df.withColumn("_b", _bucket(ts))
     w = Window.partitionBy(key, "_b").orderBy(F.col(ts), *order)
@@ -78,8 +80,8 @@ def bucketed_as_of(
     """For each event, the latest fact of the same key at or before the event time.
 
     Facts sort before events at equal time, and among facts by (fact_ts, *fact_order).
-    Within a (key, day) the last fact so far is taken with a window; the last fact of
-    earlier days comes from a window over per-day maxima.
+    Within a (key, hour) the last fact so far is taken with a window; the last fact of
+    earlier hours comes from a window over maxima per hour.
     """
     ev_cols = list(events.columns)
     fact = F.struct(*[F.col(v) for v in values])
@@ -96,26 +98,26 @@ def bucketed_as_of(
         F.lit(None).cast(ord_type).alias("_ord"), F.lit(None).cast(fact_type).alias("_fact"),
         F.struct(*[F.col(c) for c in ev_cols]).alias("_event"),
     )
-    both = tf.unionByName(te).withColumn("_b", F.to_date("_ts"))
+    both = tf.unionByName(te).withColumn("_b", _bucket("_ts"))
     w = (
         Window.partitionBy("_key", "_b")
         .orderBy("_ts", "_side", F.col("_ord").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     local = both.withColumn("_last", F.last("_fact", ignorenulls=True).over(w))
-    day_last = (
-        tf.withColumn("_b", F.to_date("_ts"))
+    bucket_last = (
+        tf.withColumn("_b", _bucket("_ts"))
         .groupBy("_key", "_b")
-        .agg(F.max_by("_fact", "_ord").alias("_day_fact"))
+        .agg(F.max_by("_fact", "_ord").alias("_bucket_fact"))
     )
     earlier = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     ev = local.where(F.col("_side") == 1)
     bucket_keys = ev.select("_key", "_b").distinct()
-    # An event day may have no facts; carry in the last fact of any earlier day.
-    days = bucket_keys.unionByName(day_last.select("_key", "_b")).distinct()
-    all_days = days.join(day_last, ["_key", "_b"], "left")
-    carry = all_days.select(
-        "_key", "_b", F.last("_day_fact", ignorenulls=True).over(earlier).alias("_carry")
+    # An event's hour may have no facts; carry in the last fact of any earlier one.
+    buckets = bucket_keys.unionByName(bucket_last.select("_key", "_b")).distinct()
+    all_buckets = buckets.join(bucket_last, ["_key", "_b"], "left")
+    carry = all_buckets.select(
+        "_key", "_b", F.last("_bucket_fact", ignorenulls=True).over(earlier).alias("_carry")
     )
     j = ev.join(carry, ["_key", "_b"], "left")
     chosen = F.coalesce(F.col("_last"), F.col("_carry"))

@@ -16,6 +16,7 @@ from motorlens.config import FINANCED_LABELS, MARKETPLACE, MarketplaceConfig
 from motorlens.functions.numeric import pct
 from motorlens.functions.time import month_start
 from motorlens.operators.aggregates import event_counts, subtotals
+from motorlens.operators.joins import join_periods
 from motorlens.plans.inventory import hub_type
 
 
@@ -238,6 +239,39 @@ def month_to_date_change(outcomes: DataFrame, as_of) -> DataFrame:
     return full.select("*", *changes)
 
 
+def periods_to_date(outcomes: DataFrame, as_of) -> DataFrame:
+    """Bookings, cancellations and deliveries of the quarter and the year so far and of the last
+    twelve months, each against the same days a year earlier.
+
+    Periods end on the day before ``as_of`` and overlap, so a day counts in several of them. One row
+    per period and metric; missing counts are 0.
+    """
+    last = F.date_sub(F.lit(as_of).cast("date"), 1)
+    starts = {"quarter_to_date": F.trunc(last, "quarter"), "year_to_date": F.trunc(last, "year"), "last_12_months": F.date_add(F.add_months(last, -12), 1)}
+    each = F.explode(F.array(*(F.struct(F.lit(name).alias("period"), start.alias("start"), last.alias("end")) for name, start in starts.items())))
+    periods = outcomes.sparkSession.range(1).select(each.alias("_p")).select("_p.*")
+    dated = periods.select("period", F.explode(F.array(F.lit(0), F.lit(12))).alias("back"), "start", "end").select(
+        "period", "back", *(F.add_months(c, -F.col("back")).alias(c) for c in ("start", "end"))
+    )
+
+    events = {
+        "gross_bookings": (F.col("booked_on"), None),
+        "booking_cancels": (F.col("cancelled_on"), _unique()),
+        "deliveries": (F.col("delivered_final"), None),
+        "returns": (F.col("returned_on"), None),
+    }
+    daily = event_counts(outcomes, [], events, period="day", period_col="day").withColumn("net_deliveries", F.col("deliveries") - F.col("returns"))
+    metrics = F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("n")) for m in MONTH_METRICS)))
+    counts = join_periods(daily, dated, "day").select("period", "back", metrics.alias("_m")).groupBy("period", "_m.metric").agg(
+        F.sum(F.when(F.col("back") == 0, F.col("_m.n"))).alias("value"), F.sum(F.when(F.col("back") > 0, F.col("_m.n"))).alias("year_before")
+    )
+    grid = periods.withColumn("metric", F.explode(F.array(*map(F.lit, MONTH_METRICS))))
+    full = grid.join(counts, ["period", "metric"], "left").select(
+        "period", "start", "end", "metric", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("value", "year_before"))
+    )
+    return full.withColumn("change_pct", pct(F.col("value") - F.col("year_before"), F.col("year_before")))
+
+
 SLA_MEASURES = {
     "to_delivery": "delivered_final",
     "to_any_cancel": "any_cancel_on",

@@ -465,15 +465,17 @@ def resolve_region(
     return df.withColumn("region", region).withColumn("region_source", source).drop("_stock_region", "_dealer_region")
 
 
-def channel_universe(
+CHANNEL_VARIANTS = ("current", "ledger", "legacy")
+
+
+def channel_flags(
     bookings: DataFrame,
-    variant: str,
     listings: DataFrame,
     purchased: DataFrame,
     fleet_stocks: DataFrame | None = None,
     id_prefix: str | None = None,
 ) -> DataFrame:
-    """Channel bookings under one of three historical definitions.
+    """Adds a boolean for each of the three historical definitions of a channel booking.
 
     ``current``: booking id with the channel prefix, or consigned stock, or a VIN ever
     listed. ``ledger``: consigned or fleet-bought, B2B only if its VIN was listed.
@@ -485,17 +487,36 @@ def channel_universe(
     df = membership_flag(df, listing_vins(listings), ["vin"], "_vin_listed")
     df = membership_flag(df, fleet.select("stock_id"), ["stock_id"], "_fleet")
     b2b = F.coalesce(F.col("b2b") == 1, F.lit(False))
-    if variant == "current":
-        cond = F.col("_consigned") | F.col("_vin_listed")
-        if id_prefix:
-            cond = cond | F.coalesce(F.col("booking_id").startswith(id_prefix), F.lit(False))
-    elif variant == "ledger":
-        cond = (F.col("_consigned") | F.col("_fleet")) & (~b2b | F.col("_vin_listed"))
-    elif variant == "legacy":
-        cond = ~b2b & (F.col("_consigned") | F.col("_fleet"))
-    else:
+    prefixed = F.coalesce(F.col("booking_id").startswith(id_prefix), F.lit(False)) if id_prefix else F.lit(False)
+    held = F.col("_consigned") | F.col("_fleet")
+    flags = {"current": F.col("_consigned") | F.col("_vin_listed") | prefixed, "ledger": held & (~b2b | F.col("_vin_listed")), "legacy": held & ~b2b}
+    return df.withColumns(flags).drop("_consigned", "_vin_listed", "_fleet")
+
+
+def channel_universe(
+    bookings: DataFrame,
+    variant: str,
+    listings: DataFrame,
+    purchased: DataFrame,
+    fleet_stocks: DataFrame | None = None,
+    id_prefix: str | None = None,
+) -> DataFrame:
+    """Channel bookings under one definition of ``channel_flags``."""
+    if variant not in CHANNEL_VARIANTS:
         raise ValueError(f"unknown channel variant {variant!r}")
-    return df.where(cond).drop("_consigned", "_vin_listed", "_fleet")
+    return channel_flags(bookings, listings, purchased, fleet_stocks, id_prefix).where(F.col(variant)).drop(*CHANNEL_VARIANTS)
+
+
+def channel_definitions(bookings: DataFrame, listings: DataFrame, purchased: DataFrame) -> DataFrame:
+    """Monthly bookings that belong to the channel by each definition, by all of them, and by some
+    but not all (``disputed``)."""
+    flagged = channel_flags(bookings, listings, purchased).where(F.col("booked_on").isNotNull())
+    every = F.col("current") & F.col("ledger") & F.col("legacy")
+    some = F.col("current") | F.col("ledger") | F.col("legacy")
+    return flagged.groupBy(F.trunc("booked_on", "month").alias("month")).agg(
+        F.count("*").alias("bookings"), *(F.count_if(v).alias(v) for v in CHANNEL_VARIANTS),
+        F.count_if(every).alias("by_all"), F.count_if(some & ~every).alias("disputed"),
+    )
 
 
 def dealer_map(

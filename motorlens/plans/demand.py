@@ -14,6 +14,8 @@ from motorlens.config import MARKETPLACE, MarketplaceConfig
 from motorlens.functions.keys import is_internal_email, stock_key
 from motorlens.functions.numeric import ratio
 from motorlens.functions.time import days_in_month, month_start
+from motorlens.operators.filters import trailing
+from motorlens.operators.joins import join_latest, missing_from
 from motorlens.operators.ranking import latest_per_key, top_by_struct
 from motorlens.plans.bookings import consigned_listing_stocks
 from motorlens.plans.inventory import publication_span, snapshot_rows
@@ -371,3 +373,21 @@ def approx_unique_viewers(page_views: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("views"),
         F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(14))).cast("double").alias("viewers"),
     )
+
+
+def views_of_gone_cars(page_views: DataFrame, inventory_history: DataFrame, as_of, months: int = 3) -> DataFrame:
+    """Cars whose pages were opened in the ``months`` before ``as_of`` but that aren't published on the
+    day before it, with where and at what price they last stood.
+
+    A car without any snapshot has NULL there.
+    """
+    views = distinct_views(trailing(page_views, "viewed_at", as_of, months)).where(F.col("stock_id").isNotNull())
+    per_car = views.groupBy("stock_id").agg(
+        F.count("*").alias("views"), F.count_distinct("visitor_id").alias("viewers"), F.max("day").alias("last_viewed_on")
+    )
+    published = snapshot_rows(inventory_history).where((F.col("day") == F.date_sub(F.lit(as_of).cast("date"), 1)) & (F.col("published") == 1))
+    days = snapshot_rows(inventory_history).groupBy("stock_id", F.col("day").alias("last_seen_on")).agg(
+        F.min("region").alias("region"), F.min("hub").alias("hub"), F.max("list_price").alias("list_price")
+    )
+    gone = missing_from(per_car, published, ["stock_id"])
+    return join_latest(gone, days, "stock_id", ["last_seen_on"], ["last_seen_on", "region", "hub", "list_price"])

@@ -156,3 +156,54 @@ SELECT step, CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS started,
   count(*) FILTER (b >= a) AS finished, quantile_cont(b - a, 0.5) FILTER (b >= a) AS median_days, quantile_cont(b - a, 0.9) FILTER (b >= a) AS p90_days
 FROM s WHERE a IS NOT NULL GROUP BY 1, 2
 """
+
+CHANNEL_DEFINITIONS_SQL = booking_sql.BOOKING_CHAIN + r""",
+f AS (
+  SELECT CAST(date_trunc('month', booked_on) AS DATE) AS month, coalesce(b2b = 1, false) AS b2b,
+    coalesce(stock_id IN (SELECT stock_id FROM consigned), false) AS c, coalesce(stock_id IN (SELECT stock_id FROM purchased), false) AS p,
+    coalesce(vin IN (SELECT vin FROM listed_vins WHERE vin IS NOT NULL), false) AS v
+  FROM dedup WHERE booked_on IS NOT NULL
+),
+g AS (SELECT month, CAST(c OR v AS INT) AS a, CAST((c OR p) AND (NOT b2b OR v) AS INT) AS b, CAST((c OR p) AND NOT b2b AS INT) AS l FROM f)
+SELECT month, count(*) AS bookings, CAST(sum(a) AS BIGINT) AS current, CAST(sum(b) AS BIGINT) AS ledger, CAST(sum(l) AS BIGINT) AS legacy,
+  count(*) FILTER (a + b + l = 3) AS by_all, count(*) FILTER (a + b + l IN (1, 2)) AS disputed
+FROM g GROUP BY 1
+"""
+
+PERIODS_TO_DATE_SQL = booking_sql.BOOKING_CHAIN + r""",
+e AS (SELECT max(day) AS d FROM inventory_history),
+p AS (
+  SELECT 'quarter_to_date' AS period, CAST(date_trunc('quarter', d) AS DATE) AS s, d FROM e
+  UNION ALL SELECT 'year_to_date', CAST(date_trunc('year', d) AS DATE), d FROM e
+  UNION ALL SELECT 'last_12_months', CAST(d - INTERVAL 12 MONTH + INTERVAL 1 DAY AS DATE), d FROM e
+),
+ev AS (
+  SELECT 'gross_bookings' AS metric, booked_on AS day, 1 AS n FROM outcomes
+  UNION ALL SELECT 'booking_cancels', cancelled_on, 1 FROM outcomes WHERE is_unique = 1
+  UNION ALL SELECT 'deliveries', delivered_final, 1 FROM outcomes
+  UNION ALL SELECT 'returns', returned_on, 1 FROM outcomes
+  UNION ALL SELECT 'net_deliveries', delivered_final, 1 FROM outcomes
+  UNION ALL SELECT 'net_deliveries', returned_on, -1 FROM outcomes
+),
+m AS (SELECT unnest(['gross_bookings', 'booking_cancels', 'deliveries', 'returns', 'net_deliveries']) AS metric),
+c AS (
+  SELECT period, s AS start, p.d AS "end", m.metric, CAST(coalesce(sum(n) FILTER (day BETWEEN s AND p.d), 0) AS BIGINT) AS value,
+    CAST(coalesce(sum(n) FILTER (day BETWEEN s - INTERVAL 12 MONTH AND p.d - INTERVAL 12 MONTH), 0) AS BIGINT) AS year_before
+  FROM p CROSS JOIN m LEFT JOIN ev ON ev.metric = m.metric GROUP BY ALL
+)
+SELECT *, round(100.0 * (value - year_before) / nullif(year_before, 0), 1) AS change_pct FROM c
+"""
+
+VIEWS_OF_GONE_CARS_SQL = "WITH " + demand_sql._KEYS + r""",
+latest AS (SELECT max(day) AS d FROM inventory_history),
+seen AS (
+  SELECT sid, day AS last_seen_on, min(region) AS region, min(hub) AS hub, max(list_price) AS list_price FROM snap GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY sid ORDER BY day DESC) = 1
+),
+v AS (
+  SELECT sid, count(*) AS views, count(DISTINCT visitor_id) AS viewers, CAST(max(viewed_at) AS DATE) AS last_viewed_on FROM pv, latest
+  WHERE sid IS NOT NULL AND viewed_at >= d + INTERVAL 1 DAY - INTERVAL 3 MONTH AND viewed_at < d + INTERVAL 1 DAY GROUP BY 1
+)
+SELECT v.sid AS stock_id, views, viewers, last_viewed_on, last_seen_on, region, hub, list_price FROM v LEFT JOIN seen USING (sid)
+WHERE v.sid NOT IN (SELECT sid FROM snap, latest WHERE day = d AND published = 1 AND sid IS NOT NULL)
+"""

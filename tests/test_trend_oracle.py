@@ -23,6 +23,9 @@ CASES = [
     ("demand", "listing_lifecycle", q.LISTING_LIFECYCLE_SQL),
     ("inventory", "price_trend", q.PRICE_TREND_SQL),
     ("lending", "loan_cycle_times", q.LOAN_CYCLE_TIMES_SQL),
+    ("bookings", "channel_definitions", q.CHANNEL_DEFINITIONS_SQL),
+    ("bookings", "periods_to_date", q.PERIODS_TO_DATE_SQL),
+    ("demand", "views_of_gone_cars", q.VIEWS_OF_GONE_CARS_SQL),
 ]
 
 
