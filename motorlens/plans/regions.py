@@ -25,11 +25,13 @@ def booking_day_region(facts: DataFrame, inventory_history: DataFrame) -> DataFr
     """Region of each booking's stock on the day it was booked; no other day stands in.
 
     A stock-day seen in several regions counts as the alphabetically first. Snapshot rows are
-    reduced to one per stock-day before the join, so repeated ones never add bookings.
+    reduced to one per stock-day before the join, so repeated ones never add bookings. There are far
+    more stock-days than their well compressed files suggest, so both sides are always shuffled:
+    broadcast, the stock-days would have to fit into the driver.
     """
     per_day = stock_day_regions(inventory_history).groupBy("stock_id", F.col("day").alias("booked_on")).agg(F.min("region").alias("region"))
     bookings = facts.select("booking_id", "stock_id", "booked_on")
-    return bookings.join(per_day, ["stock_id", "booked_on"], "left").select("booking_id", "stock_id", "booked_on", "region")
+    return bookings.join(per_day.hint("merge"), ["stock_id", "booked_on"], "left").select("booking_id", "stock_id", "booked_on", "region")
 
 
 def dealer_region_map(listings: DataFrame, inventory_history: DataFrame, fleet_dealer_id: int) -> DataFrame:

@@ -59,3 +59,10 @@ def test_window_top_one_is_limited_before_the_shuffle(spark):
     plan = latest_per_key(df, ["k"], [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
     head, _, below = plan.partition("Exchange")
     assert "WindowGroupLimit" in below and "Partial" in below
+
+
+def test_stock_days_are_never_broadcast_to_bookings(spark, sf0001):
+    from motorlens.jobs import bookings
+
+    plan = bookings.booking_day_region(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
