@@ -45,7 +45,8 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end
     """Pairs ``(id_a, id_b)`` of rows with equal ``key`` whose periods share a day, each pair once.
 
     A period goes from its start up to, not including, its end; a null end means that it never ends.
-    Rows with a null key, id or start, or without a day, pair with nothing.
+    Rows with a null key, id or start, or without a day, pair with nothing. Each period becomes many
+    ranges, more than its table's size suggests, so both sides are always shuffled, never broadcast.
     """
     days = periods.select(
         F.col(key).alias("key"), F.col(row_id).alias("id"), F.unix_date(start).alias("start"), F.coalesce(F.unix_date(end), F.lit(OPEN_END)).alias("end")
@@ -54,4 +55,4 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end
     starts = days.select("key", F.col("id").alias("id_b"), F.col("start").alias("from_b"), F.explode(ranges_with(F.col("start"))).alias("range"))
     # The period that starts first holds the other's first day; of two that start together both do.
     first = (F.col("from_a") < F.col("from_b")) | (F.col("id_a") < F.col("id_b"))
-    return holds.join(starts, ["key", "range"]).where(first & (F.col("id_a") != F.col("id_b"))).select("id_a", "id_b").distinct()
+    return holds.join(starts.hint("merge"), ["key", "range"]).where(first & (F.col("id_a") != F.col("id_b"))).select("id_a", "id_b").distinct()

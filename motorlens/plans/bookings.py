@@ -112,7 +112,8 @@ def booking_facts(
 
     delivered_final: completed, else delivered, else (if won) declared sale, else close
     date. cancelled_final: cancelled, else (if lost) sale cancellation, return, close date.
-    purchased_on: first item receipt of the stock in the ledger.
+    purchased_on: first item receipt of the stock in the ledger. Opportunities outnumber the
+    bookings, so they are shuffled to them, not broadcast.
     """
     live = live_rows(booking_history, cfg.country)
     b = normalized_bookings(
@@ -129,7 +130,7 @@ def booking_facts(
         stage_is(F.col("stage"), F.col("status"), LOST_PREFIXES).alias("_lost"),
         F.col("closed_on").alias("_closed_on"),
     ).dropDuplicates(["opportunity_id"])
-    j = b.join(opp, "opportunity_id", "left").join(first_receipts(ledger_lines), "stock_id", "left")
+    j = b.join(opp.hint("merge"), "opportunity_id", "left").join(first_receipts(ledger_lines), "stock_id", "left")
     won = F.coalesce(F.col("_won"), F.lit(False))
     lost = F.coalesce(F.col("_lost"), F.lit(False))
     return j.select(

@@ -135,7 +135,7 @@ def overlapping_bookings(facts: DataFrame) -> DataFrame:
     b = held.select(F.col("booking_id").alias("other_booking_id"), F.struct("email", "booked_on", "ended_on").alias("b"))
     until = F.least("a.ended_on", "b.ended_on")
     begin = F.greatest("a.booked_on", "b.booked_on")
-    return pairs.join(a, "booking_id").join(b, "other_booking_id").where("a.email != b.email").select(
+    return pairs.join(a.hint("merge"), "booking_id").join(b.hint("merge"), "other_booking_id").where("a.email != b.email").select(
         "booking_id", "other_booking_id", begin.alias("overlap_from"), until.alias("overlap_until"), F.datediff(until, begin).alias("overlap_days")
     )
 

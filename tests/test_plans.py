@@ -66,3 +66,11 @@ def test_stock_days_are_never_broadcast_to_bookings(spark, sf0001):
 
     plan = bookings.booking_day_region(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_bookings_and_their_days_are_never_broadcast(spark, sf0001):
+    from motorlens.jobs import bookings
+
+    plan = bookings.overlapping_bookings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "SortMergeJoin" in plan and not broadcast
