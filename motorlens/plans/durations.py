@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.numeric import pct, ratio
 from motorlens.functions.time import month_start
-from motorlens.operators.aggregates import exact_median
+from motorlens.operators.aggregates import exact_median, spread
 from motorlens.operators.intervals import overlapping_pairs
 from motorlens.plans.inventory import LIVE_STATUSES, snapshot_rows
+from motorlens.sources.sinks import materialize
 
 SOLD = ("SOLD", "SOLD_BY_DEALER")
 
@@ -143,26 +144,31 @@ def overlapping_bookings(facts: DataFrame) -> DataFrame:
 def site_visits(page_views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per month: runs of one visitor's views with less than ``gap_minutes`` between them.
 
-    Views become sessions within a visitor's day first, and sessions of neighbouring days are then
-    joined, so the views of a visitor with very many are spread over days.
+    Views become sessions within a visitor's day first, so the views of a visitor with very many are
+    spread over days. Only sessions within the gap of midnight can go on in another day's; they alone
+    are put in order per visitor. The sessions are written once, for the counts and the median.
     """
-    views = page_views.select(*page_views.columns).distinct().select("visitor_id", "viewed_at", "stock_id")
+    views = spread(page_views.withColumn("day", F.to_date("viewed_at")), "visitor_id", "day").distinct()
     # A session ends the gap after its last view; views exactly a gap apart are two visits.
     gap = F.lit(f"{gap_minutes * 60 - 1}.999999 seconds")
-    daily = views.groupBy("visitor_id", F.to_date("viewed_at").alias("day"), F.session_window("viewed_at", gap).alias("session")).agg(
+    daily = views.groupBy("visitor_id", "day", F.session_window("viewed_at", gap).alias("session")).agg(
         F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"), F.count("*").alias("pages"), F.collect_set("stock_id").alias("cars")
     )
+    pause = F.make_dt_interval(mins=F.lit(gap_minutes))
+    at_midnight = (F.to_date(F.col("first") - pause) < F.col("day")) | (F.to_date(F.col("last") + pause) > F.col("day"))
+    daily = daily.select("visitor_id", "first", "last", "pages", F.size("cars").alias("n_cars"), F.when(at_midnight, F.col("cars")).alias("cars"))
+    daily = materialize(page_views.sparkSession, daily, "site_sessions")
     in_order = Window.partitionBy("visitor_id").orderBy("first")
-    apart = F.col("first") >= F.lag("last").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
-    numbered = daily.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("visit", F.sum("new").over(in_order))
-    visits = numbered.groupBy("visitor_id", "visit").agg(
+    apart = F.col("first") >= F.lag("last").over(in_order) + pause
+    numbered = daily.where("cars IS NOT NULL").withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("visit", F.sum("new").over(in_order))
+    joined = numbered.groupBy("visitor_id", "visit").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pages").alias("pages"), F.flatten(F.collect_list("cars")).alias("cars")
     )
+    columns = ("visitor_id", "first", "last", "pages", "n_cars")
+    visits = daily.where("cars IS NULL").select(*columns).unionByName(joined.withColumn("n_cars", F.size(F.array_distinct("cars"))).select(*columns))
     micros = F.unix_micros(F.col("last").cast("timestamp")) - F.unix_micros(F.col("first").cast("timestamp"))
-    visits = visits.select(
-        month_start(F.to_date("first")).alias("month"), "visitor_id", "pages", F.size(F.array_distinct("cars")).alias("cars"), (micros / 60_000_000).alias("minutes")
-    )
-    totals = visits.groupBy("month").agg(
+    visits = visits.select(month_start(F.to_date("first")).alias("month"), "visitor_id", "pages", F.col("n_cars").alias("cars"), (micros / 60_000_000).alias("minutes"))
+    totals = spread(visits, "month", "visitor_id").groupBy("month").agg(
         F.count("*").alias("visits"), F.count_distinct("visitor_id").alias("visitors"), F.avg("pages").alias("avg_pages"), F.avg("cars").alias("avg_cars"),
         F.avg("minutes").alias("avg_minutes"), pct(F.count_if(F.col("pages") == 1), F.count("*"), None).alias("one_page_pct"),
     )

@@ -74,3 +74,10 @@ def test_bookings_and_their_days_are_never_broadcast(spark, sf0001):
     plan = bookings.overlapping_bookings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert "SortMergeJoin" in plan and not broadcast
+
+
+def test_visits_are_counted_in_unmerged_partitions(spark, sf0001):
+    from motorlens.jobs import demand
+
+    plan = demand.site_visits(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
