@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.keys import stock_key
 from motorlens.functions.time import month_start
+from motorlens.operators.aggregates import spread
 from motorlens.operators.graph import connected_components
 
 
@@ -43,17 +44,18 @@ def person_unique_viewers(page_views: DataFrame, persons: DataFrame) -> DataFram
     """Distinct persons (not visitor ids) per listing and month, next to distinct visitors.
 
     ``persons`` maps visitor_id to person_id (from ``visitor_identity_graph``). Page views
-    are first reduced to distinct (listing, month, visitor) triples (a map-side combined
-    aggregate), so the join with the one-row-per-visitor map sees no repeated views of a
-    heavy visitor, and the final distinct counts spread a hot listing by value.
+    are first reduced to distinct (listing, month, visitor) triples, so the join with the
+    one-row-per-visitor map sees no repeated views of a heavy visitor. Visitors are then counted
+    per person, which spreads a hot listing over its persons.
     """
-    pv = page_views.select(
+    views = page_views.select(
         stock_key(F.col("stock_id"), page_views.schema["stock_id"].dataType).alias("stock_id"),
         month_start(F.to_date("viewed_at")).alias("month"),
         "visitor_id",
-    ).where(F.col("stock_id").isNotNull()).distinct()
-    j = pv.join(persons.select("visitor_id", "person_id"), "visitor_id", "left")
-    return j.groupBy("stock_id", "month").agg(
-        F.count_distinct("visitor_id").alias("visitors"),
-        F.count_distinct(F.coalesce("person_id", "visitor_id")).alias("persons"),
+    ).where(F.col("stock_id").isNotNull())
+    viewers = spread(spread(views, "stock_id", "month", "visitor_id").distinct(), "visitor_id")
+    known = viewers.join(persons.select("visitor_id", "person_id"), "visitor_id", "left").select(
+        "stock_id", "month", "visitor_id", F.coalesce("person_id", "visitor_id").alias("person_id")
     )
+    per_person = spread(known, "stock_id", "month", "person_id").groupBy("stock_id", "month", "person_id").agg(F.count("visitor_id").alias("visitors"))
+    return per_person.groupBy("stock_id", "month").agg(F.sum("visitors").alias("visitors"), F.count("person_id").alias("persons"))

@@ -1,5 +1,6 @@
 """Identity graph against a union-find, and the approximate jobs against exact answers."""
 
+import datetime as dt
 import os
 import random
 
@@ -10,6 +11,7 @@ from motorlens.jobs import demand as jd
 from motorlens.operators.graph import linked_components, with_group_minimum
 from motorlens.plans import audience
 from motorlens.plans.identity import visitor_identity_graph
+from motorlens.plans import identity
 
 
 def _union_find(rows):
@@ -150,3 +152,14 @@ def test_no_views_give_no_pairs(spark):
     views = spark.createDataFrame([], "stock_id string, visitor_id string")
     listings = spark.createDataFrame([(1, 1), (2, 2)], "stock_id long, dealer_id long")
     assert audience.shared_viewers(audience.dealer_viewers(views, listings)).collect() == []
+
+
+def test_viewers_are_counted_per_person_in_unmerged_partitions(spark):
+    month = dt.datetime(2026, 1, 5)
+    # Made-up views: v1 and v2 are one person, who opened car 1 under both ids.
+    views = spark.createDataFrame([("1", month, "v1"), ("1", month, "v2"), ("1", month, "v2"), ("1", month, "v3"), ("2", month, "v2")], "stock_id string, viewed_at timestamp_ntz, visitor_id string")
+    persons = spark.createDataFrame([("v1", "v1"), ("v2", "v1")], "visitor_id string, person_id string")
+    counts = identity.person_unique_viewers(views, persons)
+    assert sorted((r.stock_id, r.visitors, r.persons) for r in counts.collect()) == [("1", 3, 2), ("2", 1, 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
