@@ -106,3 +106,10 @@ def test_later_batches_replace_rows_of_the_same_booking(spark, sf0001, tmp_path)
     stored = {r.booking_id: r.stock_id for r in spark.read.parquet(table).collect()}
     assert spark.read.parquet(table).count() == len(stored) == rows.count()
     assert stored[one.first().booking_id] == "77" and list(stored.values()).count("77") == 1
+
+
+def test_stored_page_views_have_short_keys(spark):
+    src, work = tempfile.mkdtemp(prefix="pv-src-"), tempfile.mkdtemp(prefix="pv-work-")
+    spark.createDataFrame(_page_view_rows()[0], SCHEMAS["page_views"]).write.mode("append").parquet(src)
+    stream_views.run(spark, src, work)
+    assert {r.n for r in spark.read.parquet(f"{work}/seen").select(F.length("_key").alias("n")).collect()} == {16}
