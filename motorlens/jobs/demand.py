@@ -46,11 +46,15 @@ def _all_daily_views(t: Tables) -> DataFrame:
 
 
 def dealer_daily_views(
-    spark: SparkSession, data_dir: str, start=None, viewer: str = "visitor_id"
+    spark: SparkSession, data_dir: str, start=None, viewer: str = "visitor_id", daily: DataFrame | None = None
 ) -> DataFrame:
-    """Per day and dealer: published cars, views and per-car unique viewers."""
+    """Per day and dealer: published cars, views and per-car unique viewers.
+
+    ``daily`` are the daily views, if they have been computed already.
+    """
     t = Tables(spark, data_dir)
-    daily = dm.daily_views(t.page_views, t.inventory_history, start=start, viewer=viewer)
+    if daily is None:
+        daily = dm.daily_views(t.page_views, t.inventory_history, start=start, viewer=viewer)
     dealers = dm.dealer_stocks_of_listings_and_purchases(t.listings, bk.purchased_stocks(t.ledger_lines))
     return dm.dealer_daily_views(daily, dealers, start)
 
@@ -141,12 +145,14 @@ def report_inputs(b: Bookings, write: bool = False):
     return tuple(sinks.materialize(s, df, name) if write else df for name, df in facts)
 
 
-def marketplace_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per month from inventory to net deliveries with step conversions."""
+def marketplace_funnel(spark: SparkSession, data_dir: str, facts: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """One row per month from inventory to net deliveries with step conversions.
+
+    ``facts`` are the ``report_inputs`` and the materialized bookings, if they exist already.
+    """
     b = Bookings(spark, data_dir)
     t = b.t
-    daily_inv, daily, interests, appts = report_inputs(b)
-    bookings = b.materialized()
+    daily_inv, daily, interests, appts, bookings = facts or (*report_inputs(b), b.materialized())
     avg = inv.average_inventory(daily_inv)
     return fn.marketplace_funnel(
         avg,
@@ -158,11 +164,10 @@ def marketplace_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dealer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly scorecard per dealer."""
+def dealer_scorecard(spark: SparkSession, data_dir: str, facts: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """Monthly scorecard per dealer; ``facts`` as for ``marketplace_funnel``."""
     b = Bookings(spark, data_dir)
-    daily_inv, daily, interests, appts = report_inputs(b)
-    bookings = b.materialized()
+    daily_inv, daily, interests, appts, bookings = facts or (*report_inputs(b), b.materialized())
     return fn.dealer_scorecard(
         daily_inv, daily, interests, appts, bookings, bookings, dm.listing_dealers(b.t.listings)
     )

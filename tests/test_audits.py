@@ -9,6 +9,7 @@ from oracle import assert_same, duck
 
 from motorlens.jobs import operations as jo
 from motorlens.plans import audit_sql as q
+from motorlens.plans import demand as dm
 from motorlens.plans.audits import refresh_feeds
 
 CASES = [
@@ -52,3 +53,10 @@ def test_dashboard_holds_the_feeds(spark, sf0001, tmp_path):
     assert {f for f, _ in report} == set(jo.FEEDS)
     for name in {r.feed for r in report.values() if r.accepted}:
         assert spark.read.parquet(f"{tmp_path}/{name}").count() == next(r.row_count for r in report.values() if r.feed == name) > 0
+
+
+def test_feeds_share_the_daily_views(spark, sf0001, tmp_path, monkeypatch):
+    computed = []
+    monkeypatch.setattr(dm, "views_by_stock_day", lambda *a, f=dm.views_by_stock_day: computed.append(a) or f(*a))
+    jo.dashboard_export(spark, sf0001, out_dir=str(tmp_path))
+    assert len(computed) == 1
